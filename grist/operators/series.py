@@ -298,7 +298,7 @@ def _local_fits(x: np.ndarray, y: np.ndarray, w: np.ndarray, core: np.ndarray, r
         sxx = np.dot(wn, dx * dx)
         ys = y[lo:hi]
         ym = np.dot(wn, ys)
-        if sxx > 1e-12 * max(1.0, xm * xm):
+        if sxx > 0:
             slope = np.dot(wn, dx * (ys - ym)) / sxx
             out[j] = ym + slope * (x[i] - xm)
         else:

@@ -32,6 +32,7 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3) -> np
     """Brute-force robust LOWESS: r = max(2, floor(frac·n)) nearest points, tricube weights,
     bisquare robustness weights from 6 × the median absolute residual."""
     n = len(x)
+    x = x - x.min()  # centred, so squared distances keep their precision
     r = min(n, max(2, int(np.floor(frac * n))))
     w_rob = np.ones(n)
     fit = np.zeros(n)
@@ -51,7 +52,7 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3) -> np
             wn = w / w.sum()
             xm, ym = wn @ x, wn @ y
             sxx = wn @ (x - xm) ** 2
-            if sxx > 1e-12 * max(1.0, xm * xm):
+            if sxx > 0:
                 fit[i] = ym + (wn @ ((x - xm) * (y - ym))) / sxx * (x[i] - xm)
             else:
                 fit[i] = ym
