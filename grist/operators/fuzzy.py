@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grist.operators.series import spread
+
 _WORD = 64
 _ONE = np.uint64(1)
 
@@ -122,5 +124,6 @@ def similarity_join(dirty: DataFrame, dirty_col: str, canonical: DataFrame, cano
         found = match_block(list(left["s"]), list(right["s"]), cutoff)
         return pd.DataFrame(found, columns=["a", "b", "score"])
 
-    return (ab.groupBy("__ab", "__bb").cogroup(bbk.groupBy("__ab", "__bb"))
+    return (spread(ab, "__ab", "__bb").groupBy("__ab", "__bb")
+            .cogroup(spread(bbk, "__ab", "__bb").groupBy("__ab", "__bb"))
             .applyInPandas(matches, "a string, b string, score double"))

@@ -58,6 +58,19 @@ def chunk_of(pos: Column, size: int) -> Column:
     return F.floor(pos / F.lit(size)).cast("bigint")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partitions ``df`` on ``keys`` into a fixed number of partitions.
+
+    Stages that run Python per group move little data but do much work per row, so the
+    adaptive merging of small shuffle partitions would put every group into one task. A
+    fixed partition count is left alone, and the grouped stage that follows reuses this
+    partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
 # ------------------------------------------------------------------ Kalman smoothing
 
 class KalmanModel:
@@ -75,17 +88,18 @@ class KalmanModel:
         self.d = self.f.shape[0]
 
     def schedule(self, r: np.ndarray, upto: int, tol: float = 1e-14, max_exact: int = 100_000):
-        """Gains for positions 0..upto-1 as a callable k -> (K_k, P_k, Ppred_k).
+        """Gains for positions 0..upto-1 as a callable k -> (K_k, G_k).
 
-        The covariances do not depend on the data. They are iterated until they stop changing
+        K_k is the filter gain and G_k = P_k F' pinv(Ppred_{k+1}) the smoother gain. The
+        covariances do not depend on the data; they are iterated until they stop changing
         (relative change below ``tol``, or ``max_exact`` steps), after which the steady state
-        is reused.
+        is reused, so a chunk far into a series costs no more than one near its start.
         """
-        d = self.d
-        eye = np.eye(d)
+        eye = np.eye(self.d)
         gains, filt, pred = [], [], []
         p_pred = self.p0.copy()
-        for k in range(min(upto, max_exact)):
+        steps = min(upto + 1, max_exact)
+        for k in range(steps):
             if k > 0:
                 p_pred = self.f @ filt[-1] @ self.f.T + self.q
             gain = p_pred @ np.linalg.pinv(p_pred + r)
@@ -96,23 +110,20 @@ class KalmanModel:
             if k > 2 and all(np.allclose(a, b, rtol=tol, atol=0.0)
                              for a, b in ((gain, gains[-2]), (p, filt[-2]), (p_pred, pred[-2]))):
                 break
+        # one more prediction gives Ppred_{k+1} for the smoother gain of the last entry
+        pred.append(self.f @ filt[-1] @ self.f.T + self.q)
+        smooth = [filt[i] @ self.f.T @ np.linalg.pinv(pred[i + 1]) for i in range(len(gains))]
         last = len(gains) - 1
 
         def at(k: int):
             i = min(k, last)
-            return gains[i], filt[i], pred[i]
+            return gains[i], smooth[i]
 
         return at
 
-    def smoother_gain(self, at, k: int) -> np.ndarray:
-        """G_k = P_k F' pinv(Ppred_{k+1})."""
-        _, p_k, _ = at(k)
-        _, _, p_next = at(k + 1)
-        return p_k @ self.f.T @ np.linalg.pinv(p_next)
-
 
 def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model: KalmanModel,
-                  obs_var: Sequence[str] | Sequence[float], chunk: int = 50_000,
+                  obs_var: Sequence[str] | Sequence[float], chunk: int = 4096,
                   prefix: str = "") -> DataFrame:
     """Forward Kalman filter and Rauch-Tung-Striebel smoother over every series.
 
@@ -155,7 +166,7 @@ def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model:
         at = model.schedule(r, int(ps[-1]) + 1)
         m, b = np.eye(d), np.zeros(d)
         for j, k in enumerate(ps):
-            gain, _, _ = at(int(k))
+            gain, _ = at(int(k))
             if k == 0:
                 m, b = np.zeros((d, d)), z[j].copy()
                 continue
@@ -164,7 +175,7 @@ def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model:
         return pd.DataFrame([[pdf["k"].iat[0], pdf["c"].iat[0], *m.ravel(), *b]],
                             columns=["k", "c", *[f"m{i}" for i in range(d * d)], *[f"b{i}" for i in range(d)]])
 
-    fwd = slim.groupBy("k", "c").applyInPandas(forward_map, f"k string, c bigint, {mat}, {vec}")
+    fwd = spread(slim, "k", "c").groupBy("k", "c").applyInPandas(forward_map, f"k string, c bigint, {mat}, {vec}")
 
     # 2. compose the chunk maps of each series in order: state entering each chunk
     def scan_forward(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -189,7 +200,7 @@ def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model:
         x = pdf[[f"x{i}" for i in range(d)]].iloc[0].to_numpy(dtype=float)
         out = np.empty((len(ps), d))
         for j, k in enumerate(ps):
-            gain, _, _ = at(int(k))
+            gain, _ = at(int(k))
             if k == 0:
                 x = z[j].copy()
             else:
@@ -203,7 +214,7 @@ def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model:
 
     fcols = ", ".join(f"f{i} double" for i in range(d))
     rdecl = ", ".join(f"r{i} double" for i in range(d))
-    filtered = (slim.join(starts, ["k", "c"])
+    filtered = (spread(slim.join(starts, ["k", "c"]), "k", "c")
                 .groupBy("k", "c").applyInPandas(forward_finish, f"k string, c bigint, p bigint, n bigint, {rdecl}, {fcols}"))
     filtered = filtered.checkpoint(eager=True)
     fc = [f"f{i}" for i in range(d)]
@@ -220,13 +231,13 @@ def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model:
             if k == n - 1:
                 m, b = np.zeros((d, d)), xf[j].copy()
                 continue
-            g = model.smoother_gain(at, k)
+            _, g = at(k)
             c0 = (np.eye(d) - g @ model.f) @ xf[j]
             m, b = g @ m, g @ b + c0
         return pd.DataFrame([[pdf["k"].iat[0], pdf["c"].iat[0], *m.ravel(), *b]],
                             columns=["k", "c", *[f"m{i}" for i in range(d * d)], *[f"b{i}" for i in range(d)]])
 
-    bwd = filtered.groupBy("k", "c").applyInPandas(backward_map, f"k string, c bigint, {mat}, {vec}")
+    bwd = spread(filtered, "k", "c").groupBy("k", "c").applyInPandas(backward_map, f"k string, c bigint, {mat}, {vec}")
 
     def scan_backward(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("c", ascending=False)
@@ -254,7 +265,7 @@ def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model:
             if k == n - 1:
                 s = xf[j].copy()
             else:
-                g = model.smoother_gain(at, k)
+                _, g = at(k)
                 s = xf[j] + g @ (s - model.f @ xf[j])
             out[j] = s
         res = pdf[["k", "p"]].copy()
@@ -263,7 +274,7 @@ def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model:
         return res
 
     scols = ", ".join(f"s{i} double" for i in range(d))
-    smoothed = (filtered.join(ends, ["k", "c"])
+    smoothed = (spread(filtered.join(ends, ["k", "c"]), "k", "c")
                 .groupBy("k", "c").applyInPandas(backward_finish, f"k string, p bigint, {scols}"))
     return smoothed.select(F.col("k").alias(key), F.col("p").alias(pos),
                            *[F.col(f"s{i}").alias(prefix + c) for i, c in enumerate(cols)])
@@ -348,7 +359,8 @@ def lowess(df: DataFrame, key: str, pos: str, x: str, y: str, frac: float, itera
     current = pts
     fitted = None
     for it in range(iterations + 1):
-        fitted = with_chunks(current).groupBy("k", "c").applyInPandas(fit_chunk, schema).checkpoint(eager=True)
+        fitted = spread(with_chunks(current), "k", "c").groupBy("k", "c").applyInPandas(fit_chunk, schema) \
+            .checkpoint(eager=True)
         if it == iterations:
             break
         resid = fitted.withColumn("ares", F.abs(F.col("y") - F.col("fit")))
