@@ -115,9 +115,10 @@ def similarity_join(dirty: DataFrame, dirty_col: str, canonical: DataFrame, cano
     b = canonical.where(F.col(canonical_col).isNotNull()).select(F.col(canonical_col).alias("s")).distinct()
     na, nb = a.count(), b.count()
     ba, bb = max(1, math.ceil(na / dirty_block)), max(1, math.ceil(nb / canonical_block))
-    ab = (a.withColumn("__ab", F.pmod(F.xxhash64("s"), F.lit(ba)))
+    # block ids are ints on both sides, so equal keys hash to the same partition
+    ab = (a.withColumn("__ab", F.pmod(F.xxhash64("s"), F.lit(ba)).cast("int"))
           .withColumn("__bb", F.explode(F.sequence(F.lit(0), F.lit(bb - 1)))))
-    bbk = (b.withColumn("__bb", F.pmod(F.xxhash64("s"), F.lit(bb)))
+    bbk = (b.withColumn("__bb", F.pmod(F.xxhash64("s"), F.lit(bb)).cast("int"))
            .withColumn("__ab", F.explode(F.sequence(F.lit(0), F.lit(ba - 1)))))
 
     def matches(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
