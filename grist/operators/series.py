@@ -87,32 +87,50 @@ class KalmanModel:
         self.p0 = np.asarray(initial_cov, dtype=float)
         self.d = self.f.shape[0]
 
+    def _inverse_times(self, a: np.ndarray, m: np.ndarray) -> np.ndarray:
+        """a @ inv(m), by a linear solve; the pseudo-inverse only when m is singular."""
+        try:
+            return np.linalg.solve(m.T, a.T).T
+        except np.linalg.LinAlgError:
+            return a @ np.linalg.pinv(m)
+
     def schedule(self, r: np.ndarray, upto: int, tol: float = 1e-14, max_exact: int = 100_000):
         """Gains for positions 0..upto-1 as a callable k -> (K_k, G_k).
 
-        K_k is the filter gain and G_k = P_k F' pinv(Ppred_{k+1}) the smoother gain. The
+        K_k is the filter gain and G_k = P_k F' inv(Ppred_{k+1}) the smoother gain. The
         covariances do not depend on the data; they are iterated until they stop changing
         (relative change below ``tol``, or ``max_exact`` steps), after which the steady state
-        is reused, so a chunk far into a series costs no more than one near its start.
+        is reused. Schedules are kept per worker process, so the chunks and passes of one
+        series extend a single computation instead of repeating it.
         """
+        key = (self.f.tobytes(), self.q.tobytes(), self.p0.tobytes(), np.asarray(r, float).tobytes(), tol, max_exact)
+        state = _SCHEDULES.get(key)
+        if state is None:
+            if len(_SCHEDULES) >= 64:
+                _SCHEDULES.pop(next(iter(_SCHEDULES)))
+            state = {"gains": [], "filt": [], "pred": [], "done": False}
+            _SCHEDULES[key] = state
         eye = np.eye(self.d)
-        gains, filt, pred = [], [], []
-        p_pred = self.p0.copy()
+        gains, filt, pred = state["gains"], state["filt"], state["pred"]
         steps = min(upto + 1, max_exact)
-        for k in range(steps):
-            if k > 0:
-                p_pred = self.f @ filt[-1] @ self.f.T + self.q
-            gain = p_pred @ np.linalg.pinv(p_pred + r)
+        while not state["done"] and len(gains) < steps:
+            k = len(gains)
+            p_pred = self.p0.copy() if k == 0 else self.f @ filt[-1] @ self.f.T + self.q
+            gain = self._inverse_times(p_pred, p_pred + r)
             p = (eye - gain) @ p_pred
             gains.append(gain)
             filt.append(p)
             pred.append(p_pred)
-            if k > 2 and all(np.allclose(a, b, rtol=tol, atol=0.0)
+            if k > 2 and all(np.max(np.abs(a - b)) <= tol * np.max(np.abs(b))
                              for a, b in ((gain, gains[-2]), (p, filt[-2]), (p_pred, pred[-2]))):
-                break
-        # one more prediction gives Ppred_{k+1} for the smoother gain of the last entry
-        pred.append(self.f @ filt[-1] @ self.f.T + self.q)
-        smooth = [filt[i] @ self.f.T @ np.linalg.pinv(pred[i + 1]) for i in range(len(gains))]
+                state["done"] = True
+        if len(gains) >= max_exact:
+            state["done"] = True
+        smooth = state.setdefault("smooth", [])
+        while len(smooth) < len(gains):
+            i = len(smooth)
+            p_next = pred[i + 1] if i + 1 < len(pred) else self.f @ filt[i] @ self.f.T + self.q
+            smooth.append(self._inverse_times(filt[i] @ self.f.T, p_next))
         last = len(gains) - 1
 
         def at(k: int):
@@ -122,6 +140,9 @@ class KalmanModel:
         return at
 
 
+_SCHEDULES: dict = {}
+
+
 def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model: KalmanModel,
                   obs_var: Sequence[str] | Sequence[float], chunk: int = 4096,
                   prefix: str = "") -> DataFrame:
