@@ -1,4 +1,4 @@
-"""Plain sequential NumPy versions of the smoothers, used as test oracles."""
+"""Plain sequential NumPy versions of the smoothers, against which the chunked Spark versions are checked."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grist.operators.series import KalmanModel, kalman_smooth, lowess, with_next, with_series_position
 from grist.plans import sensors
-from reference_smoothers import kalman_rts, lowess as ref_lowess
+from sequential_smoothers import kalman_rts, lowess as ref_lowess
 
 
 @pytest.fixture(scope="module")
