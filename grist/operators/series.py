@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from grist.operators.aggregates import exact_median
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -347,7 +349,7 @@ def lowess(df: DataFrame, key: str, pos: str, x: str, y: str, frac: float, itera
     within r - 1 positions of it, so a chunk of positions plus a halo of r - 1 points on each
     side holds everything its points need; a point is copied into at most three chunks.
     Between passes, residuals are scaled by six times the series' median absolute residual
-    (an exact grouped median) into bisquare robustness weights.
+    (an exact median computed without gathering the series) into bisquare robustness weights.
     """
     base = df.select(F.col(key).alias("k"), F.col(pos).alias("p"), F.col(x).cast("double").alias("x"),
                      F.col(y).cast("double").alias("y"))
@@ -385,7 +387,7 @@ def lowess(df: DataFrame, key: str, pos: str, x: str, y: str, frac: float, itera
         if it == iterations:
             break
         resid = fitted.withColumn("ares", F.abs(F.col("y") - F.col("fit")))
-        med = resid.groupBy("k").agg(F.median("ares").alias("med"))
+        med = exact_median(resid, ["k"], "ares", name="med")
         u = F.when(F.col("med") > 0, F.least(F.lit(1.0), F.col("ares") / (F.col("med") * 6))) \
             .otherwise(F.when(F.col("ares") == 0, F.lit(0.0)).otherwise(F.lit(1.0)))
         current = resid.join(med, "k").withColumn("w", F.pow(F.lit(1.0) - u * u, 2)) \

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from grist.operators.aggregates import exact_median
 from grist.functions.distributions import chi2_upper_p, f_upper_p, normal_two_sided_p, t_two_sided_p, erfc
 
 
@@ -85,12 +86,12 @@ def normality_test(df: DataFrame, value: str, by: Sequence[str] = (), min_rows:
 def levene_median(df: DataFrame, sample: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Levene's test centred on each sample's median (Brown-Forsythe): by..., k, n, w, p_value.
 
-    The medians are exact (Spark's ``median`` keeps counts per distinct value and merges
-    them map-side) and are joined back to the rows as a small table.
+    The medians are exact (``aggregates.exact_median``, which never holds a sample's values
+    in one task) and are joined back to the rows as a small table.
     """
     by = list(by)
     rows = df.where(F.col(value).isNotNull() & F.col(sample).isNotNull()).select(*by, sample, _d(value).alias("__x"))
-    med = rows.groupBy(*by, sample).agg(F.median("__x").alias("__med"))
+    med = exact_median(rows, [*by, sample], "__x", name="__med")
     dev = rows.join(med, [*by, sample]).withColumn("__z", F.abs(F.col("__x") - F.col("__med")))
     per = dev.groupBy(*by, sample).agg(F.count(F.lit(1)).alias("__n"), F.avg("__z").alias("__zbar"),
                                        F.var_samp("__z").alias("__zvar"))

@@ -173,3 +173,20 @@ def test_histogram_edges_and_constant(spark):
     assert sum(r["density"] * 2.5 for r in out) * len(vals) == pytest.approx(len(vals))
     flat = equal_width_histogram(spark.createDataFrame([(3.0,), (3.0,)], "x double"), "x", 5).collect()
     assert [r["count"] for r in flat] == [2, 0, 0, 0, 0] and flat[0]["density"] is None
+
+
+@pytest.mark.parametrize("accuracy", [100_000, 50])
+def test_exact_median_matches_numpy(spark, accuracy):
+    from grist.operators.aggregates import exact_median
+    rng = np.random.default_rng(12)
+    rows, want = [], {}
+    for g, n in [("one", 1), ("two", 2), ("odd", 7), ("even", 8), ("mid", 1001), ("big", 20000)]:
+        vals = rng.normal(size=n)
+        rows += [(g, float(v)) for v in vals]
+        want[g] = float(np.median(vals))
+    ties = rng.integers(0, 4, 3000).astype(float)
+    rows += [("ties", float(v)) for v in ties] + [("ties", None)]
+    want["ties"] = float(np.median(ties))
+    got = {r["g"]: r["median"] for r in exact_median(spark.createDataFrame(rows, "g string, x double"), ["g"], "x",
+                                                      accuracy=accuracy).collect()}
+    assert got == want
