@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -33,3 +34,27 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
         if offsets else F.create_map().cast("map<int,bigint>")
     position = F.element_at(offset_map, F.col("__pid")) + F.col("__mid").bitwiseAND(F.lit(_LOW_BITS))
     return tagged.withColumn(name, position.cast("bigint")).drop("__pid", "__mid")
+
+
+def with_running_total(df: DataFrame, key: Sequence[str], order: str, value: str, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Adds the sum of ``value`` over the rows of the same ``key`` that sort before this row
+    in ``order`` (exclusive running total).
+
+    The rows are range-partitioned on (key, order) and checkpointed; a key's total before a
+    partition comes from per-(partition, key) sums, and the rest from a window limited to
+    one key within one partition, so no key is ever gathered into one task.
+    """
+    key = list(key)
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordering = [*[F.col(k) for k in key], F.col(order)]
+    frozen = df.repartitionByRange(n_parts, *ordering).sortWithinPartitions(*ordering).checkpoint(eager=True)
+    tagged = frozen.withColumn("__pid", F.spark_partition_id())
+    sums = tagged.groupBy("__pid", *key).agg(F.sum(value).alias("__s"))
+    w_parts = Window.partitionBy(*key).orderBy("__pid")
+    offsets = sums.withColumn("__off", F.coalesce(F.sum("__s").over(w_parts) - F.col("__s"), F.lit(0)))
+    w_local = Window.partitionBy("__pid", *key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("__local", F.coalesce(F.sum(value).over(w_local), F.lit(0)))
+    out = local.join(offsets.select("__pid", *key, "__off"), ["__pid", *key])
+    return out.withColumn(name, F.col("__off") + F.col("__local")).drop("__pid", "__off", "__local")

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from grist.functions.distributions import chi2_upper_p, erfc, f_upper_p, normal_two_sided_p, t_two_sided_p
 from grist.operators.aggregates import exact_median
-from grist.functions.distributions import chi2_upper_p, f_upper_p, normal_two_sided_p, t_two_sided_p, erfc
+from grist.operators.positions import with_running_total
 
 
 def _d(c) -> Column:
@@ -115,14 +115,14 @@ def mann_whitney(df: DataFrame, in_second: str, value: str, by: Sequence[str] =
     correction 0.5, by the normal approximation: by..., n1, n2, u1, z, p_value.
 
     Ranks come from counts per distinct value: a value seen t times with c smaller rows has
-    rank c + (t+1)/2. The running count is a window over the distinct values of a group.
+    rank c + (t+1)/2. The running count c is a distributed running total over the distinct
+    values, so a group with many distinct values is not gathered into one task.
     """
     by = list(by)
     rows = df.where(F.col(value).isNotNull() & F.col(in_second).isNotNull())
     counts = rows.groupBy(*by, value).agg(
         F.count(F.lit(1)).alias("__t"), F.count(F.when(~F.col(in_second), F.lit(1))).alias("__t1"))
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("__below", F.sum("__t").over(w) - F.col("__t"))
+    ranked = with_running_total(counts, by, value, "__t", "__below")
     t, t1 = F.col("__t").cast("double"), F.col("__t1").cast("double")
     g = ranked.groupBy(*by).agg(
         F.sum("__t1").alias("n1"), (F.sum("__t") - F.sum("__t1")).alias("n2"),

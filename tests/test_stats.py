@@ -190,3 +190,26 @@ def test_exact_median_matches_numpy(spark, accuracy):
     got = {r["g"]: r["median"] for r in exact_median(spark.createDataFrame(rows, "g string, x double"), ["g"], "x",
                                                       accuracy=accuracy).collect()}
     assert got == want
+
+
+def mw_numpy(a, b):
+    allv = np.concatenate([a, b]).astype(float)
+    ranks = np.array([(allv < v).sum() + ((allv == v).sum() + 1) / 2 for v in allv])
+    n1, n2 = len(a), len(b)
+    u1 = ranks[:n1].sum() - n1 * (n1 + 1) / 2
+    _, t = np.unique(allv, return_counts=True)
+    n = n1 + n2
+    sigma = math.sqrt(n1 * n2 / 12 * ((n + 1) - (t ** 3 - t).sum() / (n * (n - 1))))
+    return u1, math.erfc(max(0.0, abs(u1 - n1 * n2 / 2) - 0.5) / sigma / math.sqrt(2))
+
+
+def test_mann_whitney_grouped_equals_separate(spark):
+    rng = np.random.default_rng(8)
+    rows, want = [], {}
+    for g in ("x", "y", "z"):
+        a, b = np.round(rng.normal(0, 1, 300), 2), np.round(rng.normal(0.2, 1, 200), 2)
+        rows += [(g, False, float(v)) for v in a] + [(g, True, float(v)) for v in b]
+        want[g] = mw_numpy(a, b)
+    out = mann_whitney(spark.createDataFrame(rows, "g string, s boolean, x double"), "s", "x", by=["g"]).collect()
+    for r in out:
+        assert r["u1"] == pytest.approx(want[r["g"]][0]) and r["p_value"] == pytest.approx(want[r["g"]][1], rel=1e-9)
