@@ -144,7 +144,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input")
     parser.add_argument("output")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "text"])
+    parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "text", "gpx"])
     parser.add_argument("--mode", default="overwrite", choices=["overwrite", "errorifexists"])
     parser.add_argument("--quarantine", help="folder for rejected rows")
     parser.add_argument("--titles", help="canonical titles, one per line")

@@ -78,15 +78,16 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 class KalmanModel:
     """Linear-Gaussian state-space model with identity observation matrix.
 
-    ``transition`` (d×d), ``process_cov`` (d×d) and ``initial_cov`` (d×d) are fixed; the
-    observation covariance may differ per series. The filter starts from the first
-    observation as its mean and updates it without a prediction step.
+    ``transition`` (d×d) and ``process_cov`` (d×d) are fixed; the observation covariance may
+    differ per series, and ``initial_cov`` is either fixed or None, meaning "the series'
+    observation covariance". The filter starts from the first observation as its mean and
+    updates it without a prediction step.
     """
 
-    def __init__(self, transition, process_cov, initial_cov):
+    def __init__(self, transition, process_cov, initial_cov=None):
         self.f = np.asarray(transition, dtype=float)
         self.q = np.asarray(process_cov, dtype=float)
-        self.p0 = np.asarray(initial_cov, dtype=float)
+        self.p0 = None if initial_cov is None else np.asarray(initial_cov, dtype=float)
         self.d = self.f.shape[0]
 
     def _inverse_times(self, a: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -105,7 +106,8 @@ class KalmanModel:
         is reused. Schedules are kept per worker process, so the chunks and passes of one
         series extend a single computation instead of repeating it.
         """
-        key = (self.f.tobytes(), self.q.tobytes(), self.p0.tobytes(), np.asarray(r, float).tobytes(), tol, max_exact)
+        p0 = np.asarray(r, float) if self.p0 is None else self.p0
+        key = (self.f.tobytes(), self.q.tobytes(), p0.tobytes(), np.asarray(r, float).tobytes(), tol, max_exact)
         state = _SCHEDULES.get(key)
         if state is None:
             if len(_SCHEDULES) >= 64:
@@ -117,7 +119,7 @@ class KalmanModel:
         steps = min(upto + 1, max_exact)
         while not state["done"] and len(gains) < steps:
             k = len(gains)
-            p_pred = self.p0.copy() if k == 0 else self.f @ filt[-1] @ self.f.T + self.q
+            p_pred = p0.copy() if k == 0 else self.f @ filt[-1] @ self.f.T + self.q
             gain = self._inverse_times(p_pred, p_pred + r)
             p = (eye - gain) @ p_pred
             gains.append(gain)

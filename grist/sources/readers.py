@@ -51,7 +51,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """The jobs' input: a Parquet table (default), JSON lines, CSV or text, with ``schema``."""
+    """The jobs' input: a Parquet table (default), JSON lines, CSV, text or GPX files."""
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "json":
@@ -60,4 +60,22 @@ def read_input(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         return read_csv(spark, path, schema, header=False)
     if fmt == "text":
         return read_lines(spark, path)
+    if fmt == "gpx":
+        return read_gpx_files(spark, path)
     raise ValueError(f"unknown input format {fmt!r}")
+
+
+def read_gpx_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of GPX documents as (track_file, creator, trk), the same shape as a table of
+    tracks: one row per file, points in document order within each segment.
+
+    Spark's XML source parses each ``<gpx>`` element; attributes (lat, lon, creator) carry a
+    ``_`` prefix there, and the struct cast renames them by position.
+    """
+    pt = "_lat double, _lon double, ele double, time timestamp, course double, speed double, sat int, hdop double"
+    xml_schema = f"_creator string, trk array<struct<name: string, trkseg: array<struct<trkpt: array<struct<{pt}>>>>>>"
+    raw = (spark.read.format("xml").option("rowTag", "gpx").option("attributePrefix", "_")
+           .schema(xml_schema).load(path))
+    trk_type = schemas.GPX_TRACKS["trk"].dataType
+    return raw.select(F.col("_metadata.file_name").alias("track_file"), F.col("_creator").alias("creator"),
+                      F.col("trk").cast(trk_type).alias("trk"))

@@ -103,3 +103,25 @@ def test_binned_report_single_sorted_file(spark, tables_tiny, work):
     assert len(files) == 1
     bins = [int(line.split(",")[0]) for line in open(files[0]).read().splitlines()[1:]]
     assert bins == sorted(bins)
+
+
+def test_gpx_files_read_as_tracks(spark, work):
+    from grist.plans.tracks import track_length
+    from grist.sources.readers import read_gpx_files
+    # a made-up two-segment track for the test
+    doc = """<?xml version="1.0" encoding="UTF-8"?>
+<gpx version="1.0" creator="test">
+<trk><name>t</name><trkseg>
+<trkpt lat="49.28" lon="-123.12"><ele>10.5</ele><time>2017-04-01T10:00:00Z</time></trkpt>
+<trkpt lat="49.281" lon="-123.121"><time>2017-04-01T10:00:05Z</time></trkpt>
+</trkseg><trkseg><trkpt lat="49.282" lon="-123.122"><ele>11</ele></trkpt></trkseg></trk>
+</gpx>
+"""
+    os.makedirs(f"{work}/gpx")
+    with open(f"{work}/gpx/walk.gpx", "w") as fh:
+        fh.write(doc)
+    tracks = read_gpx_files(spark, f"{work}/gpx")
+    pts = [(r["seq"], r["lat"], r["lon"], r["ele"]) for r in track_points(tracks).orderBy("seq").collect()]
+    assert pts == [(0, 49.28, -123.12, 10.5), (1, 49.281, -123.121, None), (2, 49.282, -123.122, 11.0)]
+    row = track_length(tracks).first()
+    assert row["track_file"] == "walk.gpx" and row["points"] == 3 and 200 < row["length_m"] < 300

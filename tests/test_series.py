@@ -87,3 +87,25 @@ def test_lowess_matches_brute_force(series, frac, iterations):
         want = ref_lowess(g["x"].to_numpy(float), g["temperature"].to_numpy(float), frac, iterations)
         mine = got[got.host == host].sort_values("pos")["lowess"].to_numpy(float)
         np.testing.assert_allclose(mine, want, rtol=1e-8, atol=1e-8)
+
+
+def test_learned_forecast_smoothing_matches_sequential(spark, tables_tiny):
+    from grist.plans.sensors import LEARNED_OBS_SD, LEARNED_PROCESS_SD, NEXT_TEMP_FEATURES, fit_next_temp
+    from grist.plans.sensors import next_step_forecast, with_next_temp
+    raw = spark.read.parquet(f"{tables_tiny}/sensor_readings.parquet")
+    got = next_step_forecast(raw).toPandas()
+    parts = got.set_index(["host", "timestamp"])["part"]
+    rows = with_next_temp(raw).toPandas()
+    rows["part"] = [parts[(h, t)] for h, t in zip(rows["host"], rows["timestamp"])]
+    coef = fit_next_temp(spark.createDataFrame(rows[rows.part == "train"].drop(columns=["part"])))
+    feats = list(NEXT_TEMP_FEATURES)
+    f = np.eye(5)
+    f[0] = coef
+    for host, g in rows.dropna(subset=feats).sort_values(["host", "timestamp"]).groupby("host"):
+        r = np.diag([g["temperature"].var(ddof=1) if len(g) > 1 else 0.0, *np.square(LEARNED_OBS_SD)])
+        want = kalman_rts(g[feats].to_numpy(float), f, np.diag(np.square(LEARNED_PROCESS_SD)), r, r)[:, 0]
+        mine = got[got.host == host].dropna(subset=["kalman"]).sort_values("timestamp")["kalman"].to_numpy(float)
+        np.testing.assert_allclose(mine, want, rtol=1e-9, atol=1e-9)
+    done = got.dropna(subset=["prediction"])
+    x = done.merge(rows, on=["host", "timestamp"], suffixes=("", "_r"))
+    np.testing.assert_allclose(x["prediction"], x[feats].to_numpy(float) @ np.array(coef), rtol=1e-9)
