@@ -120,3 +120,15 @@ def test_holdout_split_share_and_stability(spark, tables_small):
     by_parity = split.groupBy(F.pmod("uid", F.lit(2)).alias("odd")).agg(F.avg((F.col("part") == "valid").cast("double")).alias("s"))
     shares = [r["s"] for r in by_parity.collect()]
     assert max(shares) - min(shares) < 0.02
+
+
+def test_cluster_crosstab_counts_every_row(spark, tables_tiny):
+    emb = spark.read.parquet(f"{tables_tiny}/embeddings.parquet")
+    table = embeddings.cluster_crosstab(emb)
+    rows = table.collect()
+    assert sum(sum(r[1:]) for r in rows) == emb.where("embedding IS NOT NULL AND label IS NOT NULL").count()
+    clusters = {r["vec_id"]: r["cluster"] for r in embeddings.kmeans_clusters(emb).collect()}
+    labels = {r["vec_id"]: r["label"] for r in emb.collect()}
+    for r in rows:
+        for c in range(10):
+            assert r[f"cluster_{c}"] == sum(1 for v, cl in clusters.items() if cl == c and labels[v] == r["label"])
