@@ -69,3 +69,11 @@ def rating_residual_histogram(posts: DataFrame, bins: int = 20) -> DataFrame:
 
 def rating_residual_histogram_from(spark: SparkSession, tables: str) -> DataFrame:
     return rating_residual_histogram(read_table(spark, tables, "rated_posts"))
+
+
+RATING_RESIDUALS_SQL = f"""
+WITH k AS (SELECT post_id, created_at, rating, epoch_us(created_at) / 1e6 AS x FROM ({POST_RATINGS_SQL}) WHERE rating <= 25),
+fit AS (SELECT regr_slope(rating, x) AS slope, regr_intercept(rating, x) AS intercept FROM k)
+SELECT post_id, created_at, rating, intercept + slope * x AS prediction, rating - (intercept + slope * x) AS residual
+FROM k CROSS JOIN fit
+"""
