@@ -22,6 +22,9 @@ _SHINGLE_FACTORS = (0x100000001B3, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x254
 IN_WORD = np.ones(256, bool)
 IN_WORD[list(WHITE_SPACE)] = False
 
+#: letters and digits of ASCII, and all bytes of other characters
+ALPHANUMERIC = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
+
 
 def _byte_values(lower: bool) -> np.ndarray:
     values = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,9 +74,9 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the maximal runs of non-space bytes; no word crosses from one text to the next."""
-    inside = IN_WORD[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of word bytes, by default all but white space; none crosses into the next text."""
+    inside = in_word[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -91,16 +94,20 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` words, by its first word; runs may cross from one text to the next."""
+    n = max(0, len(words) - size + 1)
+    total = np.full(n, size, np.uint64)
+    for i in range(size):
+        total += words[i:i + n] * np.uint64(_SHINGLE_FACTORS[i % 5] + 2 * (i // 5))
+    return mix(total)
+
+
 def shingle_hashes(words: np.ndarray, size: int = 5) -> np.ndarray:
     """Sorted hashes of the distinct ``size``-word shingles; a shorter text is one shingle, none has none."""
     if not len(words):
         return words
-    take = min(size, len(words))
-    n = len(words) - take + 1
-    total = np.full(n, take, np.uint64)
-    for i in range(take):
-        total += words[i:i + n] * np.uint64(_SHINGLE_FACTORS[i % 5] + 2 * (i // 5))
-    return np.unique(mix(total))
+    return np.unique(window_hashes(words, min(size, len(words))))
 
 
 def shingle_sets(batch: pa.RecordBatch, column: str = "text", size: int = 5) -> Iterator[np.ndarray]:
