@@ -87,11 +87,21 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
-    """One 64-bit hash per word, equal for equal words; ``lower`` ignores the case of A to Z."""
+def prefix_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Sums from which ``range_hashes`` gets the hash of any stretch of ``data``; ``lower`` takes A to Z as a to z."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER if lower else _EXACT)[data] * powers(_BASE, len(data))[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
+    return sums
+
+
+def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash per stretch of bytes, equal for equal stretches anywhere."""
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums) - 1)[starts] + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
+    """One 64-bit hash per word, equal for equal words; ``lower`` ignores the case of A to Z."""
+    return range_hashes(prefix_sums(data, lower), starts, ends)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
