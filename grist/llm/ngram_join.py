@@ -13,8 +13,8 @@ so neither a text nor a group of copies has to be in one place.
    reach each other through these form a family.
 4. *Rounds*. Pairs are proposed, their overlaps counted in the cells (family, fragment), and links merged into
    components: first every class with the smallest one that shares a leading n-gram, then the members of each
-   smaller component with a few members of the largest one they touch, and last, in full, all candidate pairs
-   that still lie in different components. Pairs inside a component can't change it and are never formed, so a
+   smaller component with a few members of the largest one it touches, and last, in full, all candidate pairs
+   that still lie in different components and have enough n-grams that others share. Pairs inside a component can't change it and are never formed, so a
    large group of near copies costs about its size, not its square.
 """
 
@@ -39,8 +39,10 @@ SIFTED_SHARE = 0.4
 #: n-grams of a family that one cell holds, about
 CELL_NGRAMS = 1_000_000
 DELEGATES = 6
-#: the last, full round comes once it would form no more than so many pairs for each row of leading n-grams, or after MERGE_ROUNDS
-PAIRS_PER_ROW = 20
+BOUND_PARTS = 32
+#: the last, full round comes once it would form no more than so many pairs for each row of leading n-grams, once a round
+#: leaves more than half of what there was, or after MERGE_ROUNDS
+PAIRS_PER_ROW = 2
 MERGE_ROUNDS = 6
 
 _POSTINGS = "fragment int, ngrams binary, ids binary, doc_id long, n_shingles long, own long"
@@ -132,7 +134,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def leading_ngrams(classes: DataFrame, percent: int) -> DataFrame:
-    """(ngram, doc_id) for the n-grams through which a set can meet a linked one.
+    """(ngram, doc_id, parts) for the n-grams through which a set can meet a linked one.
 
     Sets of n and m n-grams that link have at least ``percent`` % of n in common, so with the n-grams in one
     global order they share one of the first ``n - ceil(n * percent / 100) + 1``. The order is from rare to common.
@@ -141,9 +143,11 @@ def leading_ngrams(classes: DataFrame, percent: int) -> DataFrame:
     often = single.groupBy("ngram").agg(F.count("*").alias("df")).where("df > 1")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("df", "ngram"))
     shared = F.count("*").over(Window.partitionBy("doc_id"))
+    parts = F.array(*(F.count_if(F.pmod("ngram", F.lit(BOUND_PARTS)) == i).over(Window.partitionBy("doc_id")).cast("int") for i in range(BOUND_PARTS)))
     lead = F.expr(f"n - (n * {percent} + 99) div 100 + 1")
-    return (single.join(often, "ngram").withColumn("rank", rank).withColumn("shared", shared)
-            .where(F.col("rank") <= lead - (F.col("n") - F.col("shared"))).select("ngram", "doc_id"))
+    return (single.join(often, "ngram").withColumn("rank", rank).withColumn("shared", shared).withColumn("parts", F.when(F.col("rank") == 1, parts))
+            .where(F.col("rank") <= lead - (F.col("n") - F.col("shared"))).where(f"100 * shared >= {percent} * n")
+            .select("ngram", "doc_id", "parts"))
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,9 +209,13 @@ def _components_of_classes(classes: DataFrame, percent: int, cell_ngrams: int, r
     member = member.join(sizes, "family")
     segments = written(member.select("doc_id", "family", "frags", "ngrams").mapInArrow(
         _segments, "family long, fragment int, doc_id long, n long, ngrams binary"), "ngram-segments")
-    member = written(member.select("doc_id", "family", "frags", F.col("n").cast("long").alias("n")), "ngram-members")
+    shared = lead.where("parts is not null").select("doc_id", F.col("parts").alias("s"))
+    member = written(member.join(shared, "doc_id").select("doc_id", "family", "frags", F.col("n").cast("long").alias("n"), "s"), "ngram-members")
     of_a = member.select(F.col("doc_id").alias("a"), "family", "frags")
-    links = written(count_links(star.join(of_a, "a"), segments, percent), "ngram-links")
+    nearest = star.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    # two sets have no more in common than the lesser count of each part allows
+    most = "aggregate(zip_with(s, t, (x, y) -> least(x, y)), 0, (sum, x) -> sum + x)"
+    links, before = written(count_links(nearest.join(of_a, "a"), segments, percent), "ngram-links"), None
     for turn in range(rounds + 1):
         root = connected_components(links).withColumnRenamed("node", "doc_id")
         now = member.join(root, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
@@ -216,19 +224,21 @@ def _components_of_classes(classes: DataFrame, percent: int, cell_ngrams: int, r
         parted = (meets.groupBy("ngram").agg(F.sum("k").alias("all"), F.max_by("root", F.struct("k", "root")).alias("other"),
                                              F.max("k").alias("most")).where("most < all"))
         left, held = (x.first()[0] or 0 for x in (parted.agg(F.sum(F.expr("(all - most) * all"))), lead.agg(F.count("*"))))
-        last = turn == rounds or left <= PAIRS_PER_ROW * held
+        last = turn == rounds or left <= PAIRS_PER_ROW * held or (before is not None and left > before / 2)
+        before = left
         if last:
             open_lists = meets.join(parted.select("ngram"), "ngram")
             touching = (open_lists.join(open_lists.select("ngram", F.col("root").alias("other")), "ngram")
                         .where("root < other").select("root", "other").distinct())
-            to = now.select(F.col("root").alias("other"), F.col("doc_id").alias("b"), F.col("n").alias("m"))
+            to = now.select(F.col("root").alias("other"), F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("s").alias("t"))
         else:
-            touching = meets.join(parted.select("ngram", "other"), "ngram").where("root <> other").select("root", "other").distinct()
-            draws = [F.min(F.struct(F.xxhash64("doc_id", F.lit(turn), F.lit(i)), "doc_id", "n")) for i in range(DELEGATES)]
-            drawn = F.array_distinct(F.transform(F.array(*draws), lambda d: F.struct(d["doc_id"].alias("b"), d["n"].alias("m"))))
+            touching = (meets.join(parted.select("ngram", "other", "most"), "ngram").where("root <> other")
+                        .groupBy("root").agg(F.max_by("other", F.struct("most", "other")).alias("other")))
+            draws = [F.min(F.struct(F.xxhash64("doc_id", F.lit(turn), F.lit(i)), "doc_id", "n", "s")) for i in range(DELEGATES)]
+            drawn = F.array_distinct(F.transform(F.array(*draws), lambda d: F.struct(d["doc_id"].alias("b"), d["n"].alias("m"), d["s"].alias("t"))))
             to = now.groupBy(F.col("root").alias("other")).agg(drawn.alias("drawn")).select("other", F.inline("drawn"))
         pairs = (now.withColumnRenamed("doc_id", "a").join(touching, "root").join(to, "other")
-                 .where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b", "family", "frags"))
+                 .where(f"100 * least(n, m) >= {percent} * greatest(n, m)").where(F.expr(f"100 * {most} >= {percent} * (n + m - {most})")).select("a", "b", "family", "frags"))
         links = links.union(written(count_links(pairs, segments, percent), "ngram-links"))
         if last:
             return connected_components(links)
