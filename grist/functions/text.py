@@ -29,8 +29,11 @@ def extract_rating(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Array of lower-cased words: split at runs of ASCII punctuation or whitespace, empties dropped."""
-    return F.filter(F.split(F.lower(text), WORD_BREAK), lambda w: w != "")
+    """Array of lower-cased words: split at runs of ASCII punctuation or whitespace, empties dropped.
+
+    Each piece is lower-cased by itself, so a letter that depends on its place in the word is right.
+    """
+    return F.transform(F.filter(F.split(text, WORD_BREAK), lambda w: w != ""), lambda w: F.lower(w))
 
 
 def strip_newlines(text: Column) -> Column:

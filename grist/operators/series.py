@@ -97,17 +97,16 @@ class KalmanModel:
         except np.linalg.LinAlgError:
             return a @ np.linalg.pinv(m)
 
-    def schedule(self, r: np.ndarray, upto: int, tol: float = 1e-14, max_exact: int = 100_000):
+    def schedule(self, r: np.ndarray, upto: int, tol: float = 1e-14):
         """Gains for positions 0..upto-1 as a callable k -> (K_k, G_k).
 
         K_k is the filter gain and G_k = P_k F' inv(Ppred_{k+1}) the smoother gain. The
         covariances do not depend on the data; they are iterated until they stop changing
-        (relative change below ``tol``, or ``max_exact`` steps), after which the steady state
-        is reused. Schedules are kept per worker process, so the chunks and passes of one
+        (relative change below ``tol``), after which the steady state is reused. Schedules are kept per worker process, so the chunks and passes of one
         series extend a single computation instead of repeating it.
         """
         p0 = np.asarray(r, float) if self.p0 is None else self.p0
-        key = (self.f.tobytes(), self.q.tobytes(), p0.tobytes(), np.asarray(r, float).tobytes(), tol, max_exact)
+        key = (self.f.tobytes(), self.q.tobytes(), p0.tobytes(), np.asarray(r, float).tobytes(), tol)
         state = _SCHEDULES.get(key)
         if state is None:
             if len(_SCHEDULES) >= 64:
@@ -116,7 +115,7 @@ class KalmanModel:
             _SCHEDULES[key] = state
         eye = np.eye(self.d)
         gains, filt, pred = state["gains"], state["filt"], state["pred"]
-        steps = min(upto + 1, max_exact)
+        steps = upto + 1
         while not state["done"] and len(gains) < steps:
             k = len(gains)
             p_pred = p0.copy() if k == 0 else self.f @ filt[-1] @ self.f.T + self.q
@@ -128,8 +127,6 @@ class KalmanModel:
             if k > 2 and all(np.max(np.abs(a - b)) <= tol * np.max(np.abs(b))
                              for a, b in ((gain, gains[-2]), (p, filt[-2]), (p_pred, pred[-2]))):
                 state["done"] = True
-        if len(gains) >= max_exact:
-            state["done"] = True
         smooth = state.setdefault("smooth", [])
         while len(smooth) < len(gains):
             i = len(smooth)

@@ -49,8 +49,10 @@ def studentized_range_cdf(q: float, k: int, dof: float) -> float:
 def studentized_range_quantile(p: float, k: int, dof: float) -> float:
     """The q with P(Q <= q) = p, by bisection."""
     lo, hi = 0.0, 10.0
-    while studentized_range_cdf(hi, k, dof) < p and hi < 1e4:
+    while studentized_range_cdf(hi, k, dof) < p:
         hi *= 2
+        if hi > 1e300:
+            raise ValueError(f"no quantile found for p = {p}, k = {k}, dof = {dof}")
     for _ in range(60):
         mid = 0.5 * (lo + hi)
         if studentized_range_cdf(mid, k, dof) < p:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from grist.operators.aggregates import pearson
 from grist.sources.tables import read_table
 
-# host - - [time zone] "METHOD path HTTP/d.d" status bytes, anchored at both ends.
-LOG_LINE = r'^([^ ]+) - - \[([^ ]+) ([+-][0-9]+)\] "[A-Z]+ [^ ]+ HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)$'
+# host - - [time zone] "METHOD path HTTP/d.d" status bytes, and nothing before or after, not even a line end.
+LOG_LINE = r'^(\S+) - - \[(\S+) ([+-][0-9]+)\] "[A-Z]+ \S+ HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)\z'
 
 
 def _matches() -> F.Column:
@@ -28,7 +28,7 @@ def parse_access_logs_from(spark: SparkSession, tables: str) -> DataFrame:
     return parse_access_logs(read_table(spark, tables, "access_log"))
 
 
-LOG_GRAMMAR_SQL = r"""'^([^ ]+) - - \[([^ ]+) ([+-][0-9]+)\] "[A-Z]+ [^ ]+ HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)$'"""
+LOG_GRAMMAR_SQL = r"""'^(\S+) - - \[(\S+) ([+-][0-9]+)\] "[A-Z]+ \S+ HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)\z'"""
 
 PARSED_LOG_LINES_SQL = f"""
 SELECT regexp_extract(value, {LOG_GRAMMAR_SQL}, 1) AS hostname,

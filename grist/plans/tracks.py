@@ -102,9 +102,8 @@ GPX_FOOTER = "</trkseg></trk></gpx>"
 def write_tracks(points: DataFrame, output: str, key: str = "track_file", pos: str = "seq") -> None:
     """One GPX document per file under ``output/<key>=<file>/``, coordinates to 8 decimals.
 
-    Each point is one line; a header and a footer line bracket the points. The lines are
-    range-partitioned and sorted on (file, position), so a long track may be written by
-    several tasks, and its document is the concatenation of its part files in name order.
+    Each point is one line; a header and a footer line bracket the points. A track came from
+    one row, so one task writes it, and its folder holds a single, valid document.
     """
     body = points.select(key, F.col(pos).cast("bigint").alias("__o"),
                          F.format_string('<trkpt lat="%s" lon="%s"></trkpt>', fixed_point(F.col("lat"), 8),
@@ -113,7 +112,7 @@ def write_tracks(points: DataFrame, output: str, key: str = "track_file", pos: s
     head = bounds.select(key, F.lit(-1).cast("bigint").alias("__o"), F.lit(GPX_HEADER).alias("value"))
     foot = bounds.select(key, (F.col("__last") + 1).alias("__o"), F.lit(GPX_FOOTER).alias("value"))
     lines = body.unionByName(head).unionByName(foot)
-    (lines.repartitionByRange(key, "__o").sortWithinPartitions(key, "__o").drop("__o")
+    (lines.repartition(key).sortWithinPartitions(key, "__o").drop("__o")
      .write.mode("overwrite").partitionBy(key).text(output))
 
 

@@ -13,6 +13,7 @@ from grist.functions.numeric import ratio, rescale
 from grist.operators.aggregates import smallest_total
 from grist.operators.positions import with_global_position
 from grist.operators.spatial import nearest_site
+from grist.session import scratch_path
 from grist.sources.tables import read_table
 
 OBS_COLUMNS = ["station", "date", "observation", "value", "mflag", "qflag", "sflag", "obstime"]
@@ -59,14 +60,37 @@ WHERE value IS NULL OR NOT regexp_full_match(date, '[0-9]{8}') OR try_strptime(d
 """
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and len(fs.listStatus(folder)) > 0
+
+
+def _staged(df: DataFrame) -> DataFrame:
+    """``df`` written to the scratch folder and read back, so that its sources may be replaced."""
+    path = scratch_path(df.sparkSession, "observation_load")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_observation_load(obs: DataFrame, table: str, quarantine: str) -> None:
-    """Loads into ``table`` partitioned by element and year; rejects go to ``quarantine``.
+    """Merges a delivery into ``table``, partitioned by element and year; rejects join ``quarantine``.
 
-    Partitions are overwritten dynamically, so re-running the same input rewrites the same
-    partitions with the same rows and leaves the table unchanged.
+    Rows loaded earlier stay, and the first delivery of a (station, date, element) wins, so loading
+    the same input again leaves both tables unchanged. Only the partitions that the delivery touches
+    are rewritten, from a merged copy that is complete before any of them is replaced.
     """
     spark = obs.sparkSession
     loaded = load_observations(obs).withColumn("year", F.year("date"))
+    rejects = quarantined_observations(obs)
+    if _has_files(spark, table):
+        touched = loaded.select("observation", "year").distinct()
+        held = spark.read.schema(loaded.schema).parquet(table).join(touched, ["observation", "year"], "left_semi")
+        fresh = loaded.join(held, ["station", "date", "observation"], "left_anti")
+        loaded = _staged(held.select(*loaded.columns).union(fresh.select(*loaded.columns)))
+    if _has_files(spark, quarantine):
+        held = spark.read.schema(rejects.schema).parquet(quarantine)
+        rejects = _staged(held.union(rejects.exceptAll(held)))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -74,7 +98,7 @@ def write_observation_load(obs: DataFrame, table: str, quarantine: str) -> None:
             .write.mode("overwrite").partitionBy("observation", "year").parquet(table)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    quarantined_observations(obs).write.mode("overwrite").parquet(quarantine)
+    rejects.write.mode("overwrite").parquet(quarantine)
 
 
 # --------------------------------------------------------------------------------- ETL

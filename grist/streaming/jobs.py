@@ -97,14 +97,13 @@ def read_observation_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ sensor minute means
 
-def run_minute_means(readings: DataFrame, table: str, checkpoint: str, allowed_lateness: str = "365 days",
-                     until_idle: bool = True):
+def run_minute_means(readings: DataFrame, table: str, checkpoint: str, until_idle: bool = True):
     """Per-host one-minute temperature sums, repeated (host, timestamp) readings once.
 
-    The watermark only bounds how long duplicate keys and open minutes are remembered;
-    readings up to ``allowed_lateness`` behind the newest one still count.
+    Readings count however late they arrive: without a watermark, all keys and minutes stay in the
+    state store, which is spread over the executors and grows with the table.
     """
-    deduped = readings.withWatermark("timestamp", allowed_lateness).dropDuplicates(["host", "timestamp"])
+    deduped = readings.dropDuplicates(["host", "timestamp"])
     per_minute = (deduped.where(F.col("temperature").isNotNull())
                   .groupBy("host", F.window("timestamp", "1 minute").alias("w"))
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("total"))

@@ -92,3 +92,9 @@ def test_colour_spaces(spark):
     back = df.select(*[c.alias(n) for c, n in zip(rgb_of_lab(*lab_of_rgb(F.col("r"), F.col("g"), F.col("b"))), "xyz")]).collect()
     for row, orig in zip(back, [(1, 1, 1), (0, 0, 0), (1, 0, 0), (0.2, 0.4, 0.6)]):
         assert tuple(row) == pytest.approx(orig, abs=2e-3)
+
+
+def test_words_are_lower_cased_one_by_one(spark):
+    from grist.functions.text import words
+    row = spark.createDataFrame([("ΟΣ.Α, Big",)], "t string").select(words(F.col("t")).alias("w")).first()
+    assert row["w"] == ["ος", "α", "big"]

@@ -81,6 +81,22 @@ def test_observation_load_rerun_is_unchanged(spark, tables_odd, work):
         F.col("value").isNull() | F.try_to_date("date", "yyyyMMdd").isNull()).count()
 
 
+def test_observation_load_keeps_earlier_deliveries(spark, work):
+    schema = "station string, date string, observation string, value int, mflag string, qflag string, sflag string, obstime string"
+    row = lambda date, value: ("CA1", date, "TMAX", value, None, None, None, None)
+    for delivery in ([row("20120101", 5), row("x", 1)], [row("20120102", 6), row("20120101", 9), row("y", 2)]):
+        write_observation_load(spark.createDataFrame(delivery, schema), f"{work}/t", f"{work}/q")
+    assert sorted((str(r["date"]), r["value"]) for r in spark.read.parquet(f"{work}/t").collect()) == [("2012-01-01", 5), ("2012-01-02", 6)]
+    assert sorted(r["date"] for r in spark.read.parquet(f"{work}/q").collect()) == ["x", "y"]
+
+
+def test_log_lines_with_other_white_space_are_rejected(spark):
+    good = 'a - - [01/Mar/2019:00:00:00 +0000] "GET /x HTTP/1.1" 200 7'
+    lines = spark.createDataFrame([(good,), (good + "\r",), (good + "\n",), (good.replace("/x", "/\tx"),)], "value string")
+    assert [tuple(r) for r in parse_access_logs(lines).collect()] == [("a", 7)]
+    assert unparsed_log_lines(lines).count() == 3
+
+
 def test_gpx_output_has_every_point_in_order(spark, tables_tiny, work):
     points = track_points(spark.read.parquet(f"{tables_tiny}/gpx_tracks.parquet"))
     write_tracks(points, f"{work}/gpx")
@@ -89,8 +105,8 @@ def test_gpx_output_has_every_point_in_order(spark, tables_tiny, work):
         want.setdefault(r["track_file"], []).append((r["seq"], r["lat"], r["lon"]))
     for track, pts in want.items():
         files = sorted(glob.glob(f"{work}/gpx/track_file={track}/part-*"))
-        doc = "".join(open(f).read().replace("\n", "") for f in files)
-        root = ET.fromstring(doc)
+        assert len(files) == 1
+        root = ET.parse(files[0]).getroot()
         got = [(float(p.get("lat")), float(p.get("lon"))) for p in root.iter("{http://www.topografix.com/GPX/1/0}trkpt")]
         assert got == [(round(a, 8), round(b, 8)) for _, a, b in sorted(pts)]
         assert all(len(p.get("lat").split(".")[1]) == 8 for p in root.iter("{http://www.topografix.com/GPX/1/0}trkpt"))

@@ -132,3 +132,21 @@ def test_cluster_crosstab_counts_every_row(spark, tables_tiny):
     for r in rows:
         for c in range(10):
             assert r[f"cluster_{c}"] == sum(1 for v, cl in clusters.items() if cl == c and labels[v] == r["label"])
+
+
+def test_unlabelled_rows_are_neighbours_but_do_not_vote(spark):
+    from grist.plans.embeddings import forest_classify, knn_classify, knn_neighbours
+    rows = [(4, [0.0] * 64, 1), (8, None, 2), (1, [0.1] * 64, None), (2, [0.2] * 64, 7), (3, [5.0] * 64, 3), (5, [6.0] * 64, 3)]
+    emb = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    near = sorted((r["rank"], r["neighbour_id"]) for r in knn_neighbours(emb, 2).collect())
+    assert near == [(1, 1), (2, 2)]
+    assert {r["vec_id"]: r["prediction"] for r in knn_classify(emb, 2).collect()} == {4: 7, 8: None}
+    assert {r["vec_id"]: r["prediction"] for r in forest_classify(emb, trees=5).collect()}[8] == 3
+
+
+def test_vectors_of_another_length_are_an_error(spark):
+    import pytest
+
+    from grist.operators.features import standardize
+    with pytest.raises(Exception, match="length"):
+        standardize(spark.createDataFrame([([1.0, 2.0, 3.0],)], "v array<double>"), "v", 2).collect()

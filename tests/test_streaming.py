@@ -84,7 +84,7 @@ def test_observation_stream_has_no_lost_or_repeated_rows(spark, tables_odd, work
 def test_minute_means_count_repeats_once(spark, work):
     rows = [("h", "2018-03-01 00:00:05", 40.0), ("h", "2018-03-01 00:00:05", 40.0), ("h", "2018-03-01 00:00:50", 42.0),
             ("h", "2018-03-01 00:01:10", None), ("g", "2018-03-01 00:00:10", 30.0)]
-    late = [("h", "2018-02-20 00:00:01", 10.0), ("h", "2018-03-01 00:00:05", 40.0)]
+    late = [("h", "2018-02-20 00:00:01", 10.0), ("h", "2016-02-20 00:00:01", 12.0), ("h", "2018-03-01 00:00:05", 40.0)]
     mk = lambda rs: spark.createDataFrame([(h, t, v, None, None, None, None) for h, t, v in rs],
                                           "host string, timestamp string, temperature double, cpu_percent double, "
                                           "sys_load_1 double, cpu_freq double, fan_rpm double") \
@@ -95,8 +95,10 @@ def test_minute_means_count_repeats_once(spark, work):
     mk(late).coalesce(1).write.parquet(f"{landing}/b")
     jobs.run_minute_means(stream_of(spark, landing, schemas.SENSOR_READINGS), f"{work}/t", f"{work}/c")
     got = jobs.minute_means(KeyedTableSink(f"{work}/t", ["host", "minute"], jobs.MINUTES_SCHEMA).latest(spark))
-    out = {(r["host"], r["minute"].strftime("%m-%d %H:%M")): (r["n"], r["mean_temp"]) for r in got.collect()}
-    assert out == {("h", "03-01 00:00"): (2, 41.0), ("g", "03-01 00:00"): (1, 30.0), ("h", "02-20 00:00"): (1, 10.0)}
+    year = lambda t: "2016 " if t.year == 2016 else ""
+    out = {(r["host"], year(r["minute"]) + r["minute"].strftime("%m-%d %H:%M")): (r["n"], r["mean_temp"]) for r in got.collect()}
+    assert out == {("h", "03-01 00:00"): (2, 41.0), ("g", "03-01 00:00"): (1, 30.0), ("h", "02-20 00:00"): (1, 10.0),
+                   ("h", "2016 02-20 00:00"): (1, 12.0)}
 
 
 def test_merge_latest_is_order_free_and_idempotent(spark, tables_odd):
