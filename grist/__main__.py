@@ -127,8 +127,8 @@ def _reconciled_ratings(spark, a):
 
 @job("classify_site")
 def _classify_site(spark, a):
-    from grist.plans.embeddings import write_classify_site
-    acc = write_classify_site(read_input(spark, a.input, schemas.EMBEDDINGS, a.format), a.output)
+    from grist.plans.sites import write_classify_site
+    acc = write_classify_site(read_input(spark, a.input, schemas.CLIMATE_YEARS, a.format), a.output)
     print(f"validation accuracy = {acc}")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,10 +36,10 @@ def lookup(df: DataFrame, col: str, mapping: Mapping, out: str) -> DataFrame:
     return df.withColumn(out, F.try_element_at(literal, F.col(col)))
 
 
-def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Mean, sample standard deviation, minimum and maximum of each column per group."""
+def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
+    """Mean, sample standard deviation, minimum and maximum of each column per group, then the aggregates in ``more``."""
     aggs = []
     for c in cols:
         aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_sd"),
                  F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *aggs)
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *aggs, *more)

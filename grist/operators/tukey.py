@@ -79,16 +79,21 @@ def _tukey_tail(q: pd.Series, k: pd.Series, dof: pd.Series, level: pd.Series) ->
     return pd.DataFrame({"p_adj": p_out, "q_crit": q_out})
 
 
-def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> DataFrame:
-    """Every pair of groups (group1 < group2): meandiff, p_adj, lower, upper, reject."""
+def _group_figures(df: DataFrame, group: str, value: str) -> DataFrame:
+    """One row per group: n, m (mean), v (variance), and over all groups k, big_n (rows) and ss (squares within groups)."""
     rows = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
     stats = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(value).cast("double")).alias("m"),
                                     F.var_samp(F.col(value).cast("double")).alias("v"))
     # k rows only: the pooled figures are windows over the whole (tiny) group table.
     everything = Window.partitionBy()
-    stats = stats.withColumns({
+    return stats.withColumns({
         "k": F.count(F.lit(1)).over(everything), "big_n": F.sum("n").over(everything),
         "ss": F.sum(F.coalesce((F.col("n") - 1) * F.col("v"), F.lit(0.0))).over(everything)})
+
+
+def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> DataFrame:
+    """Every pair of groups (group1 < group2): meandiff, p_adj, lower, upper, reject."""
+    stats = _group_figures(df, group, value)
     a = stats.select(F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("m").alias("m1"), "k", "big_n", "ss")
     b = stats.select(F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("m").alias("m2"))
     pairs = a.join(b, F.col("group1") < F.col("group2"))
@@ -103,3 +108,32 @@ def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> Dat
                       (F.col("meandiff") - F.col("__t.q_crit") * F.col("__se")).alias("lower"),
                       (F.col("meandiff") + F.col("__t.q_crit") * F.col("__se")).alias("upper"),
                       (F.col("__t.p_adj") < alpha).alias("reject"))
+
+
+def group_intervals(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> DataFrame:
+    """Each group's n, mean, rank by mean, and an interval such that groups whose intervals don't meet differ.
+
+    The half widths w_i are Hochberg's approximation: w_i + w_j comes as near as it can to the width that the pair
+    (i, j) needs. ``indistinct`` lists the groups that ``tukey_hsd`` can't tell from this one. With one group, or
+    one row in every group, these figures are NULL.
+    """
+    stats = _group_figures(df, group, value).withColumn("dof", (F.col("big_n") - F.col("k")).cast("double"))
+    share = F.try_divide(F.try_divide("ss", "dof"), F.col("n"))
+    stats = stats.select(F.col(group).alias("group"), "n", F.col("m").alias("mean"), "k", "dof", share.alias("share"))
+    other = stats.select(F.col("group").alias("other"), F.col("share").alias("other_share"))
+    widths = (stats.join(other, F.col("group") != F.col("other")).groupBy("group")
+              .agg(F.sum(F.sqrt(F.col("share") + F.col("other_share"))).alias("mine")))
+    tested = tukey_hsd(df, group, value, alpha).where("not reject").select("group1", "group2")
+    alike = (tested.union(tested.select("group2", "group1")).toDF("group", "other")
+             .groupBy("group").agg(F.sort_array(F.collect_list("other")).alias("alike")))
+    everything = Window.partitionBy()
+    k, total = F.col("k"), F.sum("mine").over(everything) / 2
+    width = F.when(k == 2, total / 2).otherwise(F.try_divide((k - 1) * F.col("mine") - total, (k - 1) * (k - 2)))
+    half = _tukey_tail(F.lit(0.0), k, F.col("dof"), F.lit(1.0 - alpha))["q_crit"] * F.col("width") / math.sqrt(2.0)
+    known = (k > 1) & (F.col("dof") > 0)
+    empty = F.array().cast("array<string>")
+    return (stats.join(widths, "group", "left").join(alike, "group", "left").withColumn("width", width)
+            .withColumn("rank", F.rank().over(Window.orderBy("mean"))).withColumn("half", half)
+            .select("group", "n", "mean", "rank", F.when(known, F.col("mean") - F.col("half")).alias("lower"),
+                    F.when(known, F.col("mean") + F.col("half")).alias("upper"),
+                    F.when(known, F.coalesce("alike", empty)).alias("indistinct")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from grist.operators.aggregates import pearson
 from grist.sources.tables import read_table
@@ -92,21 +93,44 @@ FROM ({HOST_REQUEST_TOTALS_SQL})
 """
 
 
+def _timed_requests(lines: DataFrame) -> DataFrame:
+    """(host, time, bytes) of every line that follows the log grammar, the time in UTC."""
+    local = F.try_to_timestamp(F.regexp_extract("value", LOG_LINE, 2), F.lit("dd/MMM/yyyy:HH:mm:ss"))
+    zone = F.regexp_extract("value", LOG_LINE, 3)
+    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    offset_s = sign * (F.substring(zone, 2, 2).try_cast("int") * 3600 + F.substring(zone, 4, 2).try_cast("int") * 60)
+    return lines.where(_matches()).select(
+        F.regexp_extract("value", LOG_LINE, 1).alias("host"), F.timestamp_seconds(F.unix_seconds(local) - offset_s).alias("time"),
+        F.regexp_extract("value", LOG_LINE, 4).try_cast("bigint").alias("bytes"))
+
+
+def host_visits(lines: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Visits per host: runs of requests with no pause of more than ``pause_minutes``.
+
+    Requests within one time slot as long as the pause always belong together. So they are summed per slot
+    first, and a busy host comes to the window with one row per slot, however many lines it has.
+    """
+    pause = 60 * pause_minutes
+    slots = (_timed_requests(lines).where("time is not null").groupBy("host", F.floor(F.unix_seconds("time") / pause).alias("slot"))
+             .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b")))
+    order = Window.partitionBy("host").orderBy("slot")
+    gap = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(order))
+    return (slots.withColumn("gap", gap).withColumn("visit", F.sum((F.coalesce("gap", F.lit(0)) > pause).cast("int")).over(order))
+            .groupBy("host", "visit").agg(F.min("first").alias("started"), F.max("last").alias("ended"),
+                                          F.sum("n").alias("requests"), F.sum("b").alias("bytes")).drop("visit"))
+
+
+def host_visits_from(spark: SparkSession, tables: str) -> DataFrame:
+    return host_visits(read_table(spark, tables, "access_log"))
+
+
 def hourly_traffic(lines: DataFrame) -> DataFrame:
     """Requests, bytes and distinct hosts per UTC hour.
 
     Per (hour, host) partial totals first, then per hour: the distinct-host count comes out
     of the second aggregate without holding any hour's host set in one task.
     """
-    ok = lines.where(_matches())
-    local = F.try_to_timestamp(F.regexp_extract("value", LOG_LINE, 2), F.lit("dd/MMM/yyyy:HH:mm:ss"))
-    zone = F.regexp_extract("value", LOG_LINE, 3)
-    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_s = sign * (F.substring(zone, 2, 2).try_cast("int") * 3600 + F.substring(zone, 4, 2).try_cast("int") * 60)
-    utc = F.timestamp_seconds(F.unix_seconds(local) - offset_s)
-    rows = ok.select(F.date_trunc("hour", utc).alias("hour"),
-                     F.regexp_extract("value", LOG_LINE, 1).alias("host"),
-                     F.regexp_extract("value", LOG_LINE, 4).try_cast("bigint").alias("bytes"))
+    rows = _timed_requests(lines).select(F.date_trunc("hour", "time").alias("hour"), "host", "bytes")
     per_host = rows.where(F.col("hour").isNotNull()).groupBy("hour", "host") \
         .agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b"))
     return per_host.groupBy("hour").agg(F.sum("n").alias("requests"), F.sum("b").alias("bytes"),
@@ -128,3 +152,15 @@ SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, count(*) AS requests,
        count(DISTINCT host) AS hosts
 FROM p GROUP BY 1
 """
+
+HOST_VISITS_SQL = f"""
+WITH p AS (
+  SELECT regexp_extract(value, {LOG_GRAMMAR_SQL}, 1) AS host, CAST(regexp_extract(value, {LOG_GRAMMAR_SQL}, 4) AS BIGINT) AS bytes,
+         strptime(regexp_extract(value, {LOG_GRAMMAR_SQL}, 2) || ' ' || regexp_extract(value, {LOG_GRAMMAR_SQL}, 3),
+                  '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC' AS ts
+  FROM access_log WHERE regexp_matches(value, {LOG_GRAMMAR_SQL})),
+g AS (SELECT *, ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) > INTERVAL 30 MINUTE AS fresh FROM p),
+v AS (SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY host ORDER BY ts) AS visit FROM g)
+SELECT host, min(ts) AS started, max(ts) AS ended, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM v GROUP BY host, visit
+"""

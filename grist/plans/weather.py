@@ -12,6 +12,7 @@ from grist.functions.dates import month_key_of_text, parse_yyyymmdd
 from grist.functions.numeric import ratio, rescale
 from grist.operators.aggregates import smallest_total
 from grist.operators.positions import with_global_position
+from grist.operators.reshape import melt
 from grist.operators.spatial import nearest_site
 from grist.session import scratch_path
 from grist.sources.tables import read_table
@@ -152,6 +153,28 @@ FROM weather_obs WHERE observation = 'PRCP' GROUP BY 1, 2
 """
 
 
+def monthly_precip_pivot(obs: DataFrame) -> DataFrame:
+    """Two rows per station and year, totals and report counts, with the calendar months as columns m01 to m12."""
+    long = station_monthly_precip(obs).select(
+        "station", F.substring("month", 1, 4).cast("int").alias("year"), F.concat(F.lit("m"), F.substring("month", 6, 2)).alias("m"),
+        "total", F.col("n").alias("count"))
+    long = melt(long, ["station", "year", "m"], ["total", "count"], "figure", "v")
+    return long.groupBy("station", "year", "figure").pivot("m", [f"m{i:02d}" for i in range(1, 13)]).agg(F.first("v"))
+
+
+def monthly_precip_pivot_from(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly_precip_pivot(read_table(spark, tables, "weather_obs", "station", "date", "observation", "value"))
+
+
+MONTHLY_PRECIP_AS_COLUMNS_SQL = f"""
+WITH s AS ({MONTHLY_PRECIP_PER_STATION_SQL}),
+f AS (SELECT station, month, 'total' AS figure, total AS v FROM s UNION ALL SELECT station, month, 'count', n FROM s)
+SELECT station, CAST(substr(month, 1, 4) AS INTEGER) AS year, figure, {", ".join(
+    f"max(v) FILTER (substr(month, 6) = '{i:02d}') AS m{i:02d}" for i in range(1, 13))}
+FROM f GROUP BY 1, 2, 3
+"""
+
+
 def monthly_pivot(long: DataFrame, measure: str, months: list[str] | None = None) -> DataFrame:
     """Stations as rows and months as columns; an empty cell stays NULL.
 

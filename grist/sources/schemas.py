@@ -59,6 +59,12 @@ PART = _struct(("p_partkey", L), ("p_name", S), ("p_brand", S), ("p_type", S), (
 ORDERS = _struct(("o_orderkey", L), ("o_custkey", L), ("o_orderstatus", S), ("o_totalprice", D),
                  ("o_orderdate", T.TimestampNTZType()), ("o_orderpriority", S))
 
+LINEITEM = _struct(("l_returnflag", S), ("l_quantity", D), ("l_extendedprice", D))
+NAMED_COLOURS = _struct(("colour_id", L), ("R", I), ("G", I), ("B", I), ("Label", S))
+# One year of a site: the mean of each measure in each month.
+CLIMATE_YEARS = _struct(("row_id", L), ("city", S), ("year", I),
+                        *((f"{m}_{month:02d}", D) for m in ("tmax", "tmin", "prcp", "snow", "snwd") for month in range(1, 13)))
+
 TABLES: dict[str, T.StructType] = {
     "comments": COMMENTS,
     "pagecounts": PAGECOUNTS,
@@ -75,6 +81,9 @@ TABLES: dict[str, T.StructType] = {
     "embeddings": EMBEDDINGS,
     "part": PART,
     "orders": ORDERS,
+    "lineitem": LINEITEM,
+    "named_colours": NAMED_COLOURS,
+    "climate_years": CLIMATE_YEARS,
 }
 
 
