@@ -22,15 +22,16 @@ def _with_figures(years: DataFrame) -> DataFrame:
     return years.select("row_id", "city", F.array(*column_range(years, "tmax_01", "snwd_12").columns).alias("figures"))
 
 
-def classify_site(years: DataFrame, c: float = 0.1) -> DataFrame:
+def classify_site(years: DataFrame, c: float = 0.1, tolerance: float = 0.03) -> DataFrame:
     """City named by a linear support-vector classifier for each validation row and each unlabelled one.
 
     A quarter of the labelled rows, by ``row_id``, validate. Gaps, centre and scale come from the others alone.
+    Each city's model is fitted until a step improves its loss by less than ``tolerance`` of itself.
     """
     held_out = F.pmod("row_id", F.lit(4)) == 0
     rows = feat.standardize(_with_figures(years), "figures", DIMS, fit_rows=~_unlabelled() & ~held_out)
     train, test = rows.where(~_unlabelled() & ~held_out), rows.where(_unlabelled() | held_out)
-    return models.linear_svm_predict(train, test, "features", "city", c).select("row_id", "city", "prediction")
+    return models.linear_svm_predict(train, test, "features", "city", c, tolerance=tolerance).select("row_id", "city", "prediction")
 
 
 def classify_site_from(spark: SparkSession, tables: str) -> DataFrame:
