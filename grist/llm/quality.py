@@ -1,12 +1,13 @@
 """Quality rules for texts: fixed limits, and robust outliers among texts of the same language and source.
 
 Each text becomes a vector of transformed statistics: word length, symbols, marks and capitals per word. Per language
-and source, a minimum-covariance-determinant estimate finds the centre and spread of the core, the 75 % of texts whose
-spread is smallest; junk, which may be plenty, doesn't pull it. A text far from its core is rejected.
+and source, a minimum-covariance-determinant estimate finds the centre and spread of the core, the half of the texts
+whose spread is smallest; junk doesn't pull it as long as it is the smaller part. A text far from its core is rejected.
 
-The core is found by concentration steps: measure every text against the current estimate, keep the nearest 75 % of
-each group, estimate anew. Each step is a join with one small row per group and a grouped sum, so a group of any size
-is spread over all tasks, and only sums meet.
+The core is found by concentration steps: measure every text against the current estimate, keep the nearest half of
+each group, estimate anew. The last estimate is taken from all texts near the core, as half of them alone say little
+about the spread. Each step is a join with one small row per group and a grouped sum, so a group of any size is spread
+over all tasks, and only sums meet.
 """
 
 from __future__ import annotations
@@ -24,17 +25,22 @@ from grist.llm.textblocks import text_blocks
 from grist.sources.tables import table_path
 
 GROUP = ("lang", "source")
+#: a text is held against the first of these groups that has an estimate
+LEVELS = (GROUP,)
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-CORE = 0.75
+#: just over half, the least share that junk of under half can't fill
+CORE = 0.51
 #: squared Mahalanobis distance beyond which a text is rejected; normal vectors pass it once in 10 ** 9 or so
 MAX_DISTANCE = 50.0
-#: groups with fewer judged texts have no estimate, and none of their texts is an outlier
+#: groups with fewer judged texts have no estimate of their own
 MIN_GROUP = 20
 #: least standard deviation of each statistic, so that a statistic equal in the whole core doesn't reject on its own
 LEAST_SPREAD = (0.05, 0.1, 0.1, 0.1)
-#: variances of the nearest 75 % of a normal sample in four dimensions are too small by about this factor
-CONSISTENCY = 1.6
+#: variances of the nearest 51 % of a normal sample in four dimensions are too small by this factor
+CONSISTENCY = 2.077
+#: squared distance within which 97.5 % of a normal sample lie, and the factor for their variances
+NEAR, NEAR_CONSISTENCY = 11.143, 1.064
 SIZE = len(LEAST_SPREAD)
 
 
@@ -70,8 +76,8 @@ def statistics() -> list[Column]:
     return [F.log(_figure("word_chars") / words), *(F.log1p(10 * _figure(n) / words) for n in ("n_symbols", "n_marks", "n_upper"))]
 
 
-def _group_key() -> Column:
-    return F.to_json(F.struct(*GROUP), {"ignoreNullFields": "false"}).alias("group")
+def _group_key(level: tuple[str, ...]) -> Column:
+    return F.to_json(F.struct(*level), {"ignoreNullFields": "false"}) if level else F.lit("{}")
 
 
 def distance(centre: Column, inverse: Column, vector: list[Column]) -> Column:
@@ -84,7 +90,7 @@ def distance(centre: Column, inverse: Column, vector: list[Column]) -> Column:
     return total
 
 
-def _estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _estimates(batches: Iterator[pa.RecordBatch], consistency: float) -> Iterator[pa.RecordBatch]:
     """(group, n, sums, sums of products) to (group, centre, inverse, spread), row by row."""
     for batch in batches:
         if not batch.num_rows:
@@ -92,43 +98,56 @@ def _estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = batch.column(1).to_numpy().astype(float)[:, None]
         sums = np.array(batch.column(2).to_pylist(), float) / n
         products = np.array(batch.column(3).to_pylist(), float).reshape(-1, SIZE, SIZE) / n[:, :, None]
-        spread = (products - sums[:, :, None] * sums[:, None, :]) * CONSISTENCY + np.diag(np.square(LEAST_SPREAD))
+        spread = (products - sums[:, :, None] * sums[:, None, :]) * consistency + np.diag(np.square(LEAST_SPREAD))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums.tolist(), pa.list_(pa.float64())),
                                           pa.array(np.linalg.inv(spread).reshape(-1, SIZE * SIZE).tolist(), pa.list_(pa.float64())),
                                           pa.array(np.linalg.slogdet(spread)[1])], names=["group", "centre", "inverse", "spread"])
 
 
 def core_estimates(figures: DataFrame) -> DataFrame:
-    """(group, centre, inverse, spread) of each language and source with at least MIN_GROUP judged texts.
+    """(group, centre, inverse, spread) of each group of any of the LEVELS with at least MIN_GROUP judged texts.
 
     Starts from medians and the least spreads. A step never enlarges a group's spread, so the steps end; they stop
     once the mean logarithm of the determinants no longer falls.
     """
     vector = [F.col(f"x{i}") for i in range(SIZE)]
-    rows = figures.where(~base_failed()).select(_group_key(), *(x.alias(f"x{i}") for i, x in enumerate(statistics())))
+    rows = figures.where(~base_failed()).select(F.explode(F.array(*map(_group_key, LEVELS))).alias("group"),
+                                                *(x.alias(f"x{i}") for i, x in enumerate(statistics())))
     rows = written(rows, "quality-vectors")
     start = F.array(*(F.lit(1 / s ** 2 if i == j else 0.0) for i, s in enumerate(LEAST_SPREAD) for j in range(SIZE)))
     now = (rows.groupBy("group").agg(F.count("*").alias("n"), F.array(*(F.percentile_approx(x, 0.5, 1000) for x in vector)).alias("centre"))
            .where(F.col("n") >= MIN_GROUP).select("group", "centre", start.alias("inverse"), F.lit(float("inf")).alias("spread")))
     now, before = written(now, "quality-core"), float("inf")
-    while True:
-        far = rows.join(now, "group").withColumn("d", distance(F.col("centre"), F.col("inverse"), vector))
-        cut = far.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("cut"))
-        core = far.join(cut, "group").where("d <= cut")
+
+    def measured(now: DataFrame) -> DataFrame:
+        return rows.join(now, "group").withColumn("d", distance(F.col("centre"), F.col("inverse"), vector))
+
+    def estimated(core: DataFrame, consistency: float) -> DataFrame:
         sums = core.groupBy("group").agg(F.count("*").alias("n"), F.array(*(F.sum(x) for x in vector)).alias("sums"),
                                          F.array(*(F.sum(x * y) for x in vector for y in vector)).alias("products"))
-        new = written(sums.mapInArrow(_estimates, now.schema), "quality-core")
+        return written(sums.mapInArrow(lambda batches: _estimates(batches, consistency), now.schema), "quality-core")
+
+    while True:
+        far = measured(now)
+        # written first, so that Spark knows how small it is and need not bring each group into one task
+        cut = written(far.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("cut")), "quality-cut")
+        new = estimated(far.join(cut, "group").where("d <= cut"), CONSISTENCY)
         spread = new.agg(F.avg("spread")).first()[0]
-        if spread is None or spread >= before - 0.001:
-            return now if before < float("inf") else new
+        if spread is None:
+            return new
+        if spread >= before - 0.001:
+            return estimated(measured(now).where(F.col("d") <= NEAR), NEAR_CONSISTENCY)
         now, before = new, spread
 
 
 def judged(figures: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``figures`` with ``base_failed`` and ``kept``; a group without an estimate has no outliers."""
-    known = estimates.select("group", "centre", "inverse")
-    out = figures.withColumn("group", _group_key()).join(known, "group", "left")
-    far = F.coalesce(distance(F.col("centre"), F.col("inverse"), statistics()) > MAX_DISTANCE, F.lit(False))
+    """``figures`` with ``base_failed`` and ``kept``; without any estimate there are no outliers."""
+    out = figures
+    for i, level in enumerate(LEVELS):
+        known = estimates.select(F.col("group").alias(f"group_{i}"), F.struct("centre", "inverse").alias(f"core_{i}"))
+        out = out.withColumn(f"group_{i}", _group_key(level)).join(known, f"group_{i}", "left")
+    out = out.withColumn("core", F.coalesce(*(f"core_{i}" for i in range(len(LEVELS)))))
+    far = F.coalesce(distance(F.col("core.centre"), F.col("core.inverse"), statistics()) > MAX_DISTANCE, F.lit(False))
     return out.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~far)
 
 

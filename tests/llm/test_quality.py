@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from llm_tables import documents
 
 from grist.llm.quality import kept_documents, quality_verdicts
@@ -50,3 +51,16 @@ def test_junk_goes_and_clean_texts_stay(spark, words):
     assert kept.columns == documents(spark, []).columns
     assert {r.doc_id: r.text for r in kept.collect()} == {i: t for i, t in texts.items() if i % 4}
     assert quality_verdicts(documents(spark, [])).count() == kept_documents(documents(spark, [])).count() == 0
+
+
+def made_up(words, rng, junk):
+    """A made-up text of clean words, or of words with symbols attached."""
+    w = words(rng.randint(60, 300))
+    return " ".join([x + rng.choice(["###", "$$$", "%%%"]) for x in w] if junk else w).capitalize() + "."
+
+
+@pytest.mark.parametrize("share", [30, 45])
+def test_junk_of_nearly_half_a_source_goes(spark, words, share):
+    rng = random.Random(5)
+    texts = {i: made_up(words, rng, i % 100 < share) for i in range(400)}
+    assert {r.doc_id for r in kept_documents(documents(spark, texts)).collect()} == {i for i in texts if i % 100 >= share}
