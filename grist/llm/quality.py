@@ -3,6 +3,8 @@
 Each text becomes a vector of transformed statistics: word length, symbols, marks and capitals per word. Per language
 and source, a minimum-covariance-determinant estimate finds the centre and spread of the core, the half of the texts
 whose spread is smallest; junk doesn't pull it as long as it is the smaller part. A text far from its core is rejected.
+Texts of a source too small for an estimate are held against all texts of their language, and those of a language too
+small against all texts.
 
 The core is found by concentration steps: measure every text against the current estimate, keep the nearest half of
 each group, estimate anew. The last estimate is taken from all texts near the core, as half of them alone say little
@@ -26,7 +28,7 @@ from grist.sources.tables import table_path
 
 GROUP = ("lang", "source")
 #: a text is held against the first of these groups that has an estimate
-LEVELS = (GROUP,)
+LEVELS = (GROUP, ("lang",), ())
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: just over half, the least share that junk of under half can't fill

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 from llm_tables import documents
+from pyspark.sql import functions as F
 
 from grist.llm.quality import kept_documents, quality_verdicts
 
@@ -64,3 +65,10 @@ def test_junk_of_nearly_half_a_source_goes(spark, words, share):
     rng = random.Random(5)
     texts = {i: made_up(words, rng, i % 100 < share) for i in range(400)}
     assert {r.doc_id for r in kept_documents(documents(spark, texts)).collect()} == {i for i in texts if i % 100 >= share}
+
+
+def test_small_sources_and_languages_are_judged(spark, words):
+    rng = random.Random(6)
+    texts = {i: made_up(words, rng, i % 5 == 0) for i in range(200)}
+    df = documents(spark, texts).withColumns({"source": F.expr("concat('s', doc_id % 40)"), "lang": F.expr("if(doc_id < 190, 'en', concat('l', doc_id))")})
+    assert {r.doc_id for r in quality_verdicts(df).collect() if r["kept"]} == {i for i in texts if i % 5}
