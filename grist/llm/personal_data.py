@@ -123,7 +123,10 @@ def _digit_run(run: re.Match) -> str:
 
 
 def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Spans that only the rewritten text shows, in source positions; none touches a plain span of its kind."""
+    """Spans that only the rewritten text shows, in source positions; none lies within a plain span of its kind.
+
+    One may reach beyond a plain span, which then is a fragment of the identifier.
+    """
     odd = [] if text.isascii() else [c for c in set(text) if c > "\x7f" and _is_disguise(c)]
     if not odd and not MAYBE_WORDS(text):
         return []
@@ -137,7 +140,7 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
             out.replace(edits)
     held = {kind: [(a, b) for a, k, b in plain if k == kind] for kind in range(len(KINDS))}
     spans = [(out.start[a], kind, out.end[b - 1]) for a, kind, b in plain_spans(out.text)]
-    return [s for s in spans if not any(a < s[2] and s[0] < b for a, b in held[s[1]])]
+    return [s for s in spans if not any(a <= s[0] and s[2] <= b for a, b in held[s[1]])]
 
 
 def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
@@ -156,7 +159,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Returns (doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans) per row of ``documents``: the number of
     spans of each kind; a digest of the plain ones; and all, as ``kind:start:end`` in code points with the end
-    exclusive, by start and then kind. NULL counts as empty: no spans. Rows are handled alone, so repeated rows
+    exclusive, by start and then kind. A plain span that is a fragment of a disguised one is listed besides it. NULL counts as empty: no spans. Rows are handled alone, so repeated rows
     give repeated results and an empty table an empty one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +180,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 
 def masked(text: str) -> str:
-    """The text with each identifier replaced by its kind in angle brackets; overlapping ones by the first."""
+    """The text with each identifier replaced by its kind in angle brackets; overlapping ones, together, by the first's."""
     out, at = [], 0
     for a, kind, b in all_spans(text)[1]:
         if a >= at:

@@ -42,6 +42,7 @@ def test_plain_spans_equal_the_patterns():
     ("ja​ne@exam​ple.com", 0, "ja​ne@exam​ple.com"),
     ("call +1 five five five zero one zero seven seven eight eight ok", 3, "+1 five five five zero one zero seven seven eight eight"),
     ("card four one one one 1111 1111 1111.", 2, "four one one one 1111 1111 1111"),
+    ("to ivan.petrоv@example.com now", 0, "ivan.petrоv@example.com"),
 ])
 def test_disguises_map_back_to_the_source(text, kind, span):
     plain, spans = all_spans(text)
@@ -71,5 +72,6 @@ def test_result_rows(spark):
 
 def test_masking(spark):
     assert masked("to a@b.cc, +1 555 010 7788 or 10.0.0.1") == "to <email>, <phone> or <ip>"
+    assert masked("to ivan.petrоv@example.com now") == "to <email> now"
     rows = {r.doc_id: r for r in mask_personal_data(documents(spark, {1: "a@b.cc!", 2: None})).collect()}
     assert (rows[1].text, rows[1].n_chars, rows[2].text) == ("<email>!", 8, None)
