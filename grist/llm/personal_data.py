@@ -35,11 +35,11 @@ LOOK_ALIKE = str.maketrans("АВЕКМНОРСТХаеорсухіјѕԁӏΑΒΕ
 INVISIBLE = "­​‌‍⁠﻿"
 SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT_WORD = "|".join(SPELLED)
-DIGIT_RUN = re.compile(rf"\b(?:{_DIGIT_WORD})(?:[ -]?(?:{_DIGIT_WORD}|dot|[0-9.])){{3,}}\b", re.IGNORECASE)
+DIGIT_RUN = re.compile(rf"(?<![^\W\d_])(?:{_DIGIT_WORD})(?:[ -]?(?:{_DIGIT_WORD}|dot|[0-9.])){{3,}}\b", re.IGNORECASE)
 DIGIT_PART = re.compile(rf"[ -]?({_DIGIT_WORD})| ?(dot) ?", re.IGNORECASE)
 BRACKETED = re.compile(r"\s?[\[({<]\s?(at|dot)\s?[\])}>]\s?", re.IGNORECASE)
 SPOKEN = re.compile(r"(?<=[A-Za-z0-9]) (at) (?=[A-Za-z0-9-]+(?: dot [A-Za-z0-9-]+)+)|(?<=[A-Za-z0-9]) (dot) (?=[A-Za-z0-9])", re.IGNORECASE)
-MAYBE_WORDS = re.compile(rf"[\[({{<]\s?(?:at|dot)\s?[\])}}>]| dot |\b(?:{_DIGIT_WORD})[ -]?(?:{_DIGIT_WORD})\b", re.IGNORECASE).search
+MAYBE_SIGNS = re.compile(r"[\[({<]\s?(?:at|dot)\s?[\])}>]| dot ", re.IGNORECASE).search
 SIGN = {"at": "@", "dot": "."}
 
 
@@ -128,7 +128,7 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
     One may reach beyond a plain span, which then is a fragment of the identifier.
     """
     odd = [] if text.isascii() else [c for c in set(text) if c > "\x7f" and _is_disguise(c)]
-    if not odd and not MAYBE_WORDS(text):
+    if not odd and not MAYBE_SIGNS(text) and not DIGIT_RUN.search(text):
         return []
     out = Rewritten(text)
     if odd:

@@ -43,6 +43,9 @@ def test_plain_spans_equal_the_patterns():
     ("call +1 five five five zero one zero seven seven eight eight ok", 3, "+1 five five five zero one zero seven seven eight eight"),
     ("card four one one one 1111 1111 1111.", 2, "four one one one 1111 1111 1111"),
     ("to ivan.petrоv@example.com now", 0, "ivan.petrоv@example.com"),
+    ("call +1fivefivefivezeroonezerosevenseveneighteight ok", 3, "+1fivefivefivezeroonezerosevenseveneighteight"),
+    ("call +1 five 5 five 0 one 0 seven 7 eight 8 ok", 3, "+1 five 5 five 0 one 0 seven 7 eight 8"),
+    ("card fouroneoneone" + "one" * 12 + ".", 2, "fouroneoneone" + "one" * 12),
 ])
 def test_disguises_map_back_to_the_source(text, kind, span):
     plain, spans = all_spans(text)
