@@ -2,8 +2,9 @@
 
 An item of m words may differ by k words inserted, removed or replaced. Cut into k + 1 pieces, at least one piece must
 then occur unchanged. Texts are scanned for the opening words of all pieces at once; at each hit the place where the
-item would lie is compared in full, by a bit-parallel edit distance over words. Words are runs of letters and digits,
-so case, punctuation and line breaks don't matter.
+item would lie is compared in full, by a bit-parallel edit distance over words. Items of fewer than 8 words have one
+piece, and must occur unchanged. Words are runs of letters and digits, so case, punctuation and line breaks don't
+matter; in scripts without spaces, such as Chinese and Thai, each character counts as a word.
 
 Items are a stated set that is held against every text. They are taken in blocks of a fixed number, and every task
 gets one block at a time, so their number has no limit.
@@ -19,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.llm.scratch import written
-from grist.llm.textblocks import ALPHANUMERIC, text_blocks, window_hashes, word_bounds, word_hashes
+from grist.llm.textblocks import script_word_bounds, text_blocks, window_hashes, word_hashes
 from grist.sources.tables import table_path
 
 #: share of an item's words that may differ
 TOLERANCE = 0.15
-#: shorter items are too common to point to a benchmark, and match nothing
-MIN_WORDS = 8
+#: words that open a piece; an item with fewer is its own opening
 OPENING = 4
 ITEMS_PER_BLOCK = 20_000
 
@@ -58,19 +58,19 @@ def closest_end(pattern: list[int], text: list[int]) -> tuple[int, int]:
 class Items:
     """A block of items, their allowed distances and the openings of their pieces."""
 
-    def __init__(self, ids: list[int], texts: list[str], tolerance: float, min_words: int):
+    def __init__(self, ids: list[int], texts: list[str], tolerance: float):
         self.ids, self.words, self.allowed, openings = [], [], [], []
         batch = pa.record_batch({"text": pa.array(texts, pa.string())})
         at = 0
         for _, data, offsets in text_blocks(batch):
-            starts, ends = word_bounds(data, offsets, ALPHANUMERIC)
+            starts, ends = script_word_bounds(data, offsets)
             hashes, cuts = word_hashes(data, starts, ends, lower=True), np.searchsorted(starts, offsets)
             for a, b in zip(cuts[:-1], cuts[1:]):
                 m = int(b - a)
-                if m >= min_words:
-                    k = min(int(tolerance * m), m // OPENING - 1)
+                if m:
+                    k, size = max(0, min(int(tolerance * m), m // OPENING - 1)), min(m, OPENING)
                     edges = [i * m // (k + 1) for i in range(k + 1)]
-                    openings += [(int(window_hashes(hashes[a + e:a + e + OPENING], OPENING)[0]), len(self.ids), e) for e in edges]
+                    openings += [(int(window_hashes(hashes[a + e:a + e + size], size)[0]), len(self.ids), e) for e in edges]
                     self.ids.append(ids[at])
                     self.words.append(hashes[a:b].tolist())
                     self.allowed.append(k)
@@ -79,6 +79,7 @@ class Items:
         self.keys = np.array([o[0] for o in openings], np.uint64)
         self.item = [o[1] for o in openings]
         self.offset = [o[2] for o in openings]
+        self.sizes = sorted({min(len(w), OPENING) for w in self.words})
 
     def matches(self, words: np.ndarray, hits: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(item number, first word, end, distance) in the text with these words, the places of one item disjoint."""
@@ -103,18 +104,26 @@ def _scan(items: Items):
         for batch in batches:
             rows = []
             for first, data, offsets in text_blocks(batch):
-                starts, ends = word_bounds(data, offsets, ALPHANUMERIC)
+                starts, ends = script_word_bounds(data, offsets)
                 words = word_hashes(data, starts, ends, lower=True)
-                openings = window_hashes(words, OPENING)
-                near = np.searchsorted(items.keys, openings)
-                hits = np.flatnonzero(items.keys[np.minimum(near, len(items.keys) - 1)] == openings)
                 cuts = np.searchsorted(starts, offsets)
-                text = np.searchsorted(cuts, hits, "right") - 1
+                found = []
+                for size in items.sizes:
+                    openings = window_hashes(words, size)
+                    near = np.searchsorted(items.keys, openings)
+                    hits = np.flatnonzero(items.keys[np.minimum(near, len(items.keys) - 1)] == openings)
+                    text = np.searchsorted(cuts, hits, "right") - 1
+                    whole = hits + size <= cuts[text + 1]
+                    found.append((text[whole], hits[whole], openings[hits[whole]]))
+                text, hits, keys = map(np.concatenate, zip(*found))
+                # stable, so that the hits of one item stay in order
+                order = np.argsort(text, kind="stable")
+                text, hits, keys = text[order], hits[order], keys[order]
                 for t in np.unique(text):
                     a, b = cuts[t], cuts[t + 1]
-                    own = hits[(text == t) & (hits + OPENING <= b)]
+                    own = slice(*np.searchsorted(text, [t, t + 1]))
                     chars = None
-                    for item, begin, end, distance in items.matches(words[a:b], own - a, openings[own]):
+                    for item, begin, end, distance in items.matches(words[a:b], hits[own] - a, keys[own]):
                         if chars is None:
                             chars = np.r_[0, np.cumsum(data[offsets[t]:offsets[t + 1]] & 0xC0 != 0x80)]
                         span = chars[starts[a + begin] - offsets[t]], chars[ends[a + end - 1] - offsets[t]]
@@ -126,14 +135,13 @@ def _scan(items: Items):
     return run
 
 
-def find_items(documents: DataFrame, items: DataFrame, tolerance: float = TOLERANCE, min_words: int = MIN_WORDS,
-               block: int = ITEMS_PER_BLOCK) -> DataFrame:
+def find_items(documents: DataFrame, items: DataFrame, tolerance: float = TOLERANCE, block: int = ITEMS_PER_BLOCK) -> DataFrame:
     """Where texts hold benchmark items.
 
     ``documents`` has doc_id and text, ``items`` item_id and text; other columns are ignored. Returns (doc_id, item_id,
     start, end, distance), one row per place: its code points, end exclusive, and the number of words that differ, at
-    most ``tolerance`` of the item's. Texts without an item have no row, and neither NULL nor empty texts nor items of
-    fewer than ``min_words`` words match. Repeated rows, of texts or items, give repeated results.
+    most ``tolerance`` of the item's, and none in items of fewer than 8. Texts without an item have no row, and neither
+    NULL nor empty texts nor items without a word match. Repeated rows, of texts or items, give repeated results.
     """
     spark = documents.sparkSession
     numbered = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
@@ -142,7 +150,7 @@ def find_items(documents: DataFrame, items: DataFrame, tolerance: float = TOLERA
     found = spark.createDataFrame([], FOUND)
     for i in range(blocks):
         part = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()
-        held = Items([r[0] for r in part], [r[1] for r in part], tolerance, min_words)
+        held = Items([r[0] for r in part], [r[1] for r in part], tolerance)
         if held.ids:
             shared = spark.sparkContext.broadcast(held)
             found = found.union(texts.mapInArrow(lambda batches, shared=shared: _scan(shared.value)(batches), FOUND))

@@ -87,6 +87,34 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
+#: first and last characters of scripts that put no spaces between words, and of their punctuation
+UNSPACED = np.array([(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FA), (0x30FC, 0x30FF), (0x31F0, 0x31FF),
+                     (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)])
+WIDE_MARKS = np.array([(0x3000, 0x3004), (0x3008, 0x303F), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)])
+
+
+def _within(points: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(ranges[:, 0], points, "right") - 1
+    return (at >= 0) & (points <= ranges[at, 1])
+
+
+def script_word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of letters and digits; in scripts without spaces each character is a word."""
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return word_bounds(data, offsets, ALPHANUMERIC)
+    long = data[lead] >= 0xF0
+    tail = [(data[np.minimum(lead + i, len(data) - 1)] & 0x3F).astype(np.int64) for i in (1, 2, 3)]
+    points = np.where(long, (data[lead] & 7).astype(np.int64) << 18 | tail[0] << 12 | tail[1] << 6 | tail[2],
+                      (data[lead] & 15).astype(np.int64) << 12 | tail[0] << 6 | tail[1])
+    alone, marks = _within(points, UNSPACED), lead[_within(points, WIDE_MARKS)]
+    if len(marks):
+        data = data.copy()
+        for i in range(3):
+            data[marks + i] = 0x20
+    return word_bounds(data, np.unique(np.r_[offsets, lead[alone], (lead + 3 + long)[alone]]), ALPHANUMERIC)
+
+
 def prefix_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """Sums from which ``range_hashes`` gets the hash of any stretch of ``data``; ``lower`` takes A to Z as a to z."""
     sums = np.zeros(len(data) + 1, np.uint64)

@@ -70,3 +70,15 @@ def test_cutting_out_and_odd_rows(spark, words):
     assert out[1].n_chars == len(out[1].text) and without_items(df, bench).columns == df.columns
     assert len(find_items(df, bench).collect()) == 6
     assert find_items(documents(spark, []), bench).count() == find_items(df, items(spark, [])).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    bench = ["What is entropy?", "水的化学式是什么", "Who wrote Hamlet, and when?", "เมืองหลวงของไทย", "ok", "—?"]
+    texts = {1: "A: what is\nentropy - a measure", 2: "请问，水的化学式，是什么？谢谢", 3: "who wrote hamlet and why", 4: "ถามว่าเมืองหลวงของไทยคือ", 5: "what is", 6: "entropy",
+             7: "水的", 8: "book", 9: "𠀀ok水"}
+    rows = find_items(documents(spark, texts), items(spark, bench)).collect()
+    assert {(r.doc_id, r.item_id, texts[r.doc_id][r.start:r.end]) for r in rows} == {
+        (1, 0, "what is\nentropy"), (2, 1, "水的化学式，是什么"), (4, 3, bench[3]), (9, 4, "ok")}
+    one_changed = find_items(documents(spark, ["请问水的化学方程式是什么呢"]), items(spark, ["水的化学式是什么"])).collect()
+    assert one_changed == []
+    assert [r.distance for r in find_items(documents(spark, ["请问水的化学公式是什么呢"]), items(spark, ["水的化学式是什么"])).collect()] == [1]
