@@ -3,7 +3,9 @@
 Templates are known licence texts. Their winnowed fingerprints, the least hash of every few neighbouring word triples,
 form an inverted index. A document is winnowed alike, so any run of MATCH_WORDS words that it has in common with a
 template leaves a common fingerprint. Each hit names a template and where it would begin; there the two are aligned
-word by word within a narrow band, and the aligned part is reported with its coverage.
+word by word within a narrow band. Of the templates that fit one place, the one with the most aligned words is reported
+with its coverage. Notices and headers of different licences often differ in one word, so their version and variant
+words must agree.
 """
 
 from __future__ import annotations
@@ -23,9 +25,38 @@ WINDOW = 3
 MATCH_WORDS = SHINGLE + WINDOW - 1
 BAND = 8
 MIN_COVERAGE = 0.7
-
-#: licence texts and common notices, without the lines that each user fills in
+#: notices of at most so many words must show version and variant; in longer texts a damaged word may hide them
+NOTICE_WORDS = 30
+VARIANTS = "lesser affero later nc nd sa noncommercial noderivatives noderivs sharealike"
+#: a number behind one of these is a version
+BEFORE_VERSION = "version v by nc nd sa attribution noncommercial noderivatives noderivs sharealike"
+
+GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as
+published by the Free Software Foundation, either version {} of the License, or (at your option) any later version. This program is
+distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or
+FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} Public License for more details."""
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: short licence texts, headers and common notices, without the lines that each user fills in
 TEMPLATES = {
+    **{f"{name}-{version}-notice": f"This work is licensed under the GNU {GNU[name]} Public License, version {version[:-2] if version.endswith('.0') else version}."
+       for name, version in (("GPL", "1.0"), ("GPL", "2.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))},
+    **{f"{name}-{version}-or-later": GNU_HEADER.format(GNU[name], version.removesuffix(".0"), GNU[name])
+       for name, version in (("GPL", "2.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))},
+    **{f"CC-{name}-{version}-notice": f"Licensed under CC {name} {version}."
+       for name in CREATIVE_COMMONS for version in ("2.0", "2.5", "3.0", "4.0") if (name, version) != ("BY-NC", "4.0")},
+    **{f"CC-{name}-{version}": f"This work is licensed under a Creative Commons {title} {version} {'International' if version == '4.0' else 'Unported'} License."
+       for name, title in CREATIVE_COMMONS.items() for version in ("3.0", "4.0")},
+    "MPL-2.0-notice": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list
+of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+from this software without specific prior written permission.""",
     "MIT-notice": "Released under the MIT License.",
     "Apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0-notice": "This work is licensed under the GNU General Public License, version 3.",
@@ -101,35 +132,72 @@ def align(template: list[int], text: list[int], shift: int, band: int = BAND) ->
     return best[1], best[2], best[3]
 
 
+def hashed(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return word_hashes(data, *word_bounds(data, np.array([0, len(data)]), ALPHANUMERIC), lower=True)
+
+
 class Index:
     """Fingerprints of all templates with their places."""
 
     def __init__(self, templates: Mapping[str, str]):
-        self.names, self.words, prints = list(templates), [], []
-        for number, text in enumerate(templates.values()):
-            data = np.frombuffer(text.encode(), np.uint8)
-            words = word_hashes(data, *word_bounds(data, np.array([0, len(data)]), ALPHANUMERIC), lower=True)
-            self.words.append(words.tolist())
+        self.digits = {word: i for i, word in enumerate(hashed("0 1 2 3 4 5 6 7 8 9").tolist())}
+        self.kinds, self.before = set(hashed(VARIANTS).tolist()), set(hashed(BEFORE_VERSION).tolist())
+        self.names, self.arrays, prints = list(templates), [hashed(text) for text in templates.values()], []
+        self.words = [words.tolist() for words in self.arrays]
+        self.variants = [self.variant(words) for words in self.words]
+        for number, words in enumerate(self.arrays):
             prints += [(key, number, at) for at, key in zip(*(x.tolist() for x in winnowed(words)))]
         prints.sort()
         self.keys = np.array([p[0] for p in prints], np.uint64)
         self.places = [p[1:] for p in prints]
 
-    def matches(self, words: np.ndarray, min_coverage: float) -> Iterator[tuple[int, int, int, int]]:
-        """(template, first word, end, matched words) in one text; the places of one template are disjoint."""
+    def variant(self, words: list[int]) -> set:
+        """The variant words and the versions, as tuples without a last 0, among ``words``."""
+        found, version, after = set(), (), False
+        for word in [*words, None]:
+            if word in self.digits and (after or version):
+                version += (self.digits[word],)
+            elif version:
+                found.add(version[:-1] if len(version) > 1 and not version[-1] else version)
+                version = ()
+            if word in self.kinds:
+                found.add(word)
+            after = word in self.before
+        return found
+
+    def agrees(self, number: int, words: list[int]) -> bool:
+        """Whether ``words`` name no other version or variant than the template."""
+        own, found = self.variants[number], self.variant(words)
+        return found == own if len(self.words[number]) <= NOTICE_WORDS else found <= own
+
+    def matches(self, words: np.ndarray, min_coverage: float) -> list[tuple[int, int, int, int]]:
+        """(template, first word, end, matched words) in one text, in order and disjoint; the most matched words win a place."""
+        kept: list[tuple[int, int, int, int]] = []
+        for match in sorted(self.candidates(words, min_coverage), key=lambda m: (-m[3], len(self.words[m[0]]), m[1])):
+            if all(match[2] <= start or end <= match[1] for _, start, end, _ in kept):
+                kept.append(match)
+        return sorted(kept, key=lambda m: m[1])
+
+    def candidates(self, words: np.ndarray, min_coverage: float) -> Iterator[tuple[int, int, int, int]]:
+        """Like ``matches``, but only the places of one template are disjoint."""
         at, keys = winnowed(words)
         near = np.searchsorted(self.keys, keys)
-        text, done = None, {}
+        done, tried = {}, set()
         for k in np.flatnonzero(self.keys[np.minimum(near, len(self.keys) - 1)] == keys).tolist():
             for i in range(int(near[k]), int(np.searchsorted(self.keys, keys[k], "right"))):
                 number, place = self.places[i]
                 begin, template = int(at[k]) - place, self.words[number]
-                if at[k] < done.get(number, 0):
-                    continue
-                text = words.tolist() if text is None else text
                 low = max(done.get(number, 0), begin - BAND)
-                matched, start, end = align(template, text[low:begin + len(template) + BAND], begin - low)
-                if matched >= min_coverage * len(template):
+                if at[k] < done.get(number, 0) or (number, begin, low) in tried:
+                    continue
+                tried.add((number, begin, low))
+                part, least = words[low:begin + len(template) + BAND], min_coverage * len(template)
+                # no alignment matches more words than the two have in common
+                if len(part) < least or np.isin(self.arrays[number], part).sum() < least:
+                    continue
+                matched, start, end = align(template, part.tolist(), begin - low)
+                if matched >= least and self.agrees(number, part[start:end].tolist()):
                     yield number, low + start, low + end, matched
                     done[number] = low + end
 

@@ -41,3 +41,13 @@ def test_odd_rows(spark):
     df = documents(spark, {1: None, 2: "", 3: notice + " " + notice, 4: "the MIT"}).withColumnRenamed("lang", "license")
     assert [(r.doc_id, r.start) for r in find_licenses(df.union(df)).collect()] == [(3, 0), (3, len(notice) + 1)] * 2
     assert find_licenses(documents(spark, [])).count() == 0
+
+
+def test_versions_and_variants_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {}, version {}."
+    cases = {gnu.format("General Public License", 2): "GPL-2.0-notice", gnu.format("General Public License", 3): "GPL-3.0-notice",
+             gnu.format("Lesser General Public License", 3): "LGPL-3.0-notice", gnu.format("General Public License", 7): None,
+             "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0-notice", "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0-notice",
+             TEMPLATES["BSD-3-Clause"]: "BSD-3-Clause", TEMPLATES["BSD-2-Clause"]: "BSD-2-Clause"}
+    found = [(r.doc_id, r["license"]) for r in find_licenses(documents(spark, list(cases))).collect()]
+    assert sorted(found) == [(i, name) for i, name in enumerate(cases.values()) if name]
