@@ -24,11 +24,14 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: their content is no markup
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = frozenset("head script style template title noscript iframe object audio video canvas svg math datalist noembed noframes".split())
+UNSEEN = frozenset("head script style template title noscript iframe object audio video canvas datalist noembed noframes "
+                   "desc metadata defs symbol clippath annotation annotation-xml".split())
+#: all that may stand in a head; anything else ends it
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: blocks with a blank line around them, and blocks that only start on a new line
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCK = SPACED | frozenset("address article aside body caption center dd details dialog dir div dt fieldset figcaption footer form header hgroup html "
-                           "legend li main menu nav optgroup option search section summary tbody td tfoot th thead tr".split())
+                           "legend li main menu nav optgroup option search section summary tbody td text tfoot th thead tr".split())
 ENDS_P = SPACED | frozenset("address article aside center details dialog dir div fieldset figcaption footer form header hgroup main menu nav search section summary li dd dt".split())
 #: a start tag closes these open elements, up to the nearest of the second set
 IMPLIED_ENDS = {
@@ -80,6 +83,8 @@ def parse(page: str) -> Element:
         token = TOKEN.search(page, at)
         text = page[at:token.start()] if token else page[at:]
         if text:
+            if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+                close({"head"}, set())
             stack[-1].children.append(html.unescape(text))
         if not token:
             break
@@ -107,10 +112,12 @@ def parse(page: str) -> Element:
         if tag == "html":
             root.attrs.update(attributes(token["attrs"]))
             continue
-        if tag in BLOCK and stack[-1].tag == "head":
+        if tag not in IN_HEAD and tag != "head" and stack[-1].tag == "head":
             close({"head"}, set())
         element = Element(tag, attributes(token["attrs"]))
         stack[-1].children.append(element)
+        if token["attrs"].endswith("/") and (count.get("svg") or count.get("math") or tag in ("svg", "math")) and not count.get("foreignobject"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>]|\Z)", re.IGNORECASE).search(page, at)
             body = page[at:end.start() if end else len(page)]

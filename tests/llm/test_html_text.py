@@ -13,6 +13,9 @@ from grist.llm.html_text import extract_text, visible_text
 @pytest.mark.parametrize("page, text", [
     ("", ""), ("plain &amp; simple", "plain & simple"), ("<p>One<p>Two <b>bold</b>\n text", "One\n\nTwo bold text"),
     ("<head><title>T</title><style>p{}</style></head><body>x<script>var t='</p>';</script>y", "xy"),
+    ("<head><title>T</title><font><p>a</font>b", "a\n\nb"), ("<head> <meta charset=x><title>T</title> a<i>b</i>", "ab"), ("<head><link><a>a</a>", "a"),
+    ("x <math><mi>a</mi><mo>+</mo><mi>b</mi></math> y", "x a+b y"), ("<svg><title>T</title><defs><text>d</text></defs><text>seen</text></svg>", "seen"),
+    ("<svg><defs/><path d='M0'/><text>a</text><text>b</text></svg><p>c", "a\nb\n\nc"),
     ("<title>T</title><p>a", "a"), ("<div>a</div><div>b<br>c</div>d", "a\nb\nc\nd"),
     ("<ul><li>a<li>b<ol start=3><li>c</li><li>d</ol></ul>e", "- a\n- b\n  3. c\n  4. d\n\ne"),
     ("<table><tr><th>name<th>n<tr><td>é<td>12<tr><td colspan=2>long cell<td>z</table>", "name       n\né          12\nlong cell      z"),
