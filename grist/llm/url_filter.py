@@ -22,6 +22,8 @@ from grist.sources.tables import table_path
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 #: the trees are fitted on at most about so many labelled URLs, taken by hash
 TRAINING_ROWS = 20_000
+#: about so many of each label are among them, or all that there are; a label drawn more densely weighs less for it
+LEAST_OF_LABEL = 500
 FEATURES = ("url_length", "host_length", "path_length", "depth", "host_labels", "digit_share", "entropy", "parameters", "hyphens", "suffix_blocked")
 #: how many URLs at the overall rate a suffix is given on top of its own
 PRIOR_ROWS = 20
@@ -84,11 +86,15 @@ def learned_verdicts(urls: DataFrame, training_rows: int = TRAINING_ROWS, trees:
     rows = rows.join(written(by_suffix, "url-suffixes"), "suffix", "left").fillna({"suffix_blocked": rate})
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     part = min(1.0, training_rows / known)
-    sample = rows.where("label is not null").where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < math.ceil(part * 1_000_000))
-    sample = written(sample.select("features", "label"), "url-training")
-    if sample.select("label").distinct().count() < 2:
-        return rows.withColumn("learned", F.lit("block" if rate >= 0.5 else "allow"))
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, maxBins=32).fit(sample)
+    place, blocked = F.pmod(F.xxhash64("url"), F.lit(1_000_000)), F.col("label") == 1
+    first = rows.where("label is not null").agg(F.min(F.when(~blocked, place)), F.min(F.when(blocked, place))).first()
+    parts = [min(1.0, max(part, LEAST_OF_LABEL / (known * share))) for share in (1 - rate, rate)]
+    # the first place of a label is always drawn, so that no label is missing
+    limits = [max(math.ceil(p * 1_000_000), least + 1) for p, least in zip(parts, first)]
+    sample = rows.where("label is not null").where(place < F.when(blocked, limits[1]).otherwise(limits[0]))
+    weight = F.when(blocked, part / parts[1]).otherwise(part / parts[0])
+    sample = written(sample.select("features", "label", weight.alias("weight")), "url-training")
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, maxBins=32, weightCol="weight").fit(sample)
     scored = model.transform(rows)
     return scored.withColumn("learned", F.when(vector_to_array("probability")[1] >= 0.5, "block").otherwise("allow"))
 

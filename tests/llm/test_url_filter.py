@@ -42,3 +42,11 @@ def test_learned_verdicts_hold_on_unseen_urls(spark):
     df = df.withColumn("label", F.when(F.col("page_id") < 900, F.col("bad")))
     unseen = learned_verdicts(df).where("label is null")
     assert unseen.where("(learned = 'block') = (bad = 1)").count() >= 0.95 * unseen.count()
+
+
+def test_a_rare_label_is_learned(spark):
+    urls = [f"https://a.org/{'1234567890' * 6}/{i}" if i % 250 == 0 else f"https://a.org/page/{i}" for i in range(2000)]
+    df = pages(spark, urls).drop("host").withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
+    df = df.withColumn("label", F.when(F.col("page_id") < 1500, F.expr("double(page_id % 250 = 0)")))
+    unseen = learned_verdicts(df, training_rows=20).where("label is null")
+    assert {r.page_id for r in unseen.where("learned = 'block'").collect()} == {1500, 1750}
