@@ -11,7 +11,6 @@ import xml.etree.ElementTree as ET
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
 from grist.plans.comments import write_group_averages
 from grist.plans.experiments import write_binned_report
 from grist.plans.logs import parse_access_logs, unparsed_log_lines
@@ -19,6 +18,7 @@ from grist.plans.pagecounts import top_page_per_hour
 from grist.plans.tracks import track_points, write_tracks
 from grist.plans.weather import write_observation_load
 from grist.sources.readers import read_lines, read_pagecount_files
+from table_checks import rows_of
 
 
 @pytest.fixture

@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import rows_of
 from grist.plans.comments import community_means, merge_latest
 from grist.plans.pagecounts import top_page_per_hour
 from grist.plans.weather import clean_tmax
 from grist.sources import schemas
 from grist.streaming import jobs
 from grist.streaming.sinks import KeyedTableSink
+from table_checks import rows_of
 
 
 def deliver(df, folder, parts, name):
