@@ -56,8 +56,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) of runs of rows of about BLOCK_BYTES; a longer text is a block of its own.
+def text_blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, offsets) of runs of rows of about ``size`` bytes; a longer text is a block of its own.
 
     Row ``first + i`` has ``bytes[offsets[i]:offsets[i + 1]]``; NULL counts as empty.
     """
@@ -69,7 +69,7 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offs, offs[first] + BLOCK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offs, offs[first] + size, "right")) - 1)
         yield first, data[offs[first]:offs[last]], offs[first:last + 1] - offs[first]
         first = last
 
