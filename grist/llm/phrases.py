@@ -1,12 +1,13 @@
 """Phrases that occur more often than their parts suggest, found by joining sorted occurrence relations.
 
-An occurrence relation says where each frequent phrase of one length starts. It is kept as a table of blocks of text:
-an array per block, sorted by position, with a code for the phrase at each place and a gap between pieces of text, so
-that places next to each other always belong to one piece. Each round
+An occurrence relation says where the phrases of one length start. It is kept as a table of blocks of text: the words of
+a block in order, with a gap between pieces of text, and the places where phrases start. Places next to each other
+always belong to one piece. Each round
 
-1. merge-joins the relation with itself at adjacent places, which gives the phrases of the next length,
+1. merge-joins the relation with itself at adjacent places, which gives the phrases that are one word longer,
 2. counts them, within blocks first and then over all blocks,
-3. and semi-joins the relation with the frequent ones, so that only these are extended further.
+3. and semi-joins the relation with the frequent ones, so that only these are extended further. Blocks are told which
+   of their phrases are rare: the more text there is, the fewer of them are.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +35,7 @@ _IN_WORD = ~np.isin(np.arange(256), list(PIECE_ENDS + b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-_WORDS = "block long, places binary, a array<string>, b array<string>, n array<long>"
-_PHRASES = "block long, places binary, a array<long>, b array<long>, n array<long>"
+_WORDS = "block long, code int, lang string, word string, n long, words binary"
 
 
 def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,75 +58,103 @@ def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gaps = np.cumsum((np.diff(piece, prepend=piece[0]) > 0) | (np.diff(text_of, prepend=text_of[0]) > 0))
             places = np.full(len(starts) + gaps[-1], -1, np.int32)
             places[np.arange(len(starts)) + gaps] = codes
-            yield pa.RecordBatch.from_arrays([
-                pa.array([block]), pa.array([places.tobytes()], pa.binary()),
-                *(pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), values) for values in (
-                    lang_names.take(pa.array(distinct % len(lang_names))).cast(pa.string()),
-                    words.dictionary.take(pa.array(distinct // len(lang_names))).cast(pa.string()), pa.array(times)))],
-                names=["block", "places", "a", "b", "n"])
+            yield pa.RecordBatch.from_arrays(
+                _with_block(block, [pa.array(np.arange(len(distinct), dtype=np.int32)), lang_names.take(pa.array(distinct % len(lang_names))).cast(pa.string()),
+                                    words.dictionary.take(pa.array(distinct // len(lang_names))).cast(pa.string()), pa.array(times)], [places]),
+                names=["block", "code", "lang", "word", "n", "words"])
             block += 1
 
 
-def _longer_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same for phrases one word longer: pairs of frequent phrases that start at adjacent places."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            codes, ids = (x.to_numpy() for x in batch.column("kept")[i].values.flatten())
-            old = np.frombuffer(batch.column("places")[i].as_buffer(), np.int32)
-            # one more entry stands for a gap, whose code is -1
-            new_code = np.full(max(int(old.max()), int(codes.max())) + 2, -1, np.int64)
-            new_code[codes] = np.arange(len(codes))
-            kept = new_code[old]
-            at = np.flatnonzero((kept[:-1] >= 0) & (kept[1:] >= 0))
-            distinct, found, times = np.unique(kept[at] * len(codes) + kept[at + 1], return_inverse=True, return_counts=True)
-            places = np.full(len(old), -1, np.int32)
-            places[at] = found
-            yield pa.RecordBatch.from_arrays([
-                batch.column("block").slice(i, 1), pa.array([places.tobytes()], pa.binary()),
-                *(pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), pa.array(values))
-                  for values in (ids[distinct // len(codes)], ids[distinct % len(codes)], times))],
-                names=["block", "places", "a", "b", "n"])
-
-
-def _groups(places: DataFrame) -> DataFrame:
-    """(block, code, a, b, n): the distinct phrases of each block."""
-    return places.selectExpr("block", "posexplode(arrays_zip(a, b, n)) as (code, g)").select("block", "code", "g.a", "g.b", "g.n")
-
-
-def _counted(places: DataFrame, min_count: int) -> DataFrame:
-    return _groups(places).groupBy("a", "b").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
-
-
-def _semi_joined(places: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``places`` with the codes of the frequent phrases of each block and their ids; blocks without any are gone."""
-    kept = (_groups(places).drop("n").join(frequent.select("a", "b", "id"), ["a", "b"]).groupBy("block")
-            .agg(F.collect_list(F.struct("code", "id")).alias("kept")))
-    return places.select("block", "places").join(kept, "block")
+def _with_block(block: int, groups: list[pa.Array], arrays: list[np.ndarray]) -> list[pa.Array]:
+    """Columns with a row for each group, and a last row that holds the arrays of the whole block."""
+    rows = len(groups[0])
+    return [pa.array(np.full(rows + 1, block)), *(pa.concat_arrays([g, pa.nulls(1, g.type)]) for g in groups),
+            *(pa.concat_arrays([pa.nulls(rows, pa.binary()), pa.array([a.tobytes()], pa.binary())]) for a in arrays)]
+
+
+def _phrases_at(words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The phrases of ``length`` words that start at places ``at``: a code for each place, then for each code an example and its count."""
+    codes, width = words[at].astype(np.int64), int(words.max(initial=0)) + 1
+    first = times = np.zeros(0, np.int64)
+    for i in range(1, length):
+        _, first, codes, times = np.unique(codes * width + words[at + i], return_index=True, return_inverse=True, return_counts=True)
+    return codes, at[first], times
+
+
+def _columns(length: int) -> list[str]:
+    return [f"w{i}" for i in range(length)]
+
+
+def _relation(length: int) -> str:
+    return f"block long, code int, {', '.join(f'{c} long' for c in _columns(length))}, n long, words binary, ids binary, starts binary"
+
+
+def _longer(length: int):
+    """Takes a block's relation of phrases one word shorter and what is known of them, gives the one of ``length`` words."""
+    def run(block: pa.Table) -> pa.Table:
+        whole = pc.is_valid(block.column("words"))
+        state, told = block.filter(whole), block.filter(pc.invert(whole))
+        codes = told.column("code").to_numpy()
+        words = np.frombuffer(state.column("words")[0].as_buffer(), np.int32)
+        if length == 2:
+            # told: ids of the frequent words; one more entry stands for a gap, whose code is -1
+            ids = told.column("id").to_numpy()
+            renamed = np.full(max(int(words.max()), int(codes.max(initial=0))) + 2, -1, np.int32)
+            renamed[codes] = np.arange(len(codes), dtype=np.int32)
+            words = renamed[words]
+            frequent = words >= 0
+        else:
+            # told: phrases that are rare
+            ids = np.frombuffer(state.column("ids")[0].as_buffer(), np.int64)
+            frequent = np.unpackbits(np.frombuffer(state.column("starts")[0].as_buffer(), np.uint8), count=len(words)).astype(bool)
+            at = np.flatnonzero(frequent)
+            found, examples, _ = _phrases_at(words, at, length - 1)
+            rare = np.zeros(len(examples), bool)
+            rare[codes] = True
+            frequent[at[rare[found]]] = False
+        starts = frequent & np.r_[frequent[1:], False]
+        _, examples, times = _phrases_at(words, np.flatnonzero(starts), length)
+        groups = [pa.array(np.arange(len(examples), dtype=np.int32)), *(pa.array(ids[words[examples + i]]) for i in range(length)), pa.array(times)]
+        return pa.Table.from_arrays(_with_block(block.column("block")[0].as_py(), groups, [words, ids, np.packbits(starts)]),
+                                    names=["block", "code", *_columns(length), "n", "words", "ids", "starts"])
+
+    return run
+
+
+def _extended(relation: DataFrame, known: DataFrame, length: int) -> DataFrame:
+    """The relation of phrases of ``length`` words, from the one of shorter ones and the codes ``known`` for its blocks."""
+    state = relation.where("words is not null").select("block", "words", *(["ids", "starts"] if length > 2 else []))
+    return state.unionByName(known, allowMissingColumns=True).groupBy("block").applyInArrow(_longer(length), _relation(length))
 
 
 def frequent_phrases(documents: DataFrame, longest: int, min_count: int) -> tuple[DataFrame, list[DataFrame]]:
     """(lang, n) with all words of each language, and a table of frequent phrases for each length from 1 to ``longest``.
 
-    Each table holds id, lang, words, f (occurrences), the f of what the phrase starts with (``heads``, from one word to
-    all) and ends with (``tails``), and the ids a and b of the phrases without its last and without its first word.
+    A table holds the ids of the words (w0, w1, ...), lang, words, f (occurrences), and the f of what the phrase starts
+    with (``heads``, from one word to all) and ends with (``tails``).
     """
     texts = documents.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    places = written(texts.mapInArrow(_word_places, _WORDS), "phrase-places")
-    totals = written(_groups(places).groupBy(F.col("a").alias("lang")).agg(F.sum("n").alias("n")), "phrase-totals")
-    words = _counted(places, min_count).select(F.monotonically_increasing_id().alias("id"), F.col("a").alias("lang"), F.array("b").alias("words"),
-                                               "f", F.array("f").alias("heads"), F.array("f").alias("tails"), "a", "b")
-    tables = [written(words, "phrases")]
+    relation = written(texts.mapInArrow(_word_places, _WORDS), "phrase-places")
+    groups = relation.where("words is null")
+    totals = written(groups.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
+    words = groups.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
+    tables = [written(words.select(F.monotonically_increasing_id().alias("w0"), "lang", F.array("word").alias("words"), "f",
+                                   F.array("f").alias("heads"), F.array("f").alias("tails")), "phrases")]
+    ids = tables[0].select("lang", F.col("words")[0].alias("word"), F.col("w0").alias("id"))
+    known = groups.join(ids, ["lang", "word"]).select("block", "code", "id")
     for length in range(2, longest + 1):
-        longer = written(_semi_joined(places, tables[-1]).mapInArrow(_longer_places, _PHRASES), "phrase-places")
-        discard(places)
-        places = longer
-        start = tables[-1].select(F.col("id").alias("a"), "lang", F.col("words").alias("first"), "heads")
-        end = tables[-1].select(F.col("id").alias("b"), F.col("words").alias("last"), "tails")
-        phrases = _counted(places, min_count).join(start, "a").join(end, "b").select(
-            F.monotonically_increasing_id().alias("id"), "lang", F.concat("first", F.slice("last", -1, 1)).alias("words"), "f",
-            F.concat("heads", F.array("f")).alias("heads"), F.concat("tails", F.array("f")).alias("tails"), "a", "b")
-        tables.append(written(phrases, "phrases"))
-    discard(places)
+        longer = written(_extended(relation, known, length), "phrase-places")
+        discard(relation)
+        relation, keys = longer, _columns(length)
+        groups = relation.where("words is null")
+        counted = written(groups.groupBy(*keys).agg(F.sum("n").alias("f")).where(F.col("f") >= min_count), "phrase-counts")
+        start = tables[-1].select(*keys[:-1], "lang", F.col("words").alias("first"), "heads")
+        end = tables[-1].select(*(F.col(c).alias(d) for c, d in zip(keys, keys[1:])), F.col("words").alias("last"), "tails")
+        tables.append(written(counted.join(start, keys[:-1]).join(end, keys[1:]).select(
+            *keys, "lang", F.concat("first", F.slice("last", -1, 1)).alias("words"), "f",
+            F.concat("heads", F.array("f")).alias("heads"), F.concat("tails", F.array("f")).alias("tails")), "phrases"))
+        known = groups.join(counted, keys, "left_anti").select("block", "code")
+    discard(relation)
     return totals, tables
 
 
@@ -148,8 +177,10 @@ def collocations(documents: DataFrame, longest: int = 3, min_count: int = 10, he
     for length in range(2, longest + 1):
         phrases = tables[length - 1]
         if length < longest:
-            held = tables[length].select(F.explode(F.array("a", "b")).alias("id"), F.col("f").alias("longer")).groupBy("id").agg(F.max("longer").alias("longer"))
-            phrases = phrases.join(held, "id", "left").where(f"longer is null or 100 * longer < {held_percent} * f")
+            keys = _columns(length)
+            parts = [tables[length].select(*(F.col(f"w{i + shift}").alias(c) for i, c in enumerate(keys)), F.col("f").alias("longer")) for shift in (0, 1)]
+            held = parts[0].union(parts[1]).groupBy(*keys).agg(F.max("longer").alias("longer"))
+            phrases = phrases.join(held, keys, "left").where(f"longer is null or 100 * longer < {held_percent} * f")
         found.append(phrases.select("lang", F.array_join("words", " ").alias("phrase"), F.col("f").alias("a"), F.expr(weakest).alias("cut")))
     rows = found[0]
     for more in found[1:]:

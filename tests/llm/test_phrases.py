@@ -71,7 +71,9 @@ def test_blocks_do_not_change_counts(spark, words, monkeypatch):
     assert len(blocks) > 10
     total = Counter()
     for block in blocks:
-        total.update(dict(zip(zip(block.column("a")[0].as_py(), block.column("b")[0].as_py()), block.column("n")[0].as_py())))
+        for r in block.to_pylist():
+            if r["words"] is None:
+                total[r["lang"], r["word"]] += r["n"]
     want = Counter((lang or "und", w) for _, text, lang, *_ in rows for piece in re.split(r"[.,;:!?\x0A-\x0D]", text or "")
                    for w in re.findall(r"[^\x20\x09]+", re.sub("[A-Z]", lambda m: m[0].lower(), piece)))
     assert total == want
