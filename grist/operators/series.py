@@ -1,4 +1,4 @@
-"""Ordered series: positions, next-row pairing, Kalman smoothing and robust LOWESS.
+"""Ordered series: positions, next-row pairing and Kalman smoothing.
 
 A series is the rows of one key in a given order. None of these operators puts a whole
 series into one task or one window: positions come from range partitioning and partition
@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from grist.operators.aggregates import exact_median
-
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -300,95 +298,3 @@ def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model:
                 .groupBy("k", "c").applyInPandas(backward_finish, f"k string, p bigint, {scols}"))
     return smoothed.select(F.col("k").alias(key), F.col("p").alias(pos),
                            *[F.col(f"s{i}").alias(prefix + c) for i, c in enumerate(cols)])
-
-
-# ----------------------------------------------------------------------------- LOWESS
-
-def _local_fits(x: np.ndarray, y: np.ndarray, w: np.ndarray, core: np.ndarray, r: int) -> np.ndarray:
-    """LOWESS fitted values at the ``core`` indices of sorted x (the window must extend
-    r - 1 points beyond the core on either side where the series does)."""
-    n = len(x)
-    out = np.empty(len(core))
-    for j, i in enumerate(core):
-        lo, hi = max(0, i - r + 1), min(n, i + r)
-        xs = x[lo:hi]
-        dist = np.abs(xs - x[i])
-        m = min(r, len(xs))
-        h = np.partition(dist, m - 1)[m - 1]
-        if h > 0:
-            u = dist / h
-            wt = np.where(u < 1, (1 - u ** 3) ** 3, 0.0)
-        else:
-            wt = (dist == 0).astype(float)
-        wt = wt * w[lo:hi]
-        total = wt.sum()
-        if total <= 0:
-            out[j] = y[i]
-            continue
-        wn = wt / total
-        xm = np.dot(wn, xs)
-        dx = xs - xm
-        sxx = np.dot(wn, dx * dx)
-        ys = y[lo:hi]
-        ym = np.dot(wn, ys)
-        if sxx > 0:
-            slope = np.dot(wn, dx * (ys - ym)) / sxx
-            out[j] = ym + slope * (x[i] - xm)
-        else:
-            out[j] = ym
-    return out
-
-
-def lowess(df: DataFrame, key: str, pos: str, x: str, y: str, frac: float, iterations: int = 3,
-           out: str = "lowess", min_chunk: int = 4096) -> DataFrame:
-    """Robust locally weighted linear regression of y on x within each series.
-
-    ``df`` has one row per point, a 0-based ``pos`` in x order within ``key`` and no NULL x
-    or y. Each point's fit uses its r = max(2, floor(frac·n)) nearest points, which lie
-    within r - 1 positions of it, so a chunk of positions plus a halo of r - 1 points on each
-    side holds everything its points need; a point is copied into at most three chunks.
-    Between passes, residuals are scaled by six times the series' median absolute residual
-    (an exact median computed without gathering the series) into bisquare robustness weights.
-    """
-    base = df.select(F.col(key).alias("k"), F.col(pos).alias("p"), F.col(x).cast("double").alias("x"),
-                     F.col(y).cast("double").alias("y"))
-    lens = base.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("x0"))
-    r_expr = F.greatest(F.lit(2), F.floor(F.col("n") * F.lit(frac)).cast("bigint"))
-    pts = base.join(lens, "k").withColumn("r", r_expr) \
-        .withColumn("size", F.greatest(F.col("r") - 1, F.lit(min_chunk)).cast("bigint")) \
-        .withColumn("xc", F.col("x") - F.col("x0")).withColumn("w", F.lit(1.0))
-    pts = pts.select("k", "p", "n", "r", "size", "xc", "y", "w").checkpoint(eager=True)
-
-    def with_chunks(points: DataFrame) -> DataFrame:
-        own = F.floor(F.col("p") / F.col("size")).cast("bigint")
-        halo = F.col("r") - 1
-        prev_ok = (own > 0) & (F.col("p") - own * F.col("size") < halo)
-        next_ok = ((own + 1) * F.col("size") - F.col("p") <= halo) & ((own + 1) * F.col("size") < F.col("n"))
-        chunks = F.array(own, F.when(prev_ok, own - 1), F.when(next_ok, own + 1))
-        return points.withColumn("own", own).withColumn("c", F.explode(F.filter(chunks, lambda c: c.isNotNull())))
-
-    def fit_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("p")
-        xs, ys, ws = pdf["xc"].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float)
-        r = int(pdf["r"].iat[0])
-        core = np.nonzero(pdf["own"].to_numpy() == pdf["c"].to_numpy())[0]
-        fits = _local_fits(xs, ys, ws, core, r)
-        res = pdf.iloc[core][["k", "p", "n", "r", "size", "xc", "y"]].copy()
-        res["fit"] = fits
-        return res
-
-    schema = "k string, p bigint, n bigint, r bigint, size bigint, xc double, y double, fit double"
-    current = pts
-    fitted = None
-    for it in range(iterations + 1):
-        fitted = spread(with_chunks(current), "k", "c").groupBy("k", "c").applyInPandas(fit_chunk, schema) \
-            .checkpoint(eager=True)
-        if it == iterations:
-            break
-        resid = fitted.withColumn("ares", F.abs(F.col("y") - F.col("fit")))
-        med = exact_median(resid, ["k"], "ares", name="med")
-        u = F.when(F.col("med") > 0, F.least(F.lit(1.0), F.col("ares") / (F.col("med") * 6))) \
-            .otherwise(F.when(F.col("ares") == 0, F.lit(0.0)).otherwise(F.lit(1.0)))
-        current = resid.join(med, "k").withColumn("w", F.pow(F.lit(1.0) - u * u, 2)) \
-            .select("k", "p", "n", "r", "size", "xc", "y", "w")
-    return fitted.select(F.col("k").alias(key), F.col("p").alias(pos), F.col("fit").alias(out))

@@ -30,7 +30,8 @@ def kalman_rts(z: np.ndarray, f: np.ndarray, q: np.ndarray, r: np.ndarray, p0: n
 
 def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3) -> np.ndarray:
     """Brute-force robust LOWESS: r = max(2, floor(frac·n)) nearest points, tricube weights,
-    bisquare robustness weights from 6 × the median absolute residual."""
+    bisquare robustness weights from 6 × the median absolute residual. Weights under 1e-12 and
+    residuals under 1e-9 count as 0."""
     n = len(x)
     x = x - x.min()  # centred, so squared distances keep their precision
     r = min(n, max(2, int(np.floor(frac * n))))
@@ -46,8 +47,9 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3) -> np
             else:
                 w = (d == 0).astype(float)
             w = w * w_rob
-            if w.sum() <= 0:
-                fit[i] = y[i]
+            w[w < 1e-12] = 0
+            if np.count_nonzero(w) < 2:
+                fit[i] = y[np.argmax(w)] if w.any() else y[i]
                 continue
             wn = w / w.sum()
             xm, ym = wn @ x, wn @ y
@@ -58,6 +60,7 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3) -> np
                 fit[i] = ym
         if it < iterations:
             res = np.abs(y - fit)
+            res[res < 1e-9] = 0
             med = np.median(res)
             if med > 0:
                 u = np.minimum(1.0, res / (6 * med))

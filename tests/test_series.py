@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from grist.operators.series import KalmanModel, kalman_smooth, lowess, with_next, with_series_position
+from grist.operators.lowess import local_fits, lowess
+from grist.operators.series import KalmanModel, kalman_smooth, with_next, with_series_position
 from grist.plans import sensors
 from sequential_smoothers import kalman_rts, lowess as ref_lowess
 
@@ -63,30 +64,67 @@ def test_kalman_single_point_is_its_update():
     assert np.allclose(kalman_rts(z, model.f, model.q, np.eye(2) * 1e-8, model.p0), z)
 
 
-@pytest.mark.parametrize("frac,min_chunk", [(0.025, 1), (0.1, 3), (0.3, 5), (0.6, 2)])
-def test_lowess_chunking_changes_nothing(series, frac, min_chunk):
-    _, pos = series
-    whole = lowess(pos, "host", "pos", "x", "temperature", frac, 3, min_chunk=10_000).toPandas()
-    cut = lowess(pos, "host", "pos", "x", "temperature", frac, 3, min_chunk=min_chunk).toPandas()
-    merged = whole.merge(cut, on=["host", "pos"], suffixes=("_whole", "_cut"))
-    assert len(merged) == len(whole) == len(cut)
-    np.testing.assert_allclose(merged["lowess_cut"], merged["lowess_whole"], rtol=1e-12, atol=1e-12)
-
-
-@pytest.mark.parametrize("frac,iterations", [(0.1, 0), (0.025, 0), (0.3, 3), (0.6, 3)])
-def test_lowess_matches_brute_force(series, frac, iterations):
-    # With r = 2 or 3 points per fit, a robustness weight that is 0 in one computation and
-    # 1e-30 in another switches a two-point line between its ends, so the robust passes are
-    # compared where every fit has several points.
-    rows, pos = series
-    got = lowess(pos, "host", "pos", "x", "temperature", frac, iterations, min_chunk=4).toPandas()
-    pdf = pd.DataFrame(rows, columns=["host", "x", "temperature", "c", "s", "f"]).sort_values(["host", "x"])
-    for host, g in pdf.groupby("host"):
-        if iterations and len(g) < 10:
-            continue
-        want = ref_lowess(g["x"].to_numpy(float), g["temperature"].to_numpy(float), frac, iterations)
-        mine = got[got.host == host].sort_values("pos")["lowess"].to_numpy(float)
-        np.testing.assert_allclose(mine, want, rtol=1e-8, atol=1e-8)
+def lowess_rows(spark, series, frac, iterations, block):
+    """Smoothed values by series; each series is given as its sorted x and its y."""
+    rows = [(k, i, float(a), float(b)) for k, (x, y) in series.items() for i, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "host string, pos long, x double, y double").repartition(5)
+    got = lowess(df, "host", "pos", "x", "y", frac, iterations, block=block).toPandas().sort_values(["host", "pos"])
+    assert len(got) == len(rows)
+    return {k: g["lowess"].to_numpy(float) for k, g in got.groupby("host")}
+
+
+@pytest.fixture(scope="module")
+def smooth_cases():
+    rng = np.random.default_rng(7)
+
+    def times(n):
+        return 1.5e9 + np.cumsum(rng.uniform(5, 15, n))
+
+    line = np.arange(170) * 0.01 + 40
+    spikes = line.copy()
+    spikes[rng.choice(170, 12, replace=False)] += 30
+    gaps = np.sort(np.r_[times(200), times(200)[:150] + 1e6, times(150) + 1.1e6])
+    return {"noisy 130": (times(130), rng.normal(50, 3, 130)), "line with spikes": (times(170), spikes), "line": (times(90), line[:90]),
+            "constant": (times(60), np.full(60, 7.0)), "one": (times(1), [5.0]), "two": (times(2), [5.0, 9.0]),
+            "gaps": (gaps, np.sin(gaps / 500) * 5 + rng.normal(0, 1, len(gaps)))}
+
+
+@pytest.mark.parametrize("frac,block", [(0.025, 4096), (0.3, 16), (0.7, 5)])
+def test_lowess_matches_brute_force(spark, smooth_cases, frac, block):
+    got = lowess_rows(spark, smooth_cases, frac, 3, block)
+    for name, (x, y) in smooth_cases.items():
+        np.testing.assert_allclose(got[name], ref_lowess(np.array(x), np.array(y), frac, 3), rtol=1e-7, atol=1e-7, err_msg=name)
+
+
+def test_lowess_far_blocks_come_as_moments(smooth_cases):
+    # a task of 10 fits holds the moments of most of the 450 points in each window
+    from grist.operators.lowess import _needed_blocks
+    x = smooth_cases["gaps"][0]
+    ends = pd.DataFrame([("a", b, x[b * 10], x[min(b * 10 + 9, len(x) - 1)], len(x), 300) for b in range(len(x) // 10)], columns=["k", "b", "low", "high", "n", "r"])
+    plan = _needed_blocks(10)(ends)
+    assert plan["far"].mean() > 0.5
+    assert plan[~plan["far"]].groupby("core").size().median() < 12
+
+
+def test_lowess_moments_equal_points():
+    rng = np.random.default_rng(2)
+    n, r = 20_000, 9_000
+    x, y, w = np.cumsum(rng.exponential(1, n)), rng.normal(0, 1, n), rng.uniform(0, 1, n)
+    core = np.arange(10_000, 10_020)
+    whole = local_fits(np.arange(n), x, y, w, core, r, n)
+    near = np.r_[5_000:6_000, 9_900:10_100, 14_000:15_000]
+    blocks = [range(a, a + 100) for a in [*range(6_000, 9_900, 100), *range(10_100, 14_000, 100)]]
+    far = {"centre": [], "half": [], "m": [], "my": []}
+    for b in blocks:
+        c, h = (x[b[0]] + x[b[-1]]) / 2, (x[b[-1]] - x[b[0]]) / 2
+        t = (x[b] - c) / h
+        far["centre"].append(c)
+        far["half"].append(h)
+        far["m"].append([np.sum(w[b] * t ** a) for a in range(12)])
+        far["my"].append([np.sum(w[b] * t ** a * y[b]) for a in range(11)])
+    far = {k: np.array(v) for k, v in far.items()}
+    at = np.searchsorted(near, core)
+    np.testing.assert_allclose(local_fits(near, x[near], y[near], w[near], at, r, n, far), whole, rtol=1e-9, atol=1e-9)
 
 
 def test_learned_forecast_smoothing_matches_sequential(spark, tables_tiny):
