@@ -8,27 +8,29 @@ the length of their longest common subsequence (LCS), and ``ratio >= cutoff`` ne
 * a length ratio: the shorter string has at least cutoff/(2 - cutoff) of the longer's length;
 * ``2·LCS >= cutoff·(len(a) + len(b))``.
 
-Both bounds are exact filters. Strings are cut into blocks of bounded size and every
-(dirty block, canonical block) pair is one cogrouped pandas task: the length filter is a
-NumPy mask, the LCS of all surviving pairs is computed at once with the bit-parallel
-algorithm of Allison-Dix / Hyyrö on 64-bit words, and only pairs passing both bounds reach
-``difflib``. A task emits matches only, never the pairs it rejects.
+M is also at most the number of characters that both have in common, in any order. So the sums of
+differences between their character counts are at most ``(1 - cutoff)·(len(a) + len(b))``. These sums
+are a distance: canonical strings lie in cells of similar counts, and a string only meets the cells that
+its length and this distance allow. Within a cell the same bounds are tested pair by pair, the LCS of the
+pairs left is computed at once with the bit-parallel algorithm of Allison-Dix / Hyyrö on 64-bit words, and
+only pairs passing all bounds reach ``difflib``. A task emits matches only, never the pairs it rejects.
 """
 
 from __future__ import annotations
 
 import difflib
-import math
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grist.operators.series import spread
+from grist.operators.cells import distances, into_cells, meet, visits
 
 _WORD = 64
 _ONE = np.uint64(1)
+#: characters are counted by their code modulo this; fewer counts only make the distances shorter
+BAGS = 24
 
 
 def ratio(a: str, b: str) -> float:
@@ -57,6 +59,15 @@ def lcs_lengths(a_codes: np.ndarray, a_len: np.ndarray, ia: np.ndarray,
     return (b_len[ib] - np.bitwise_count(v)).astype(np.int64)
 
 
+def character_counts(strings: list) -> np.ndarray:
+    """How many characters of each string have each code modulo BAGS."""
+    counts = np.zeros((len(strings), BAGS))
+    lengths = [len(s) for s in strings]
+    codes = np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), "<u4")
+    np.add.at(counts, (np.repeat(np.arange(len(strings)), lengths), codes % BAGS), 1)
+    return counts
+
+
 def match_block(a_strings: list, b_strings: list, cutoff: float) -> list:
     """All (a, b, ratio) with ratio >= cutoff between two lists of distinct strings."""
     if not a_strings or not b_strings:
@@ -66,7 +77,8 @@ def match_block(a_strings: list, b_strings: list, cutoff: float) -> list:
     lb = np.array([len(s) for s in b_strings], dtype=np.int64)
     shorter = np.minimum(la[:, None], lb[None, :])
     longer = np.maximum(la[:, None], lb[None, :])
-    ok = shorter >= g * longer - 1e-9
+    apart = distances(character_counts(a_strings), character_counts(b_strings), city_block=True)
+    ok = (shorter >= g * longer - 1e-9) & (apart <= (1 - cutoff) * (la[:, None] + lb) + 1e-9)
     ia, ib = np.nonzero(ok)
     out = []
     # Two empty strings have ratio 1.
@@ -105,26 +117,44 @@ def match_block(a_strings: list, b_strings: list, cutoff: float) -> list:
     return out
 
 
+def _counted(strings: DataFrame, column: str) -> DataFrame:
+    """Distinct strings as id, with their character counts as x."""
+    def count(batches):
+        for pdf in batches:
+            yield pdf.assign(x=list(character_counts(list(pdf["id"]))))
+
+    distinct = strings.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("id")).distinct()
+    return distinct.mapInPandas(count, "id string, x array<double>")
+
+
+def possible_cells(cells, shortest: np.ndarray, longest: np.ndarray, cutoff: float):
+    """Marks the cells that may hold a match: by the lengths in the cell, and by the distance from its pivot."""
+    g = cutoff / (2 - cutoff)
+
+    def needed(far: np.ndarray, queries: pd.DataFrame) -> np.ndarray:
+        n = queries["id"].str.len().to_numpy()[:, None]
+        most = np.minimum(longest, n / g)
+        return (shortest <= n / g + 1e-9) & (longest >= g * n - 1e-9) & (far - cells.radius <= (1 - cutoff) * (n + most) + 1e-9)
+
+    return needed
+
+
 def similarity_join(dirty: DataFrame, dirty_col: str, canonical: DataFrame, canonical_col: str,
-                    cutoff: float = 0.6, dirty_block: int = 2048, canonical_block: int = 512) -> DataFrame:
+                    cutoff: float = 0.6, dirty_block: int = 2048, canonical_block: int = 256) -> DataFrame:
     """(a, b, score) for every distinct dirty string a and canonical string b with
     ratio(a, b) >= cutoff. The ratio is asymmetric and always taken dirty first."""
     if not 0 < cutoff <= 1:
         raise ValueError("cutoff must be in (0, 1]")
-    a = dirty.where(F.col(dirty_col).isNotNull()).select(F.col(dirty_col).alias("s")).distinct()
-    b = canonical.where(F.col(canonical_col).isNotNull()).select(F.col(canonical_col).alias("s")).distinct()
-    na, nb = a.count(), b.count()
-    ba, bb = max(1, math.ceil(na / dirty_block)), max(1, math.ceil(nb / canonical_block))
-    # block ids are ints on both sides, so equal keys hash to the same partition
-    ab = (a.withColumn("__ab", F.pmod(F.xxhash64("s"), F.lit(ba)).cast("int"))
-          .withColumn("__bb", F.explode(F.sequence(F.lit(0), F.lit(bb - 1)))))
-    bbk = (b.withColumn("__bb", F.pmod(F.xxhash64("s"), F.lit(bb)).cast("int"))
-           .withColumn("__ab", F.explode(F.sequence(F.lit(0), F.lit(ba - 1)))))
+    cells = into_cells(_counted(canonical, canonical_col), canonical_block, city_block=True)
+    schema = "a string, b string, score double"
+    if cells is None:
+        return dirty.sparkSession.createDataFrame([], schema)
+    shortest, longest = np.full(len(cells.sizes), np.inf), np.zeros(len(cells.sizes))
+    for r in cells.rows.groupBy("cell").agg(F.min(F.length("id")).alias("least"), F.max(F.length("id")).alias("most")).collect():
+        shortest[r.cell], longest[r.cell] = r.least, r.most
 
     def matches(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        found = match_block(list(left["s"]), list(right["s"]), cutoff)
-        return pd.DataFrame(found, columns=["a", "b", "score"])
+        return pd.DataFrame(match_block(list(left["id"]), list(right["id"]), cutoff), columns=["a", "b", "score"])
 
-    return (spread(ab, "__ab", "__bb").groupBy("__ab", "__bb")
-            .cogroup(spread(bbk, "__ab", "__bb").groupBy("__ab", "__bb"))
-            .applyInPandas(matches, "a string, b string, score double"))
+    meeting = visits(_counted(dirty, dirty_col), cells, possible_cells(cells, shortest, longest, cutoff), "id string")
+    return meet(meeting, cells, matches, schema, dirty_block)

@@ -1,17 +1,14 @@
-"""Ordered series: positions, next-row pairing and Kalman smoothing.
+"""Ordered series: positions and next-row pairing.
 
-A series is the rows of one key in a given order. None of these operators puts a whole
-series into one task or one window: positions come from range partitioning and partition
-offsets; consecutive rows are paired by an equi-join on (key, position); the smoothers
-cut each series into chunks of bounded length and exchange only small per-chunk summaries.
+A series is the rows of one key in a given order. Neither operator puts a whole series into
+one task or one window: positions come from range partitioning and partition offsets;
+consecutive rows are paired by an equi-join on (key, position).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -69,232 +66,3 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return df.repartition(n, *keys)
-
-
-# ------------------------------------------------------------------ Kalman smoothing
-
-class KalmanModel:
-    """Linear-Gaussian state-space model with identity observation matrix.
-
-    ``transition`` (d×d) and ``process_cov`` (d×d) are fixed; the observation covariance may
-    differ per series, and ``initial_cov`` is either fixed or None, meaning "the series'
-    observation covariance". The filter starts from the first observation as its mean and
-    updates it without a prediction step.
-    """
-
-    def __init__(self, transition, process_cov, initial_cov=None):
-        self.f = np.asarray(transition, dtype=float)
-        self.q = np.asarray(process_cov, dtype=float)
-        self.p0 = None if initial_cov is None else np.asarray(initial_cov, dtype=float)
-        self.d = self.f.shape[0]
-
-    def _inverse_times(self, a: np.ndarray, m: np.ndarray) -> np.ndarray:
-        """a @ inv(m), by a linear solve; the pseudo-inverse only when m is singular."""
-        try:
-            return np.linalg.solve(m.T, a.T).T
-        except np.linalg.LinAlgError:
-            return a @ np.linalg.pinv(m)
-
-    def schedule(self, r: np.ndarray, upto: int, tol: float = 1e-14):
-        """Gains for positions 0..upto-1 as a callable k -> (K_k, G_k).
-
-        K_k is the filter gain and G_k = P_k F' inv(Ppred_{k+1}) the smoother gain. The
-        covariances do not depend on the data; they are iterated until they stop changing
-        (relative change below ``tol``), after which the steady state is reused. Schedules are kept per worker process, so the chunks and passes of one
-        series extend a single computation instead of repeating it.
-        """
-        p0 = np.asarray(r, float) if self.p0 is None else self.p0
-        key = (self.f.tobytes(), self.q.tobytes(), p0.tobytes(), np.asarray(r, float).tobytes(), tol)
-        state = _SCHEDULES.get(key)
-        if state is None:
-            if len(_SCHEDULES) >= 64:
-                _SCHEDULES.pop(next(iter(_SCHEDULES)))
-            state = {"gains": [], "filt": [], "pred": [], "done": False}
-            _SCHEDULES[key] = state
-        eye = np.eye(self.d)
-        gains, filt, pred = state["gains"], state["filt"], state["pred"]
-        steps = upto + 1
-        while not state["done"] and len(gains) < steps:
-            k = len(gains)
-            p_pred = p0.copy() if k == 0 else self.f @ filt[-1] @ self.f.T + self.q
-            gain = self._inverse_times(p_pred, p_pred + r)
-            p = (eye - gain) @ p_pred
-            gains.append(gain)
-            filt.append(p)
-            pred.append(p_pred)
-            if k > 2 and all(np.max(np.abs(a - b)) <= tol * np.max(np.abs(b))
-                             for a, b in ((gain, gains[-2]), (p, filt[-2]), (p_pred, pred[-2]))):
-                state["done"] = True
-        smooth = state.setdefault("smooth", [])
-        while len(smooth) < len(gains):
-            i = len(smooth)
-            p_next = pred[i + 1] if i + 1 < len(pred) else self.f @ filt[i] @ self.f.T + self.q
-            smooth.append(self._inverse_times(filt[i] @ self.f.T, p_next))
-        last = len(gains) - 1
-
-        def at(k: int):
-            i = min(k, last)
-            return gains[i], smooth[i]
-
-        return at
-
-
-_SCHEDULES: dict = {}
-
-
-def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model: KalmanModel,
-                  obs_var: Sequence[str] | Sequence[float], chunk: int = 4096,
-                  prefix: str = "") -> DataFrame:
-    """Forward Kalman filter and Rauch-Tung-Striebel smoother over every series.
-
-    ``df`` holds one row per observation with its 0-based ``pos`` within ``key`` and no NULL
-    in ``cols``. ``obs_var`` names per-row columns (constant within a key) holding each
-    column's observation variance, or gives constant variances.
-
-    With the gains fixed in advance, the filtered mean obeys x_k = A_k x_{k-1} + K_k z_k and
-    the smoothed mean s_k = G_k s_{k+1} + (I - G_k F) x_k. Both are affine recursions, so each
-    chunk of ``chunk`` positions is reduced to one affine map, the maps of a series are
-    composed in order (a few rows per series), and the chunks are then finished in parallel.
-    Output: ``df`` with the smoothed ``cols`` (named ``prefix + col``).
-    """
-    cols = list(cols)
-    d = len(cols)
-    var_cols = [c for c in obs_var] if obs_var and isinstance(obs_var[0], str) else None
-    const_var = None if var_cols else [float(v) for v in obs_var]
-    base = df.withColumn("__chunk", chunk_of(F.col(pos), chunk))
-    lens = base.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    rows = base.join(lens, key)
-    var_exprs = [F.col(c) for c in var_cols] if var_cols else [F.lit(v) for v in const_var]
-    slim = rows.select(F.col(key).alias("k"), F.col("__chunk").alias("c"), F.col(pos).alias("p"), F.col("__n").alias("n"),
-                       *[F.col(c).cast("double").alias(f"z{i}") for i, c in enumerate(cols)],
-                       *[e.cast("double").alias(f"r{i}") for i, e in enumerate(var_exprs)])
-    slim = slim.checkpoint(eager=True)
-    zc = [f"z{i}" for i in range(d)]
-    rc = [f"r{i}" for i in range(d)]
-    mat = ", ".join(f"m{i} double" for i in range(d * d))
-    vec = ", ".join(f"b{i} double" for i in range(d))
-
-    def prepare(pdf: pd.DataFrame):
-        pdf = pdf.sort_values("p")
-        r = np.diag(pdf[rc].iloc[0].to_numpy(dtype=float))
-        return pdf, r
-
-    # 1. forward chunk maps: x_end = M x_before + b
-    def forward_map(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, r = prepare(pdf)
-        ps, z = pdf["p"].to_numpy(), pdf[zc].to_numpy(dtype=float)
-        at = model.schedule(r, int(ps[-1]) + 1)
-        m, b = np.eye(d), np.zeros(d)
-        for j, k in enumerate(ps):
-            gain, _ = at(int(k))
-            if k == 0:
-                m, b = np.zeros((d, d)), z[j].copy()
-                continue
-            a = (np.eye(d) - gain) @ model.f
-            m, b = a @ m, a @ b + gain @ z[j]
-        return pd.DataFrame([[pdf["k"].iat[0], pdf["c"].iat[0], *m.ravel(), *b]],
-                            columns=["k", "c", *[f"m{i}" for i in range(d * d)], *[f"b{i}" for i in range(d)]])
-
-    fwd = spread(slim, "k", "c").groupBy("k", "c").applyInPandas(forward_map, f"k string, c bigint, {mat}, {vec}")
-
-    # 2. compose the chunk maps of each series in order: state entering each chunk
-    def scan_forward(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("c")
-        x = np.zeros(d)
-        out = []
-        for _, row in pdf.iterrows():
-            out.append([row["k"], row["c"], *x])
-            m = row[[f"m{i}" for i in range(d * d)]].to_numpy(dtype=float).reshape(d, d)
-            b = row[[f"b{i}" for i in range(d)]].to_numpy(dtype=float)
-            x = m @ x + b
-        return pd.DataFrame(out, columns=["k", "c", *[f"x{i}" for i in range(d)]])
-
-    xin = ", ".join(f"x{i} double" for i in range(d))
-    starts = fwd.groupBy("k").applyInPandas(scan_forward, f"k string, c bigint, {xin}")
-
-    # 3. finish the filter in each chunk
-    def forward_finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, r = prepare(pdf)
-        ps, z = pdf["p"].to_numpy(), pdf[zc].to_numpy(dtype=float)
-        at = model.schedule(r, int(ps[-1]) + 1)
-        x = pdf[[f"x{i}" for i in range(d)]].iloc[0].to_numpy(dtype=float)
-        out = np.empty((len(ps), d))
-        for j, k in enumerate(ps):
-            gain, _ = at(int(k))
-            if k == 0:
-                x = z[j].copy()
-            else:
-                pred = model.f @ x
-                x = pred + gain @ (z[j] - pred)
-            out[j] = x
-        res = pdf[["k", "c", "p", "n", *rc]].copy()
-        for i in range(d):
-            res[f"f{i}"] = out[:, i]
-        return res
-
-    fcols = ", ".join(f"f{i} double" for i in range(d))
-    rdecl = ", ".join(f"r{i} double" for i in range(d))
-    filtered = (spread(slim.join(starts, ["k", "c"]), "k", "c")
-                .groupBy("k", "c").applyInPandas(forward_finish, f"k string, c bigint, p bigint, n bigint, {rdecl}, {fcols}"))
-    filtered = filtered.checkpoint(eager=True)
-    fc = [f"f{i}" for i in range(d)]
-
-    # 4. backward chunk maps: s_first = N s_after + e
-    def backward_map(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, r = prepare(pdf)
-        ps, xf = pdf["p"].to_numpy(), pdf[fc].to_numpy(dtype=float)
-        n = int(pdf["n"].iat[0])
-        at = model.schedule(r, n)
-        m, b = np.eye(d), np.zeros(d)
-        for j in range(len(ps) - 1, -1, -1):
-            k = int(ps[j])
-            if k == n - 1:
-                m, b = np.zeros((d, d)), xf[j].copy()
-                continue
-            _, g = at(k)
-            c0 = (np.eye(d) - g @ model.f) @ xf[j]
-            m, b = g @ m, g @ b + c0
-        return pd.DataFrame([[pdf["k"].iat[0], pdf["c"].iat[0], *m.ravel(), *b]],
-                            columns=["k", "c", *[f"m{i}" for i in range(d * d)], *[f"b{i}" for i in range(d)]])
-
-    bwd = spread(filtered, "k", "c").groupBy("k", "c").applyInPandas(backward_map, f"k string, c bigint, {mat}, {vec}")
-
-    def scan_backward(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("c", ascending=False)
-        s = np.zeros(d)
-        out = []
-        for _, row in pdf.iterrows():
-            out.append([row["k"], row["c"], *s])
-            m = row[[f"m{i}" for i in range(d * d)]].to_numpy(dtype=float).reshape(d, d)
-            b = row[[f"b{i}" for i in range(d)]].to_numpy(dtype=float)
-            s = m @ s + b
-        return pd.DataFrame(out, columns=["k", "c", *[f"x{i}" for i in range(d)]])
-
-    ends = bwd.groupBy("k").applyInPandas(scan_backward, f"k string, c bigint, {xin}")
-
-    # 5. finish the smoother in each chunk
-    def backward_finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, r = prepare(pdf)
-        ps, xf = pdf["p"].to_numpy(), pdf[fc].to_numpy(dtype=float)
-        n = int(pdf["n"].iat[0])
-        at = model.schedule(r, n)
-        s = pdf[[f"x{i}" for i in range(d)]].iloc[0].to_numpy(dtype=float)
-        out = np.empty((len(ps), d))
-        for j in range(len(ps) - 1, -1, -1):
-            k = int(ps[j])
-            if k == n - 1:
-                s = xf[j].copy()
-            else:
-                _, g = at(k)
-                s = xf[j] + g @ (s - model.f @ xf[j])
-            out[j] = s
-        res = pdf[["k", "p"]].copy()
-        for i in range(d):
-            res[f"s{i}"] = out[:, i]
-        return res
-
-    scols = ", ".join(f"s{i} double" for i in range(d))
-    smoothed = (spread(filtered.join(ends, ["k", "c"]), "k", "c")
-                .groupBy("k", "c").applyInPandas(backward_finish, f"k string, p bigint, {scols}"))
-    return smoothed.select(F.col("k").alias(key), F.col("p").alias(pos),
-                           *[F.col(f"s{i}").alias(prefix + c) for i, c in enumerate(cols)])

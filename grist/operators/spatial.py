@@ -1,42 +1,19 @@
-"""Nearest-site join on the sphere by a ladder of 3-D grid cells.
+"""Nearest-site join on the sphere.
 
-Points and sites become unit vectors, so the poles and the date line need no special
-case. At grid level k (cell edge s_k), each unresolved point looks only at sites in its
-own and the 26 surrounding cells. A site outside that block is more than s_k away in
-chord length, so a point whose best candidate lies within s_k is final; the rest move
-to a level with cells four times wider. The last level spans the whole sphere, so the
-result is exact for every point, and each point only ever meets sites near it.
+Points and sites become unit vectors, so the poles and the date line need no special case, and the straight distance
+between two vectors grows with the great-circle distance. That makes the join a search for the nearest vector.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grist.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz
+from grist.operators.neighbours import near_rows
 
-_ACCEPT = 1.0 - 1e-9  # safety margin on the acceptance test, against rounding
-
-
-def _cell(v: Column, size: float) -> Column:
-    return F.floor((v + F.lit(1.0)) / F.lit(size)).cast("long")
-
-
-def _cell_key(ix: Column, iy: Column, iz: Column) -> Column:
-    return F.concat_ws(":", ix, iy, iz)
-
-
-def level_sizes(n_sites: int, growth: float = 4.0) -> list[float]:
-    """Cell edges from about the mean site spacing up to one that spans the sphere."""
-    spacing = math.sqrt(4 * math.pi / max(n_sites, 1))
-    sizes, s = [], max(spacing, 1e-5)
-    while s < 2.0:
-        sizes.append(s)
-        s *= growth
-    sizes.append(2.0)
-    return sizes
+#: sites whose straight distances differ by less, about a centimetre, are compared by their great-circle distance
+_TIE = 1e-9
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, site_id: str,
@@ -48,54 +25,12 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str,
     Exact ties in distance go to the smallest site id. Points with NULL coordinates are
     dropped. Every point row is kept, including repeated rows.
     """
-    spark = points.sparkSession
-    pts = (points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-           .withColumn("__pid", F.monotonically_increasing_id())
-           .checkpoint(eager=True))
-    sx, sy, sz = unit_xyz(F.col(site_lat), F.col(site_lon))
-    st = (sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
-          .select(F.col(site_id).alias("__sid"), F.col(site_lat).alias("__slat"),
-                  F.col(site_lon).alias("__slon"), sx.alias("__sx"), sy.alias("__sy"), sz.alias("__sz"))
-          .checkpoint(eager=True))
-    n_sites = st.count()
-    if n_sites == 0:
-        return pts.drop("__pid").withColumns({site_id: F.lit(None).cast("string"),
-                                              distance: F.lit(None).cast("double")}).limit(0)
-    px, py, pz = unit_xyz(F.col(lat), F.col(lon))
-    pending = pts.select("__pid", F.col(lat).alias("__plat"), F.col(lon).alias("__plon"),
-                         px.alias("__px"), py.alias("__py"), pz.alias("__pz"))
-    found = []
-    for size in level_sizes(n_sites):
-        offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-        near = (pending
-                .withColumn("__dx", F.explode(offsets)).withColumn("__dy", F.explode(offsets))
-                .withColumn("__dz", F.explode(offsets))
-                .withColumn("__cell", _cell_key(_cell(F.col("__px"), size) + F.col("__dx"),
-                                                _cell(F.col("__py"), size) + F.col("__dy"),
-                                                _cell(F.col("__pz"), size) + F.col("__dz")))
-                .drop("__dx", "__dy", "__dz"))
-        keyed_sites = st.withColumn("__cell", _cell_key(_cell(F.col("__sx"), size), _cell(F.col("__sy"), size),
-                                                        _cell(F.col("__sz"), size)))
-        pairs = near.join(keyed_sites, "__cell").select(
-            "__pid", "__sid",
-            haversine_km(F.col("__plat"), F.col("__plon"), F.col("__slat"), F.col("__slon"), radius_km).alias("__d"),
-            F.sqrt(F.pow(F.col("__px") - F.col("__sx"), 2) + F.pow(F.col("__py") - F.col("__sy"), 2)
-                   + F.pow(F.col("__pz") - F.col("__sz"), 2)).alias("__chord"))
-        best = (pairs.groupBy("__pid")
-                .agg(F.min_by(F.struct("__sid", "__d", "__chord"), F.struct("__d", "__sid")).alias("b"))
-                .select("__pid", F.col("b.__sid").alias("__sid"), F.col("b.__d").alias("__d"),
-                        F.col("b.__chord").alias("__chord")))
-        if size >= 2.0:
-            done = best.select("__pid", "__sid", "__d")
-            found.append(done)
-            break
-        done = best.where(F.col("__chord") <= F.lit(size * _ACCEPT)).select("__pid", "__sid", "__d").checkpoint(eager=True)
-        found.append(done)
-        pending = pending.join(done, "__pid", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-    matches = found[0]
-    for more in found[1:]:
-        matches = matches.unionByName(more)
-    return (pts.join(matches, "__pid")
-            .withColumnRenamed("__sid", site_id).withColumnRenamed("__d", distance).drop("__pid"))
+    pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).withColumn("__pid", F.monotonically_increasing_id()).checkpoint()
+    places = pts.select(F.col("__pid").alias("id"), F.array(*unit_xyz(F.col(lat), F.col(lon))).alias("x"))
+    held = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).select(
+        F.col(site_id).alias("id"), F.array(*unit_xyz(F.col(site_lat), F.col(site_lon))).alias("x"), F.col(site_lat).alias("slat"), F.col(site_lon).alias("slon"))
+    near = near_rows(places, held, 1, ("slat", "slon"), slack=_TIE).withColumnRenamed("query_id", "__pid")
+    km = haversine_km(F.col(lat), F.col(lon), F.col("slat"), F.col("slon"), radius_km)
+    best = (near.join(pts.select("__pid", lat, lon), "__pid").select("__pid", F.struct(km.alias("km"), F.col("neighbour_id").alias("site")).alias("found"))
+            .groupBy("__pid").agg(F.min("found").alias("found")).select("__pid", F.col("found.site").alias(site_id), F.col("found.km").alias(distance)))
+    return pts.join(best, "__pid").drop("__pid")

@@ -3,12 +3,13 @@ GPX output."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.functions.geo import haversine_km
 from grist.functions.numeric import fixed_point
-from grist.operators.series import KalmanModel, kalman_smooth, with_next
+from grist.operators.kalman import KalmanModel, kalman_smooth
+from grist.operators.series import with_next
 from grist.sources.tables import read_table
 
 # Fixed noise settings of the track smoother: 1e-4 degrees of observation and process
@@ -23,12 +24,15 @@ def _nonnull(arr):
     return F.filter(arr, lambda e: e.isNotNull())
 
 
-def track_points(gpx: DataFrame) -> DataFrame:
-    """One row per track point with ``seq``, its 0-based position in the file through
-    tracks, then segments, then points."""
+def _points() -> Column:
+    """All points of a file as one array, through tracks, then segments, then points."""
     segments = F.flatten(F.transform(_nonnull(F.col("trk")), lambda t: F.coalesce(_nonnull(t["trkseg"]), F.array())))
-    points = F.flatten(F.transform(segments, lambda s: F.coalesce(_nonnull(s["trkpt"]), F.array())))
-    flat = gpx.select("track_file", F.posexplode(points).alias("seq", "pt"))
+    return F.flatten(F.transform(segments, lambda s: F.coalesce(_nonnull(s["trkpt"]), F.array())))
+
+
+def track_points(gpx: DataFrame) -> DataFrame:
+    """One row per track point with ``seq``, its 0-based position in the file."""
+    flat = gpx.select("track_file", F.posexplode(_points()).alias("seq", "pt"))
     return flat.select("track_file", F.col("seq").cast("int"), F.col("pt.lat").alias("lat"), F.col("pt.lon").alias("lon"),
                        F.col("pt.ele").alias("ele"), F.col("pt.time").alias("time"))
 
@@ -55,7 +59,13 @@ def path_length(points: DataFrame, key: str = "track_file", pos: str = "seq") ->
 
 
 def track_length(gpx: DataFrame) -> DataFrame:
-    return path_length(track_points(gpx))
+    """The same for whole files, whose points lie in one row: the legs are summed there, without a shuffle."""
+    files = gpx.select("track_file", F.transform(_points(), lambda p: F.struct(p["lat"], p["lon"])).alias("at"))
+    legs = F.greatest(F.size("at") - 1, F.lit(0))
+    km = F.zip_with(F.slice("at", 1, legs), F.slice("at", 2, legs),
+                    lambda a, b: F.coalesce(haversine_km(a["lat"], a["lon"], b["lat"], b["lon"]), F.lit(0.0)))
+    return files.where(F.size("at") > 0).select("track_file", F.size("at").cast("long").alias("points"),
+                                                (F.aggregate(km, F.lit(0.0), lambda a, b: a + b) * 1000).alias("length_m"))
 
 
 def track_length_from(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,11 +82,11 @@ SELECT track_file, count(*) AS points, coalesce(sum(km), 0) * 1000 AS length_m F
 """
 
 
-def track_smooth(gpx: DataFrame, chunk: int = 50_000) -> DataFrame:
+def track_smooth(gpx: DataFrame) -> DataFrame:
     """Kalman-smoothed (lat, lon) of every point, each file one series in seq order."""
     pts = track_points(gpx).select("track_file", F.col("seq").cast("bigint").alias("seq"), "lat", "lon")
     var = TRACK_NOISE_SD ** 2
-    smooth = kalman_smooth(pts, "track_file", "seq", ["lat", "lon"], TRACK_MODEL, [var, var], chunk=chunk)
+    smooth = kalman_smooth(pts, "track_file", "seq", ["lat", "lon"], TRACK_MODEL, [var, var])
     return smooth.select("track_file", F.col("seq").cast("int"), "lat", "lon")
 
 
@@ -84,10 +94,10 @@ def track_smooth_from(spark: SparkSession, tables: str) -> DataFrame:
     return track_smooth(read_table(spark, tables, "gpx_tracks"))
 
 
-def clean_tracks(gpx: DataFrame) -> DataFrame:
-    """Per file: path length before and after smoothing."""
+def clean_tracks(gpx: DataFrame, smoothed: DataFrame | None = None) -> DataFrame:
+    """Per file: path length before and after smoothing; ``smoothed`` is the result of ``track_smooth``, if at hand."""
     raw = track_length(gpx).select("track_file", F.col("length_m").alias("raw_length_m"))
-    smooth = path_length(track_smooth(gpx)).select("track_file", F.col("length_m").alias("smoothed_length_m"))
+    smooth = path_length(smoothed or track_smooth(gpx)).select("track_file", F.col("length_m").alias("smoothed_length_m"))
     return raw.join(smooth, "track_file")
 
 
@@ -118,5 +128,6 @@ def write_tracks(points: DataFrame, output: str, key: str = "track_file", pos: s
 
 def write_clean_tracks(gpx: DataFrame, output: str) -> DataFrame:
     """Writes the smoothed tracks as GPX and returns the per-file lengths."""
-    write_tracks(track_smooth(gpx), output)
-    return clean_tracks(gpx)
+    smoothed = track_smooth(gpx).checkpoint()
+    write_tracks(smoothed, output)
+    return clean_tracks(gpx, smoothed)

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from grist.functions.geo import EARTH_RADIUS_KM
+from grist.operators import cells, neighbours
 from grist.operators.fuzzy import similarity_join
-from grist.operators.models import knn_search, knn_vote
+from grist.operators.neighbours import knn_search, knn_vote, near_rows
 from grist.operators.spatial import nearest_site
 from grist.plans.movies import reconciled_ratings
 
@@ -101,3 +102,58 @@ def test_knn_equals_brute_force_with_ties(spark):
             counts[labels[tid]] = counts.get(labels[tid], 0) + 1
         best = min(counts, key=lambda lab: (-counts[lab], lab))
         assert votes[qid] == best
+
+
+@pytest.fixture
+def cells_met(monkeypatch):
+    """(visits, visits to every cell) of each search that a test runs."""
+    met = []
+
+    def counted(queries, held, needed, keep, plain=cells.visits):
+        visiting = plain(queries, held, needed, keep).checkpoint()
+        met.append((visiting.count(), queries.count() * len(held.pivots)))
+        return visiting
+
+    monkeypatch.setattr(neighbours, "visits", counted)
+    monkeypatch.setattr("grist.operators.fuzzy.visits", counted)
+    return met
+
+
+def test_knn_skips_far_blocks(spark, cells_met):
+    rng = np.random.default_rng(1)
+    centres = rng.uniform(0, 1000, (20, 3))
+    train = centres[rng.integers(0, 20, 2000)] + rng.normal(0, 5, (2000, 3))
+    train[:700] = train[0]  # many equal rows share one cell
+    asked = np.vstack([centres[rng.integers(0, 20, 100)] + rng.normal(0, 5, (100, 3)), train[0]])
+    tdf = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(train)], "id long, v array<double>")
+    qdf = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(asked)], "id long, v array<double>")
+    got = {(r.query_id, r["rank"]): r.neighbour_id for r in knn_search(qdf, tdf, "id", "id", "v", 15, query_block=32, train_block=40).collect()}
+    far = np.sqrt(((asked[:, None] - train) ** 2).sum(axis=2))
+    assert got == {(q, i + 1): t for q in range(101) for i, t in enumerate(np.lexsort((np.arange(2000), far[q]))[:15])}
+    assert sum(m for m, _ in cells_met) < 0.3 * cells_met[0][1]
+
+
+def test_far_points_meet_few_sites(spark, cells_met):
+    rng = np.random.default_rng(9)
+    # all sites lie in one country, and all points on other continents
+    sites = [(f"s{i}", float(rng.uniform(45, 55)), float(rng.uniform(5, 20))) for i in range(20_000)]
+    points = [(float(rng.uniform(-35, 20)), float(rng.uniform(-80, -40))) for _ in range(60)]
+    got = nearest_site(spark.createDataFrame(points, "latitude double, longitude double"),
+                               spark.createDataFrame(sites, "station string, latitude double, longitude double"), "station").collect()
+    assert sorted((r.latitude, r.longitude, r.station) for r in got) == sorted(w[:3] for w in brute_nearest(points, sites))
+    assert sum(m for m, _ in cells_met) < 0.5 * cells_met[0][1]
+
+
+def test_similar_strings_skip_blocks(spark, cells_met):
+    rng = random.Random(3)
+    canonical = list({"".join(rng.choice(a) for _ in range(rng.choice([4, 12, 40]))) for _ in range(200) for a in ("abcd", "mnop", "wxyz")})
+    dirty = ["".join(rng.choice(s + "q") if rng.random() < 0.1 else c for c in s) for s in rng.sample(canonical, 150)]
+    got = similarity_join(spark.createDataFrame([(d,) for d in dirty], "t string"), "t",
+                          spark.createDataFrame([(c,) for c in canonical], "t string"), "t", 0.8, dirty_block=64, canonical_block=16)
+    assert {(r["a"], r["b"], r["score"]) for r in got.collect()} == brute_matches(dirty, canonical, 0.8)
+    assert cells_met[0][0] < 0.5 * cells_met[0][1]
+
+
+def test_searches_of_empty_tables(spark):
+    none, some = spark.createDataFrame([], "id long, x array<double>"), spark.createDataFrame([(1, [1.0])], "id long, x array<double>")
+    assert near_rows(some, none, 3).count() == near_rows(none, some, 3).count() == 0

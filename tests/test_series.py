@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from grist.operators.kalman import KalmanModel, kalman_smooth
 from grist.operators.lowess import local_fits, lowess
-from grist.operators.series import KalmanModel, kalman_smooth, with_next, with_series_position
+from grist.operators.series import with_next, with_series_position
 from grist.plans import sensors
 from sequential_smoothers import kalman_rts, lowess as ref_lowess
 
@@ -58,6 +59,17 @@ def test_kalman_chunking_matches_sequential(series, chunk):
         np.testing.assert_allclose(mine, want, rtol=1e-9, atol=1e-9)
 
 
+def test_covariance_by_doubling_equals_single_steps():
+    model = KalmanModel(sensors.SENSOR_TRANSITION, np.diag(np.square(sensors.SENSOR_PROCESS_SD)), np.eye(4))
+    r = np.stack([np.diag([4.0, 9.0, 0.5, 0.0]), np.diag([1e-3, 1.0, 2.0, 1e6])])
+    p = model.first_covariance(r)
+    for k in range(1, 300):
+        ahead = model.f @ p @ model.f.T + model.q
+        p = ahead - ahead @ np.linalg.inv(ahead + r) @ ahead
+        if k in (1, 2, 3, 10, 255, 256, 299):
+            np.testing.assert_allclose(model.covariance_after(np.array([k, k]), r), p, rtol=1e-9, atol=1e-12)
+
+
 def test_kalman_single_point_is_its_update():
     model = KalmanModel(np.eye(2), np.eye(2) * 1e-8, np.eye(2))
     z = np.array([[45.0, -73.0]])
