@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.operators import features as feat
-from grist.operators import models
+from grist.operators.kmeans import kmeans_assign
+from grist.operators.models import pca_scores
 from grist.operators.reshape import column_range, crosstab
+from grist.operators.svm import linear_svm_predict
 from grist.sources.tables import read_table
 
 DIMS = 60
@@ -22,16 +24,15 @@ def _with_figures(years: DataFrame) -> DataFrame:
     return years.select("row_id", "city", F.array(*column_range(years, "tmax_01", "snwd_12").columns).alias("figures"))
 
 
-def classify_site(years: DataFrame, c: float = 0.1, tolerance: float = 0.03) -> DataFrame:
+def classify_site(years: DataFrame, c: float = 0.1) -> DataFrame:
     """City named by a linear support-vector classifier for each validation row and each unlabelled one.
 
     A quarter of the labelled rows, by ``row_id``, validate. Gaps, centre and scale come from the others alone.
-    Each city's model is fitted until a step improves its loss by less than ``tolerance`` of itself.
     """
     held_out = F.pmod("row_id", F.lit(4)) == 0
     rows = feat.standardize(_with_figures(years), "figures", DIMS, fit_rows=~_unlabelled() & ~held_out)
     train, test = rows.where(~_unlabelled() & ~held_out), rows.where(_unlabelled() | held_out)
-    return models.linear_svm_predict(train, test, "features", "city", c, tolerance=tolerance).select("row_id", "city", "prediction")
+    return linear_svm_predict(train, test, "features", "city", c).select("row_id", "city", "prediction")
 
 
 def classify_site_from(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,8 +49,8 @@ def write_classify_site(years: DataFrame, output: str) -> float | None:
 def cluster_sites(years: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
     """Labelled rows on their first two principal components, with one of ``k`` clusters of their unscaled figures."""
     rows = feat.impute_mean(_with_figures(years.where(~F.col("city").eqNullSafe(UNKNOWN))), "figures", DIMS, "filled")
-    placed = models.pca_scores(feat.min_max_scale(rows, "filled", DIMS, "scaled"), "scaled", DIMS, 2)
-    return models.kmeans_assign(placed, "filled", k, seed).select("row_id", "city", "pc1", "pc2", "cluster")
+    placed = pca_scores(feat.min_max_scale(rows, "filled", DIMS, "scaled"), "scaled", DIMS, 2)
+    return kmeans_assign(placed, "filled", k, seed).select("row_id", "city", "pc1", "pc2", "cluster")
 
 
 def cluster_sites_from(spark: SparkSession, tables: str) -> DataFrame:
