@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grist.llm.scratch import written
+from grist.llm.scratch import own_names, written
 from grist.llm.textblocks import script_word_bounds, text_blocks, window_hashes, word_hashes
 from grist.sources.tables import table_path
 
@@ -169,12 +169,12 @@ def without_items(documents: DataFrame, items: DataFrame, **options) -> DataFram
                      (s, p) -> struct(if(p.start > s.at, concat(s.kept, substring(text, cast(s.at + 1 as int), cast(p.start - s.at as int))), s.kept) as kept,
                                       greatest(s.at, p.end) as at),
                      s -> concat(s.kept, substring(text, cast(s.at + 1 as int))))""")
-    out = documents.join(places.withColumnRenamed("doc_id", "_id"), documents["doc_id"] == F.col("_id"), "left")
+    out = documents.toDF(*own_names(documents, ("doc_id", "text", "n_chars"))).join(places, "doc_id", "left")
     out = out.withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(text))
     if "n_chars" in documents.columns:
         count = F.when(F.col("places").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         out = out.withColumn("n_chars", count.cast(documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+    return out.select(*own_names(documents, ("doc_id", "text", "n_chars"))).toDF(*documents.columns)
 
 
 def find_items_from(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,8 +13,8 @@ so neither a text nor a group of copies has to be in one place.
    reach each other through these form a family.
 4. *Rounds*. Pairs are proposed, their overlaps counted in the cells (family, fragment), and links merged into
    components: first every class with the smallest one that shares a leading n-gram, then the members of each
-   smaller component with a few members of the largest one it touches, and last, in full, all candidate pairs
-   that still lie in different components and have enough n-grams that others share. Pairs inside a component can't change it and are never formed, so a
+   smaller component with a few members of the largest one it touches, and last, in full, all pairs that share a
+   leading n-gram, still lie in different components and have enough n-grams that others share. Pairs inside a component can't change it and are never formed, so a
    large group of near copies costs about its size, not its square.
 """
 
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from grist.llm.components import connected_components
-from grist.llm.scratch import shuffle_partitions, written
-from grist.llm.textblocks import shingle_sets
+from grist.llm.scratch import discard, shuffle_partitions, written
+from grist.llm.textblocks import mix, shingle_sets, slices
 from grist.sources.tables import table_path
 
 SIFTED_SHARE = 0.4
@@ -45,7 +45,11 @@ BOUND_PARTS = 32
 PAIRS_PER_ROW = 2
 MERGE_ROUNDS = 6
 
+#: bytes of text, or of n-grams, that a task turns into arrays at a time
+AT_ONCE = 8 << 20
+
 _POSTINGS = "fragment int, ngrams binary, ids binary, doc_id long, n_shingles long, own long"
+_FIGURES = "share int, ids binary, n binary, own binary, shared binary"
 
 
 def _sift_rows(size: int, percent: int, fragments: int):
@@ -54,9 +58,7 @@ def _sift_rows(size: int, percent: int, fragments: int):
     width = np.uint64(int(limit) // fragments + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in slices(whole, "text", AT_ONCE)):
             ids = batch.column(0).to_numpy()
             sets = list(shingle_sets(batch, "text", size))
             n = np.array([len(s) for s in sets], np.int64)
@@ -89,34 +91,61 @@ def _sift_rows(size: int, percent: int, fragments: int):
     return run
 
 
-def _shared_in_fragment(table: pa.Table) -> pa.Table:
-    """The figures of the texts dealt here, and how many n-grams of this fragment each text shares with another."""
-    packed = pc.is_null(table.column("doc_id"))
-    blobs, plain = table.filter(packed), table.filter(pc.invert(packed))
-    grams = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in blobs.column("ngrams"))])
-    ids = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64) for x in blobs.column("ids"))])
-    order = np.argsort(grams, kind="stable")
-    grams, ids = grams[order], ids[order]
-    same = grams[1:] == grams[:-1]
-    shared = (np.r_[same, False] | np.r_[False, same])[:len(ids)]
-    texts, times = np.unique(ids[shared & (ids >= 0)], return_counts=True)
-    k, m = plain.num_rows, len(texts)
-    return pa.table({name: pa.chunked_array([*table_part.chunks, pa.array(more, pa.int64())]) for name, table_part, more in (
-        ("doc_id", plain.column("doc_id"), texts), ("n_shingles", plain.column("n_shingles"), [None] * m),
-        ("own", plain.column("own"), [None] * m), ("shared", pa.chunked_array([pa.nulls(k, pa.int64())]), times))})
+def _arrays(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    """The packed arrays of a column, one behind the other."""
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in table.column(column))])
+
+
+def _shared_in_fragment(shares: int):
+    """The figures of the texts dealt here, and how many n-grams of this fragment each text shares with another.
+
+    They leave in packed arrays, one for each share of the texts, not in a row per text and fragment.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        packed = pc.is_null(table.column("doc_id"))
+        blobs, plain = table.filter(packed), table.filter(pc.invert(packed))
+        grams, ids = _arrays(blobs, "ngrams", np.uint64), _arrays(blobs, "ids", np.int64)
+        order = np.argsort(grams, kind="stable")
+        grams, ids = grams[order], ids[order]
+        same = grams[1:] == grams[:-1]
+        shared = (np.r_[same, False] | np.r_[False, same])[:len(ids)]
+        texts, times = np.unique(ids[shared & (ids >= 0)], return_counts=True)
+        none = np.zeros(len(texts), np.int64)
+        own = plain.column("own").to_numpy()
+        columns = [np.r_[plain.column("doc_id").to_numpy(), texts], np.r_[plain.column("n_shingles").to_numpy(), none - 1],
+                   np.r_[own, none], np.r_[np.zeros(len(own), np.int64), times]]
+        share = (mix(columns[0].astype(np.uint64)) % np.uint64(shares)).astype(np.int32)
+        order = np.argsort(share, kind="stable")
+        dealt, first = np.unique(share[order], return_index=True)
+        ends = [*first[1:], len(order)]
+        return pa.table([pa.array(dealt), *(pa.array([c[order[i:j]].tobytes() for i, j in zip(first, ends)], pa.binary()) for c in columns)],
+                        names=["share", "ids", "n", "own", "shared"])
+
+    return run
+
+
+def _scores(table: pa.Table) -> pa.Table:
+    """The figures of each text of a share, put together."""
+    ids, at = np.unique(_arrays(table, "ids", np.int64), return_inverse=True)
+    n, own, shared = (_arrays(table, c, np.int64) for c in ("n", "own", "shared"))
+    most, allowed, total = np.zeros(len(ids), np.int64), np.full(len(ids), np.iinfo(np.int64).min), np.zeros(len(ids), np.int64)
+    figures = n >= 0
+    np.maximum.at(most, at[figures], n[figures])
+    np.maximum.at(allowed, at[figures], own[figures])
+    np.add.at(total, at, shared)
+    return pa.table({"doc_id": ids, "n_shingles": most, "score": allowed + total})
 
 
 def sift(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, score) of every text; only those with a score of 0 or more can have a link."""
     parts = shuffle_partitions(texts.sparkSession)
-    return (texts.mapInArrow(_sift_rows(size, percent, parts), _POSTINGS).groupBy("fragment")
-            .applyInArrow(_shared_in_fragment, "doc_id long, n_shingles long, own long, shared long").groupBy("doc_id")
-            .agg(F.max("n_shingles").alias("n_shingles"), (F.max("own") + F.coalesce(F.sum("shared"), F.lit(0))).alias("score")))
+    return (texts.mapInArrow(_sift_rows(size, percent, parts), _POSTINGS).groupBy("fragment").applyInArrow(_shared_in_fragment(parts), _FIGURES)
+            .groupBy("share").applyInArrow(_scores, "doc_id long, n_shingles long, score long"))
 
 
 def _packed_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text", AT_ONCE)):
             sets = [s.tobytes() for s in shingle_sets(batch, "text", size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "ngrams"])
 
@@ -124,7 +153,7 @@ def _packed_sets(size: int):
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, "ngrams", AT_ONCE)):
         sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
         if sets:
             n = np.array([len(s) for s in sets], np.int64)
@@ -216,6 +245,7 @@ def _components_of_classes(classes: DataFrame, percent: int, cell_ngrams: int, r
     # two sets have no more in common than the lesser count of each part allows
     most = "aggregate(zip_with(s, t, (x, y) -> least(x, y)), 0, (sum, x) -> sum + x)"
     links, before = written(count_links(nearest.join(of_a, "a"), segments, percent), "ngram-links"), None
+    found = [links]
     for turn in range(rounds + 1):
         root = connected_components(links).withColumnRenamed("node", "doc_id")
         now = member.join(root, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
@@ -227,21 +257,27 @@ def _components_of_classes(classes: DataFrame, percent: int, cell_ngrams: int, r
         last = turn == rounds or left <= PAIRS_PER_ROW * held or (before is not None and left > before / 2)
         before = left
         if last:
-            open_lists = meets.join(parted.select("ngram"), "ngram")
-            touching = (open_lists.join(open_lists.select("ngram", F.col("root").alias("other")), "ngram")
-                        .where("root < other").select("root", "other").distinct())
-            to = now.select(F.col("root").alias("other"), F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("s").alias("t"))
+            # only sets that share a leading n-gram can link: those outside the greatest component of its list with all others
+            lists = lead.select("ngram", "doc_id").join(now.select("doc_id", "root"), "doc_id")
+            few = lists.join(parted.select("ngram", "other"), "ngram").where("root <> other").select("ngram", F.col("doc_id").alias("a"), F.col("root").alias("mine"))
+            met = few.join(lists.withColumnRenamed("doc_id", "b"), "ngram").where("mine <> root").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            proposed = (now.withColumnRenamed("doc_id", "a").join(met.distinct(), "a")
+                        .join(now.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("s").alias("t")), "b"))
         else:
             touching = (meets.join(parted.select("ngram", "other", "most"), "ngram").where("root <> other")
                         .groupBy("root").agg(F.max_by("other", F.struct("most", "other")).alias("other")))
             draws = [F.min(F.struct(F.xxhash64("doc_id", F.lit(turn), F.lit(i)), "doc_id", "n", "s")) for i in range(DELEGATES)]
             drawn = F.array_distinct(F.transform(F.array(*draws), lambda d: F.struct(d["doc_id"].alias("b"), d["n"].alias("m"), d["s"].alias("t"))))
             to = now.groupBy(F.col("root").alias("other")).agg(drawn.alias("drawn")).select("other", F.inline("drawn"))
-        pairs = (now.withColumnRenamed("doc_id", "a").join(touching, "root").join(to, "other")
-                 .where(f"100 * least(n, m) >= {percent} * greatest(n, m)").where(F.expr(f"100 * {most} >= {percent} * (n + m - {most})")).select("a", "b", "family", "frags"))
-        links = links.union(written(count_links(pairs, segments, percent), "ngram-links"))
+            proposed = now.withColumnRenamed("doc_id", "a").join(touching, "root").join(to, "other")
+        pairs = (proposed.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").where(F.expr(f"100 * {most} >= {percent} * (n + m - {most})")).select("a", "b", "family", "frags"))
+        found.append(written(count_links(pairs, segments, percent), "ngram-links"))
+        links = links.union(found[-1])
+        discard(now)
         if last:
-            return connected_components(links)
+            components = connected_components(links)
+            discard(lead, star, segments, member, *found)
+            return components
 
 
 def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75, cell_ngrams: int = CELL_NGRAMS,
@@ -268,6 +304,8 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75, cel
     root = _components_of_classes(firsts, percent, cell_ngrams, rounds)
     member = (copies.join(root.withColumnRenamed("node", "class"), "class", "left")
               .select("doc_id", F.coalesce("root", "class").alias("component_id")))
+    member = written(member, "ngram-components")
+    discard(packed)
     return figures.join(member, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grist.llm.scratch import written
+from grist.llm.scratch import own_names, written
 from grist.llm.text_figures import FIGURES, text_figures
 from grist.llm.textblocks import text_blocks
 from grist.sources.tables import table_path
@@ -168,13 +168,15 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 
 
 def kept_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that the rules keep, with their columns as they were.
+    """The rows of ``documents`` that the rules keep, with their columns as they were, whatever their names.
 
-    Texts are read twice, once for the estimates and once to be judged, and never shuffled.
+    Texts are read twice, once for the estimates and once to be judged, and never shuffled. NULL and empty texts have no
+    words and go; repeated rows are judged alike, and an empty table stays empty.
     """
     texts = documents.select(*GROUP, "text")
     estimates = core_estimates(with_figures(texts, list(GROUP)))
-    return judged(with_figures(documents, documents.columns), estimates).where("kept").select(*documents.columns)
+    renamed = documents.toDF(*own_names(documents, (*GROUP, "text")))
+    return judged(with_figures(renamed, renamed.columns), estimates).where("kept").select(*renamed.columns).toDF(*documents.columns)
 
 
 def quality_verdicts_from(spark: SparkSession, tables: str) -> DataFrame:

@@ -249,5 +249,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def remove_repeats_from(spark: SparkSession, tables: str) -> DataFrame:
-    """What removing repeated strings of 400 bytes does to all documents."""
-    return remove_repeats(spark.read.parquet(table_path(tables, "documents"))).drop("kept")
+    """What removing repeated strings of 400 bytes does to all documents, with the text that is left."""
+    rest = remove_repeats(spark.read.parquet(table_path(tables, "documents")))
+    # a character cut in two becomes a replacement character
+    return rest.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

@@ -30,3 +30,8 @@ def discard(*tables: DataFrame) -> None:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def own_names(table: DataFrame, used: tuple[str, ...]) -> list[str]:
+    """Names for the columns of ``table`` that clash with nothing; the ``used`` ones keep theirs."""
+    return [name if name in used else f"_column_{i}" for i, name in enumerate(table.columns)]

@@ -74,6 +74,16 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_B
         first = last
 
 
+def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of ``column`` each; a row with more is a part of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    first, done = 0, 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield batch.slice(first, last - first)
+        first, done = last, int(ends[last - 1])
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of word bytes, by default all but white space; none crosses into the next text."""
     inside = in_word[data]

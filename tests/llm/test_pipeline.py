@@ -26,3 +26,22 @@ def test_every_decision_takes_effect(spark, tmp_path, words):
     assert all(rows[i].text == texts[i] and rows[i].n_chars == len(texts[i]) for i in range(10, 40))
     codec = ByteBpe(read_ranks())
     assert all(r.token_ids == codec.encode(r.text) for r in rows.values())
+
+
+def test_extra_columns_repeated_rows_and_empty_table(spark, tmp_path, words):
+    texts = {i: " ".join(words(120)) for i in range(30)}
+    rows = documents(spark, texts)
+    extra = ("kept", "core", "places", "_id", "base_failed", "row", "group_0")
+    for name in extra:
+        rows = rows.selectExpr(f"concat('{name} ', doc_id) `{name}`", "*")
+    items = spark.createDataFrame([(0, " ".join(texts[3].split()[20:40]))], "item_id long, text string")
+    for folder, table in (("some", rows.union(rows.where("doc_id < 5"))), ("none", rows.limit(0))):
+        table.write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        items.write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
+    out = run(spark, f"{tmp_path}/some")
+    assert out.columns == [*rows.columns, "token_ids"]
+    found = out.collect()
+    # repeated rows have one doc_id and can't be told apart: all of them stay
+    assert sorted(r.doc_id for r in found) == sorted([*range(30), *range(5)])
+    assert all(r[name] == f"{name} {r.doc_id}" for r in found for name in extra)
+    assert run(spark, f"{tmp_path}/none").count() == 0
