@@ -13,7 +13,7 @@ from grist.llm.decontamination import without_items
 from grist.llm.ngram_join import ngram_components
 from grist.llm.personal_data import mask_personal_data
 from grist.llm.quality import kept_documents
-from grist.llm.scratch import written
+from grist.llm.scratch import discard, written
 from grist.sources.tables import table_path
 
 
@@ -50,7 +50,8 @@ STAGES = [("quality rules", keep_good_texts), ("near copies", keep_one_of_near_c
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """Applies all stages to the documents of a folder of tables."""
-    docs = spark.read.parquet(table_path(tables, "documents"))
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables), name.replace(" ", "-"))
+    docs = written(STAGES[0][1](spark, spark.read.parquet(table_path(tables, "documents")), tables), "documents")
+    for name, stage in STAGES[1:]:
+        done, docs = docs, written(stage(spark, docs, tables), name.replace(" ", "-"))
+        discard(done)
     return docs
