@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,7 +23,8 @@ from grist.sources.tables import table_path
 
 KINDS = ("email", "ip", "card", "phone")
 
-LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*\Z")
+#: everything up to the last character that can't stand before the sign of an address
+BEFORE_ADDRESS = re.compile(r".*[^A-Za-z0-9._%+-]", re.DOTALL)
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
@@ -57,8 +59,9 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         start, reach = at, 64
         while start > end:
             low = max(end, at - reach)
-            start = LOCAL_PART.search(text, low, at).start()
-            if start > low:
+            other = BEFORE_ADDRESS.match(text, low, at)
+            start = other.end() if other else low
+            if other:
                 break
             reach *= 4
         domain = DOMAIN.match(text, at + 1) if start < at else None
@@ -138,9 +141,15 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
         edits = [(m.start(), m.end(), new(m)) for m in pattern.finditer(out.text)]
         if edits:
             out.replace(edits)
-    held = {kind: [(a, b) for a, k, b in plain if k == kind] for kind in range(len(KINDS))}
+    # plain spans of one kind don't overlap, so only the last one that starts in time can hold another
+    starts, ends = ([[span[i] for span in plain if span[1] == kind] for kind in range(len(KINDS))] for i in (0, 2))
+
+    def held(start: int, kind: int, end: int) -> bool:
+        at = bisect_right(starts[kind], start) - 1
+        return at >= 0 and end <= ends[kind][at]
+
     spans = [(out.start[a], kind, out.end[b - 1]) for a, kind, b in plain_spans(out.text)]
-    return [s for s in spans if not any(a <= s[0] and s[2] <= b for a, b in held[s[1]])]
+    return [s for s in spans if not held(*s)]
 
 
 def all_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
@@ -190,7 +199,10 @@ def masked(text: str) -> str:
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """``documents`` with every identifier in ``text`` masked, and ``n_chars``, if there, counted anew."""
+    """``documents`` with every identifier in ``text`` masked, and ``n_chars``, if there, counted anew.
+
+    NULL stays NULL, an empty text empty, and other columns as they are. Rows are handled alone, repeated ones alike.
+    """
     at = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from llm_tables import documents
@@ -78,3 +79,14 @@ def test_masking(spark):
     assert masked("to ivan.petrоv@example.com now") == "to <email> now"
     rows = {r.doc_id: r for r in mask_personal_data(documents(spark, {1: "a@b.cc!", 2: None})).collect()}
     assert (rows[1].text, rows[1].n_chars, rows[2].text) == ("<email>!", 8, None)
+
+
+def test_very_long_texts_take_time_in_proportion():
+    # made-up addresses; each of these texts would take minutes if its length counted twice
+    runs = ("a" * 999 + "!" + "b" * 9_000) * 100 + "@x"
+    many = "user@example.com " * 100_000 + "jane (at) example (dot) org"
+    begin = time.process_time()
+    assert all_spans("a" * 1_000_000 + " " + "b" * 100_000 + "@example.com")[0] == [(1_000_001, 0, 1_100_013)]
+    assert all_spans(runs)[1] == []
+    assert len(all_spans(many)[1]) == 100_001
+    assert time.process_time() - begin < 30
