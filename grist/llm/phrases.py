@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +66,23 @@ def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block += 1
 
 
+def _packed(array: np.ndarray) -> bytes:
+    """The first bytes of all elements, then their second ones and so on, compressed: most high bytes are equal."""
+    return zstandard.ZstdCompressor(level=1).compress(array.view(np.uint8).reshape(-1, array.itemsize).T.tobytes())
+
+
+def _unpacked(value: pa.BinaryScalar, kind: type) -> np.ndarray:
+    if not value.is_valid:
+        return np.zeros(0, kind)
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(value.as_buffer()), np.uint8)
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _with_block(block: int, groups: list[pa.Array], arrays: list[np.ndarray]) -> list[pa.Array]:
     """Columns with a row for each group, and a last row that holds the arrays of the whole block."""
     rows = len(groups[0])
     return [pa.array(np.full(rows + 1, block)), *(pa.concat_arrays([g, pa.nulls(1, g.type)]) for g in groups),
-            *(pa.concat_arrays([pa.nulls(rows, pa.binary()), pa.array([a.tobytes()], pa.binary())]) for a in arrays)]
+            *(pa.concat_arrays([pa.nulls(rows, pa.binary()), pa.array([_packed(a) if len(a) else None], pa.binary())]) for a in arrays)]
 
 
 def _phrases_at(words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,13 +102,13 @@ def _relation(length: int) -> str:
     return f"block long, code int, {', '.join(f'{c} long' for c in _columns(length))}, n long, words binary, ids binary, starts binary"
 
 
-def _longer(length: int):
+def _longer(length: int, last: bool):
     """Takes a block's relation of phrases one word shorter and what is known of them, gives the one of ``length`` words."""
     def run(block: pa.Table) -> pa.Table:
         whole = pc.is_valid(block.column("words"))
         state, told = block.filter(whole), block.filter(pc.invert(whole))
         codes = told.column("code").to_numpy()
-        words = np.frombuffer(state.column("words")[0].as_buffer(), np.int32)
+        words = _unpacked(state.column("words")[0], np.int32)
         if length == 2:
             # told: ids of the frequent words; one more entry stands for a gap, whose code is -1
             ids = told.column("id").to_numpy()
@@ -105,8 +118,8 @@ def _longer(length: int):
             frequent = words >= 0
         else:
             # told: phrases that are rare
-            ids = np.frombuffer(state.column("ids")[0].as_buffer(), np.int64)
-            frequent = np.unpackbits(np.frombuffer(state.column("starts")[0].as_buffer(), np.uint8), count=len(words)).astype(bool)
+            ids = _unpacked(state.column("ids")[0], np.int64)
+            frequent = np.unpackbits(_unpacked(state.column("starts")[0], np.uint8), count=len(words)).astype(bool)
             at = np.flatnonzero(frequent)
             found, examples, _ = _phrases_at(words, at, length - 1)
             rare = np.zeros(len(examples), bool)
@@ -115,16 +128,18 @@ def _longer(length: int):
         starts = frequent & np.r_[frequent[1:], False]
         _, examples, times = _phrases_at(words, np.flatnonzero(starts), length)
         groups = [pa.array(np.arange(len(examples), dtype=np.int32)), *(pa.array(ids[words[examples + i]]) for i in range(length)), pa.array(times)]
-        return pa.Table.from_arrays(_with_block(block.column("block")[0].as_py(), groups, [words, ids, np.packbits(starts)]),
+        # nothing extends the longest phrases
+        arrays = [words[:0]] * 3 if last else [words, ids, np.packbits(starts)]
+        return pa.Table.from_arrays(_with_block(block.column("block")[0].as_py(), groups, arrays),
                                     names=["block", "code", *_columns(length), "n", "words", "ids", "starts"])
 
     return run
 
 
-def _extended(relation: DataFrame, known: DataFrame, length: int) -> DataFrame:
+def _extended(relation: DataFrame, known: DataFrame, length: int, last: bool) -> DataFrame:
     """The relation of phrases of ``length`` words, from the one of shorter ones and the codes ``known`` for its blocks."""
     state = relation.where("words is not null").select("block", "words", *(["ids", "starts"] if length > 2 else []))
-    return state.unionByName(known, allowMissingColumns=True).groupBy("block").applyInArrow(_longer(length), _relation(length))
+    return state.unionByName(known, allowMissingColumns=True).groupBy("block").applyInArrow(_longer(length, last), _relation(length))
 
 
 def frequent_phrases(documents: DataFrame, longest: int, min_count: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -135,7 +150,7 @@ def frequent_phrases(documents: DataFrame, longest: int, min_count: int) -> tupl
     """
     texts = documents.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     relation = written(texts.mapInArrow(_word_places, _WORDS), "phrase-places")
-    groups = relation.where("words is null")
+    groups = relation.where("code is not null")
     totals = written(groups.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
     words = groups.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
     tables = [written(words.select(F.monotonically_increasing_id().alias("w0"), "lang", F.array("word").alias("words"), "f",
@@ -143,10 +158,10 @@ def frequent_phrases(documents: DataFrame, longest: int, min_count: int) -> tupl
     ids = tables[0].select("lang", F.col("words")[0].alias("word"), F.col("w0").alias("id"))
     known = groups.join(ids, ["lang", "word"]).select("block", "code", "id")
     for length in range(2, longest + 1):
-        longer = written(_extended(relation, known, length), "phrase-places")
+        longer = written(_extended(relation, known, length, length == longest), "phrase-places")
         discard(relation)
         relation, keys = longer, _columns(length)
-        groups = relation.where("words is null")
+        groups = relation.where("code is not null")
         counted = written(groups.groupBy(*keys).agg(F.sum("n").alias("f")).where(F.col("f") >= min_count), "phrase-counts")
         start = tables[-1].select(*keys[:-1], "lang", F.col("words").alias("first"), "heads")
         end = tables[-1].select(*(F.col(c).alias(d) for c, d in zip(keys, keys[1:])), F.col("words").alias("last"), "tails")

@@ -79,5 +79,12 @@ def test_blocks_do_not_change_counts(spark, words, monkeypatch):
     assert total == want
 
 
+def test_blocks_without_frequent_words(spark, words):
+    rows = [(i, "so it goes", "en", "web", 0) for i in range(12)]
+    rare = documents(spark, {100 + i: f"{w} once" for i, w in enumerate(words(4))}).coalesce(1)
+    got = collocations(spark.createDataFrame(rows, DOCUMENTS).coalesce(1).union(rare)).collect()
+    assert [(r.phrase, r.a, r.n, r.score) for r in got] == [("so it goes", 12, 44, 1_000_000)]
+
+
 def test_empty_table(spark):
     assert collocations(documents(spark, [])).count() == 0
