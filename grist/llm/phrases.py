@@ -149,7 +149,7 @@ def frequent_phrases(documents: DataFrame, longest: int, min_count: int) -> tupl
     with (``heads``, from one word to all) and ends with (``tails``).
     """
     texts = documents.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    relation = written(texts.mapInArrow(_word_places, _WORDS), "phrase-places")
+    relation = written(texts.mapInArrow(_word_places, _WORDS), "phrase-places", "zstd")
     groups = relation.where("code is not null")
     totals = written(groups.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
     words = groups.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
@@ -158,7 +158,7 @@ def frequent_phrases(documents: DataFrame, longest: int, min_count: int) -> tupl
     ids = tables[0].select("lang", F.col("words")[0].alias("word"), F.col("w0").alias("id"))
     known = groups.join(ids, ["lang", "word"]).select("block", "code", "id")
     for length in range(2, longest + 1):
-        longer = written(_extended(relation, known, length, length == longest), "phrase-places")
+        longer = written(_extended(relation, known, length, length == longest), "phrase-places", "zstd")
         discard(relation)
         relation, keys = longer, _columns(length)
         groups = relation.where("code is not null")
