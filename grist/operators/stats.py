@@ -167,6 +167,35 @@ def chi_square_2x2(a: Column, b: Column, c: Column, d: Column, correction: bool
     return stat, chi2_upper_p(stat, F.lit(1.0))
 
 
+def contingency_test(df: DataFrame, row: str, column: str, count: str) -> DataFrame:
+    """Chi-square test of independence of two categories with any number of values, and how far each cell stands out.
+
+    Returns row, column, observed, expected, residual, df, statistic and p_value for every pair of a row and a column
+    value, also where none was counted. ``expected`` comes from the margins, ``residual`` is the difference in standard
+    errors. The last three columns are the same everywhere. Two by two tables get Yates' correction; a p-value under
+    1e-12 is given as 0. With a single row or column value nothing can depend, and the test is NULL. NULL values are left out.
+    """
+    cells = df.where(F.col(row).isNotNull() & F.col(column).isNotNull()).groupBy(row, column).agg(F.sum(count).cast("long").alias("observed"))
+    rows = cells.groupBy(row).agg(F.sum("observed").alias("__r"))
+    margin = cells.groupBy(column).agg(F.sum("observed").alias("__c"))
+    # both of these have one row
+    whole = margin.agg(F.collect_list(F.struct(column, "__c")).alias("__columns"), F.sum("__c").alias("__n"))
+    free = rows.agg((F.count("*") - 1).alias("__rows"))
+    crossed = rows.crossJoin(whole.crossJoin(free)).select(row, "__r", "__n", (F.col("__rows") * (F.size("__columns") - 1)).alias("df"), F.inline("__columns"))
+    expected = F.try_divide(F.col("__r").cast("double") * F.col("__c"), F.col("__n"))
+    table = (crossed.join(cells, [row, column], "left").withColumn("observed", F.coalesce("observed", F.lit(0))).withColumn("expected", expected))
+    off = F.abs(F.col("observed") - F.col("expected"))
+    off = F.when(F.col("df") == 1, F.greatest(off - 0.5, F.lit(0.0))).otherwise(off)
+    statistic = table.agg(F.sum(F.try_divide(off * off, F.col("expected"))).alias("__s"))
+    error = F.sqrt(F.col("expected") * (1 - F.col("__r") / F.col("__n")) * (1 - F.col("__c") / F.col("__n")))
+    tested = F.col("df") > 0
+    p = chi2_upper_p(F.col("__s"), F.col("df"))
+    return table.crossJoin(statistic).select(
+        row, column, "observed", "expected", F.when(tested, F.try_divide(F.col("observed") - F.col("expected"), error)).alias("residual"),
+        F.col("df").cast("long").alias("df"), F.when(tested, F.col("__s")).alias("statistic"),
+        F.when(tested, F.when(p < 1e-12, 0.0).otherwise(p)).alias("p_value"))
+
+
 # --------------------------------------------------------------------- linear trend
 
 def linear_trend(df: DataFrame, x: str | Column, y: str | Column, by: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ a pandas UDF over the pair rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -79,32 +80,38 @@ def _tukey_tail(q: pd.Series, k: pd.Series, dof: pd.Series, level: pd.Series) ->
     return pd.DataFrame({"p_adj": p_out, "q_crit": q_out})
 
 
-def _group_figures(df: DataFrame, group: str, value: str) -> DataFrame:
+def _group_figures(df: DataFrame, group: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group: n, m (mean), v (variance), and over all groups k, big_n (rows) and ss (squares within groups)."""
     rows = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-    stats = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(value).cast("double")).alias("m"),
-                                    F.var_samp(F.col(value).cast("double")).alias("v"))
+    stats = rows.groupBy(*by, group).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(value).cast("double")).alias("m"),
+                                         F.var_samp(F.col(value).cast("double")).alias("v"))
     # k rows only: the pooled figures are windows over the whole (tiny) group table.
-    everything = Window.partitionBy()
+    everything = Window.partitionBy(*by)
     return stats.withColumns({
         "k": F.count(F.lit(1)).over(everything), "big_n": F.sum("n").over(everything),
         "ss": F.sum(F.coalesce((F.col("n") - 1) * F.col("v"), F.lit(0.0))).over(everything)})
 
 
-def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> DataFrame:
-    """Every pair of groups (group1 < group2): meandiff, p_adj, lower, upper, reject."""
-    stats = _group_figures(df, group, value)
-    a = stats.select(F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("m").alias("m1"), "k", "big_n", "ss")
-    b = stats.select(F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("m").alias("m2"))
-    pairs = a.join(b, F.col("group1") < F.col("group2"))
+def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
+    """Every pair of groups (group1 < group2): meandiff, p_adj, lower, upper, reject.
+
+    With ``by``, rows that differ in these columns are tested apart, and the columns come first.
+    """
+    stats = _group_figures(df, group, value, by)
+    a = stats.select(*by, F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("m").alias("m1"), "k", "big_n", "ss")
+    b = stats.select(*(F.col(c).alias(f"__{c}") for c in by), F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("m").alias("m2"))
+    alike = F.col("group1") < F.col("group2")
+    for c in by:
+        alike = alike & F.col(c).eqNullSafe(F.col(f"__{c}"))
+    pairs = a.join(b, alike)
     dof = (F.col("big_n") - F.col("k")).cast("double")
     mse = F.try_divide(F.col("ss"), dof)
     se = F.sqrt(mse / 2 * (F.lit(1.0) / F.col("n1") + F.lit(1.0) / F.col("n2")))
     meandiff = F.col("m2") - F.col("m1")
     q = F.try_divide(F.abs(meandiff), se)
     tail = _tukey_tail(q, F.col("k"), dof, F.lit(1.0 - alpha))
-    out = pairs.select("group1", "group2", meandiff.alias("meandiff"), se.alias("__se"), tail.alias("__t"))
-    return out.select("group1", "group2", "meandiff", F.col("__t.p_adj").alias("p_adj"),
+    out = pairs.select(*by, "group1", "group2", meandiff.alias("meandiff"), se.alias("__se"), tail.alias("__t"))
+    return out.select(*by, "group1", "group2", "meandiff", F.col("__t.p_adj").alias("p_adj"),
                       (F.col("meandiff") - F.col("__t.q_crit") * F.col("__se")).alias("lower"),
                       (F.col("meandiff") + F.col("__t.q_crit") * F.col("__se")).alias("upper"),
                       (F.col("__t.p_adj") < alpha).alias("reject"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from grist.functions.text import file_hour
 from grist.operators.aggregates import rows_at_group_max
@@ -159,3 +160,41 @@ def approx_distinct_titles(counts: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_distinct_titles_from(spark: SparkSession, tables: str) -> DataFrame:
     return approx_distinct_titles(read_table(spark, tables, "pagecounts", "file_name", "language", "title"))
+
+
+def trending_pages(counts: DataFrame, top: int = 10) -> DataFrame:
+    """Per day and language, the ``top`` titles that gained the most views since the day before, ties kept.
+
+    Days whose day before has no line at all are left out, as nothing can be said about them.
+    """
+    day = F.to_date(F.substring("hour", 1, 8), "yyyyMMdd")
+    views = with_hour(counts).where(F.col("hour").isNotNull()).groupBy(day.alias("day"), "language", "title").agg(
+        F.coalesce(F.sum("requests"), F.lit(0)).alias("views"))
+    days = views.select(F.date_add("day", 1).alias("day")).distinct()
+    before = views.select(F.date_add("day", 1).alias("day"), "language", "title", F.col("views").alias("views_before"))
+    rise = F.col("views") - F.col("views_before")
+    risen = (views.join(days, "day", "left_semi").join(before, ["day", "language", "title"], "left")
+             .withColumn("views_before", F.coalesce("views_before", F.lit(0))).withColumn("rise", rise).where("rise > 0"))
+    # first in shares of a language, so that no task has to rank all of its titles
+    share = F.pmod(F.xxhash64("title"), F.lit(64))
+    for by in (["day", "language", share], ["day", "language"]):
+        risen = risen.withColumn("rank", F.rank().over(Window.partitionBy(*by).orderBy(F.desc("rise")))).where(F.col("rank") <= top)
+    return risen.select("day", "language", "title", "views", "views_before", "rise", "rank")
+
+
+def trending_pages_from(spark: SparkSession, tables: str) -> DataFrame:
+    return trending_pages(read_table(spark, tables, "pagecounts", "file_name", "language", "title", "requests"))
+
+
+TRENDING_PAGES_SQL = """
+WITH v AS (
+  SELECT strptime(regexp_extract(file_name, '([0-9]{8})-[0-9]{2}', 1), '%Y%m%d')::DATE AS day, language, title,
+         coalesce(sum(requests), 0)::BIGINT AS views
+  FROM pagecounts WHERE regexp_matches(file_name, '[0-9]{8}-[0-9]{2}') GROUP BY 1, 2, 3),
+r AS (
+  SELECT v.day, v.language, v.title, v.views, coalesce(b.views, 0) AS views_before, v.views - coalesce(b.views, 0) AS rise
+  FROM v LEFT JOIN v b ON b.day = v.day - 1 AND b.language = v.language AND b.title = v.title
+  WHERE v.day - 1 IN (SELECT day FROM v))
+SELECT *, rank() OVER (PARTITION BY day, language ORDER BY rise DESC)::INTEGER AS rank FROM r WHERE rise > 0
+QUALIFY rank <= 10
+"""

@@ -10,6 +10,7 @@ from grist.operators.kmeans import kmeans_assign
 from grist.operators.models import pca_scores
 from grist.operators.reshape import column_range, crosstab
 from grist.operators.svm import linear_svm_predict
+from grist.operators.tukey import tukey_hsd
 from grist.sources.tables import read_table
 
 DIMS = 60
@@ -62,3 +63,19 @@ def write_cluster_sites(years: DataFrame, output: str, k: int = 10) -> None:
     placed = cluster_sites(years, k).checkpoint()
     placed.write.mode("overwrite").option("header", True).csv(f"{output}/rows")
     crosstab(placed, "city", "cluster", range(k)).orderBy("city").write.mode("overwrite").option("header", True).csv(f"{output}/counts")
+
+
+def alike_cities(years: DataFrame) -> DataFrame:
+    """Per calendar month, every pair of cities with the difference of their mean maximum temperatures in °C.
+
+    ``alike`` says that the 95 % interval of Tukey's test, made for each month on its own, holds 0.
+    """
+    months = ", ".join(f"{m}, tmax_{m:02d}" for m in range(1, 13))
+    values = years.where(~_unlabelled()).selectExpr("city", f"stack(12, {months}) as (month, tenths)").where("not isnan(tenths)")
+    pairs = tukey_hsd(values.withColumn("degrees", F.col("tenths") / 10), "city", "degrees", by=["month"])
+    return pairs.select("month", F.col("group1").alias("city1"), F.col("group2").alias("city2"), "meandiff", "lower", "upper",
+                        ((F.col("lower") <= 0) & (F.col("upper") >= 0)).alias("alike"))
+
+
+def alike_cities_from(spark: SparkSession, tables: str) -> DataFrame:
+    return alike_cities(read_table(spark, tables, "climate_years"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grist.functions.distributions import chi2_upper_p, f_upper_p, normal_two_sided_p, t_two_sided_p
 from grist.operators.histogram import equal_width_histogram
-from grist.operators.stats import chi_square_2x2, levene_median, linear_trend, mann_whitney, normality_test, two_sample_t
+from grist.operators.stats import chi_square_2x2, contingency_test, levene_median, linear_trend, mann_whitney, normality_test, two_sample_t
 from grist.operators.tukey import studentized_range_cdf, studentized_range_quantile, tukey_hsd
 
 
@@ -53,6 +53,39 @@ def test_chi_square_yates_on_known_table(spark):
     assert empty["s"] is None
 
 
+def test_contingency_table_with_an_empty_cell(spark):
+    table = np.array([[10, 20, 30, 5], [6, 9, 15, 0], [12, 18, 7, 11]])
+    df = spark.createDataFrame([(f"r{i}", j, int(n)) for (i, j), n in np.ndenumerate(table) if n] + [(None, 1, 5)], "r string, c int, n long")
+    rows = {(x.r, x.c): x for x in contingency_test(df, "r", "c", "n").collect()}
+    expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+    assert len(rows) == 12 and rows["r1", 3].observed == 0
+    for (i, j), e in np.ndenumerate(expected):
+        x = rows[f"r{i}", j]
+        error = math.sqrt(e * (1 - table[i].sum() / table.sum()) * (1 - table[:, j].sum() / table.sum()))
+        assert (x.expected, x.residual, x.df) == (pytest.approx(e), pytest.approx((table[i, j] - e) / error), 6)
+        assert x.statistic == pytest.approx(((table - expected) ** 2 / expected).sum())
+        # with six degrees of freedom the tail has a closed form
+        h = x.statistic / 2
+        assert x.p_value == pytest.approx(math.exp(-h) * (1 + h + h * h / 2))
+
+
+def test_contingency_table_of_two_by_two_and_of_one_row(spark):
+    two = contingency_test(spark.createDataFrame([("a", 0, 10), ("a", 1, 20), ("b", 0, 20), ("b", 1, 10)], "r string, c int, n long"), "r", "c", "n").first()
+    assert (two.df, two.statistic) == (1, pytest.approx(5.4))
+    one = contingency_test(spark.createDataFrame([("a", 0, 10), ("a", 1, 20)], "r string, c int, n long"), "r", "c", "n").collect()
+    assert [(x.df, x.residual, x.statistic, x.p_value) for x in one] == [(0, None, None, None)] * 2
+
+
+def test_tukey_by_month_equals_tests_made_apart(spark):
+    from grist.operators.tukey import tukey_hsd
+    rng = np.random.default_rng(3)
+    df = spark.createDataFrame([(m, g, float(rng.normal(m * (g == "c"), 1))) for m in (1, 2) for g in "abc" for _ in range(5 + m)], "month int, g string, x double")
+    both = sorted(map(tuple, tukey_hsd(df, "g", "x", by=["month"]).collect()))
+    apart = sorted((m, *r) for m in (1, 2) for r in tukey_hsd(df.where(F.col("month") == m), "g", "x").collect())
+    assert [r[:3] for r in both] == [r[:3] for r in apart] and len(both) == 6
+    assert [r[3:7] for r in both] == [pytest.approx(r[3:7]) for r in apart]
+
+
 def test_mann_whitney_matches_rank_formula(spark):
     a = [1, 2, 2, 3, 5, 5, 5, 9]
     b = [2, 3, 3, 4, 6, 7, 7, 8, 10, 10]
