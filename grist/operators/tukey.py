@@ -92,10 +92,11 @@ def _group_figures(df: DataFrame, group: str, value: str, by: Sequence[str] = ()
         "ss": F.sum(F.coalesce((F.col("n") - 1) * F.col("v"), F.lit(0.0))).over(everything)})
 
 
-def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
+def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05, by: Sequence[str] = (), p_values: bool = True) -> DataFrame:
     """Every pair of groups (group1 < group2): meandiff, p_adj, lower, upper, reject.
 
-    With ``by``, rows that differ in these columns are tested apart, and the columns come first.
+    With ``by``, rows that differ in these columns are tested apart, and the columns come first. Each p-value takes an
+    integral; without ``p_values``, p_adj and reject are left out.
     """
     stats = _group_figures(df, group, value, by)
     a = stats.select(*by, F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("m").alias("m1"), "k", "big_n", "ss")
@@ -109,12 +110,13 @@ def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05, by: Se
     se = F.sqrt(mse / 2 * (F.lit(1.0) / F.col("n1") + F.lit(1.0) / F.col("n2")))
     meandiff = F.col("m2") - F.col("m1")
     q = F.try_divide(F.abs(meandiff), se)
-    tail = _tukey_tail(q, F.col("k"), dof, F.lit(1.0 - alpha))
+    tail = _tukey_tail(q if p_values else F.when(q.isNotNull(), 0.0), F.col("k"), dof, F.lit(1.0 - alpha))
     out = pairs.select(*by, "group1", "group2", meandiff.alias("meandiff"), se.alias("__se"), tail.alias("__t"))
-    return out.select(*by, "group1", "group2", "meandiff", F.col("__t.p_adj").alias("p_adj"),
-                      (F.col("meandiff") - F.col("__t.q_crit") * F.col("__se")).alias("lower"),
-                      (F.col("meandiff") + F.col("__t.q_crit") * F.col("__se")).alias("upper"),
-                      (F.col("__t.p_adj") < alpha).alias("reject"))
+    tested = out.select(*by, "group1", "group2", "meandiff", F.col("__t.p_adj").alias("p_adj"),
+                        (F.col("meandiff") - F.col("__t.q_crit") * F.col("__se")).alias("lower"),
+                        (F.col("meandiff") + F.col("__t.q_crit") * F.col("__se")).alias("upper"),
+                        (F.col("__t.p_adj") < alpha).alias("reject"))
+    return tested if p_values else tested.drop("p_adj", "reject")
 
 
 def group_intervals(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> DataFrame:

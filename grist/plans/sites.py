@@ -72,7 +72,7 @@ def alike_cities(years: DataFrame) -> DataFrame:
     """
     months = ", ".join(f"{m}, tmax_{m:02d}" for m in range(1, 13))
     values = years.where(~_unlabelled()).selectExpr("city", f"stack(12, {months}) as (month, tenths)").where("not isnan(tenths)")
-    pairs = tukey_hsd(values.withColumn("degrees", F.col("tenths") / 10), "city", "degrees", by=["month"])
+    pairs = tukey_hsd(values.withColumn("degrees", F.col("tenths") / 10), "city", "degrees", by=["month"], p_values=False)
     return pairs.select("month", F.col("group1").alias("city1"), F.col("group2").alias("city2"), "meandiff", "lower", "upper",
                         ((F.col("lower") <= 0) & (F.col("upper") >= 0)).alias("alike"))
 
