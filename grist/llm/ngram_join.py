@@ -14,8 +14,9 @@ so neither a text nor a group of copies has to be in one place.
 4. *Rounds*. Pairs are proposed, their overlaps counted in the cells (family, fragment), and links merged into
    components: first every class with the smallest one that shares a leading n-gram, then the members of each
    smaller component with a few members of the largest one it touches, and last, in full, all pairs that share a
-   leading n-gram, still lie in different components and have enough n-grams that others share. Pairs inside a component can't change it and are never formed, so a
-   large group of near copies costs about its size, not its square.
+   leading n-gram early enough in both, still lie in different components and have enough n-grams that others share.
+   Pairs inside a component can't change it and are never formed, so a large group of near copies costs about its size,
+   not its square.
 """
 
 from __future__ import annotations
@@ -163,10 +164,10 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def leading_ngrams(classes: DataFrame, percent: int) -> DataFrame:
-    """(ngram, doc_id, parts) for the n-grams through which a set can meet a linked one.
+    """(ngram, doc_id, n, place, parts) for the n-grams through which a set can meet a linked one.
 
     Sets of n and m n-grams that link have at least ``percent`` % of n in common, so with the n-grams in one
-    global order they share one of the first ``n - ceil(n * percent / 100) + 1``. The order is from rare to common.
+    global order they share one of the first ``n - ceil(n * percent / 100) + 1``. The order is from rare to common, and ``place`` counts from 1.
     """
     single = classes.mapInArrow(_unpacked, "doc_id long, n long, ngram long")
     often = single.groupBy("ngram").agg(F.count("*").alias("df")).where("df > 1")
@@ -176,7 +177,7 @@ def leading_ngrams(classes: DataFrame, percent: int) -> DataFrame:
     lead = F.expr(f"n - (n * {percent} + 99) div 100 + 1")
     return (single.join(often, "ngram").withColumn("rank", rank).withColumn("shared", shared).withColumn("parts", F.when(F.col("rank") == 1, parts))
             .where(F.col("rank") <= lead - (F.col("n") - F.col("shared"))).where(f"100 * shared >= {percent} * n")
-            .select("ngram", "doc_id", "parts"))
+            .select("ngram", "doc_id", "n", F.expr("n - shared + rank").alias("place"), "parts"))
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,9 +259,14 @@ def _components_of_classes(classes: DataFrame, percent: int, cell_ngrams: int, r
         before = left
         if last:
             # only sets that share a leading n-gram can link: those outside the greatest component of its list with all others
-            lists = lead.select("ngram", "doc_id").join(now.select("doc_id", "root"), "doc_id")
-            few = lists.join(parted.select("ngram", "other"), "ngram").where("root <> other").select("ngram", F.col("doc_id").alias("a"), F.col("root").alias("mine"))
-            met = few.join(lists.withColumnRenamed("doc_id", "b"), "ngram").where("mine <> root").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            lists = lead.select("ngram", "doc_id", F.struct("n", "place").alias("of_b")).join(now.select("doc_id", "root"), "doc_id")
+            few = lists.join(parted.select("ngram", "other"), "ngram").where("root <> other").select(
+                "ngram", F.col("doc_id").alias("a"), F.col("root").alias("mine"), F.col("of_b").alias("of_a"))
+            # of sets that link, what follows their first shared n-gram, itself included, holds all that they need in common
+            needed = f"({percent} * (of_a.n + of_b.n) + {99 + percent}) div {100 + percent}"
+            enough = F.expr(f"least(of_a.n - of_a.place, of_b.n - of_b.place) + 1 >= {needed}")
+            met = (few.join(lists.withColumnRenamed("doc_id", "b"), "ngram").where("mine <> root").where(enough)
+                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
             proposed = (now.withColumnRenamed("doc_id", "a").join(met.distinct(), "a")
                         .join(now.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("s").alias("t")), "b"))
         else:
