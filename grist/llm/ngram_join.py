@@ -157,26 +157,27 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in slices(whole, "ngrams", AT_ONCE)):
         sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
         if sets:
-            n = np.array([len(s) for s in sets], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), n)),
-                                              pa.array(np.repeat(n, n)), pa.array(np.concatenate(sets))],
-                                             names=["doc_id", "n", "ngram"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])),
+                                              pa.array(np.concatenate(sets))], names=["doc_id", "ngram"])
 
 
 def leading_ngrams(classes: DataFrame, percent: int) -> DataFrame:
     """(ngram, doc_id, n, place, parts) for the n-grams through which a set can meet a linked one.
 
     Sets of n and m n-grams that link have at least ``percent`` % of n in common, so with the n-grams in one
-    global order they share one of the first ``n - ceil(n * percent / 100) + 1``. The order is from rare to common, and ``place`` counts from 1.
+    global order they share one of the first ``n - ceil(n * percent / 100) + 1``. The order is from rare to common,
+    and ``place`` counts from 1.
     """
-    single = classes.mapInArrow(_unpacked, "doc_id long, n long, ngram long")
+    single = classes.mapInArrow(_unpacked, "doc_id long, ngram long")
+    # joined once the n-grams lie with their texts, so that no n-gram carries the size of its set through the shuffles
+    sizes = classes.select("doc_id", (F.octet_length("ngrams") / 8).cast("long").alias("n"))
     often = single.groupBy("ngram").agg(F.count("*").alias("df")).where("df > 1")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("df", "ngram"))
     shared = F.count("*").over(Window.partitionBy("doc_id"))
     parts = F.array(*(F.count_if(F.pmod("ngram", F.lit(BOUND_PARTS)) == i).over(Window.partitionBy("doc_id")).cast("int") for i in range(BOUND_PARTS)))
     lead = F.expr(f"n - (n * {percent} + 99) div 100 + 1")
     return (single.join(often, "ngram").withColumn("rank", rank).withColumn("shared", shared).withColumn("parts", F.when(F.col("rank") == 1, parts))
-            .where(F.col("rank") <= lead - (F.col("n") - F.col("shared"))).where(f"100 * shared >= {percent} * n")
+            .join(sizes, "doc_id").where(F.col("rank") <= lead - (F.col("n") - F.col("shared"))).where(f"100 * shared >= {percent} * n")
             .select("ngram", "doc_id", "n", F.expr("n - shared + rank").alias("place"), "parts"))
 
 
