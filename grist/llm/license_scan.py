@@ -3,14 +3,16 @@
 Templates are known licence texts. Their winnowed fingerprints, the least hash of every few neighbouring word triples,
 form an inverted index. A document is winnowed alike, so any run of MATCH_WORDS words that it has in common with a
 template leaves a common fingerprint. Each hit names a template and where it would begin; there the two are aligned
-word by word within a narrow band. Of the templates that fit one place, the one with the most aligned words is reported
+within a narrow band, all words of the template at once as the bits of one number. Of the templates that fit one place, the one with the most aligned words is reported
 with its coverage. Notices and headers of different licences often differ in one word, so their version and variant
 words must agree.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,10 @@ from grist.sources.tables import table_path
 SHINGLE = 3
 WINDOW = 3
 MATCH_WORDS = SHINGLE + WINDOW - 1
-BAND = 8
+#: words that a text may have more or fewer than the template up to any place: so many, and one in BAND_SHARE of its length
+BAND, BAND_SHARE = 8, 100
+#: templates of n words are aligned where at least n // PRINT_SHARE fingerprints, and one at least, agree on the place
+PRINT_SHARE = 200
 MIN_COVERAGE = 0.7
 #: notices of at most so many words must show version and variant; in longer texts a damaged word may hide them
 NOTICE_WORDS = 30
@@ -91,6 +96,30 @@ This program is distributed in the hope that it will be useful, but WITHOUT ANY
 MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.""",
 }
 
+#: what the Affero licence has in place of section 13 of the general one
+AFFERO_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all
+users interacting with it remotely through a computer network (if your version supports such interaction) an opportunity to receive
+the Corresponding Source of your version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software. This Corresponding Source shall include the Corresponding
+Source for any work covered by version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph.
+Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a work licensed
+under version 3 of the GNU General Public License into a single combined work, and to convey the resulting work. The terms of this
+License will continue to apply to the part which is the covered work, but the work with which it is combined will remain governed by
+version 3 of the GNU General Public License.
+"""
+
+
+def full_texts() -> dict[str, str]:
+    """The long licences by name, from the files beside this module; of the GNU licences of version 3, the terms alone."""
+    texts = {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+    terms = texts["GPL-3.0-text"]
+    terms = terms[terms.index("TERMS AND CONDITIONS"):terms.index("END OF TERMS AND CONDITIONS")]
+    before, after = terms[:terms.index("  13. Use with")], terms[terms.index("  14. Revised"):]
+    affero = before + AFFERO_SECTION + after.replace("GNU General Public", "GNU Affero General Public")
+    return {**texts, "GPL-3.0-text": terms, "AGPL-3.0-text": affero}
+
+
 FOUND = "doc_id long, license string, start long, end long, matched_words int, coverage double"
 
 
@@ -105,31 +134,40 @@ def winnowed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, shingles[at]
 
 
-def align(template: list[int], text: list[int], shift: int, band: int = BAND) -> tuple[int, int, int]:
-    """(matched words, start, end) of the best local alignment with ``template[0]`` within ``band`` of ``text[shift]``.
+def places_of(words: list[int]) -> dict[int, int]:
+    """For each word, a number whose bit i is set where the word is the i-th."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << i
+    return places
 
-    A match counts 2, a word skipped or replaced -1; of equal scores the first found stays.
+
+def common_words(places: dict[int, int], size: int, text: list[int], shift: int, band: int) -> tuple[int, int]:
+    """(words in common, in order, end of the shortest opening of ``text`` that has as many).
+
+    Word i of the template, given as ``places_of`` its ``size`` words, may only meet those of the text from
+    ``i + shift - band`` to ``i + shift + band``. A bit of ``row`` is 0 where the longest common sequence with the first
+    words of the template grows by one; each word of the text updates all of them in a few whole-number operations.
     """
-    wide, best = 2 * band + 3, (0, 0, 0, 0)
-    above = [(0, 0, 0)] * wide
-    for i, word in enumerate(template):
-        row = [(0, 0, 0)] * wide
-        for d in range(1, wide - 1):
-            j = i + shift + d - band - 1
-            if not 0 <= j < len(text):
-                continue
-            score, matched, start = above[d]
-            if word == text[j]:
-                cell = (score + 2, matched + 1, start if score else j)
-            else:
-                cell = max((score - 1, matched, start), (above[d + 1][0] - 1, *above[d + 1][1:]), (row[d - 1][0] - 1, *row[d - 1][1:]), key=lambda c: c[0])
-                if cell[0] <= 0:
-                    continue
-            row[d] = cell
-            if cell[0] > best[0]:
-                best = (*cell, j + 1)
-        above = row
-    return best[1], best[2], best[3]
+    full, near, most, end = (1 << size) - 1, (1 << 2 * band + 1) - 1, 0, 0
+    row = full
+    for j, word in enumerate(text):
+        at = places.get(word)
+        if at:
+            low = j - shift - band
+            met = row & at & (near << low if low >= 0 else near >> -low)
+            if met:
+                row = ((row + met) | (row - met)) & full
+                count = size - row.bit_count()
+                if count > most:
+                    most, end = count, j + 1
+    return most, end
+
+
+def align(forward: dict[int, int], backward: dict[int, int], size: int, text: list[int], shift: int, band: int = BAND) -> tuple[int, int, int]:
+    """(matched words, start, end) of a template within ``band`` of ``text[shift]``; ``backward`` are the places from its end."""
+    matched, end = common_words(forward, size, text, shift, band)
+    return matched, end - common_words(backward, size, text[:end][::-1], end - size - shift, band)[1], end
 
 
 def hashed(text: str) -> np.ndarray:
@@ -145,6 +183,7 @@ class Index:
         self.kinds, self.before = set(hashed(VARIANTS).tolist()), set(hashed(BEFORE_VERSION).tolist())
         self.names, self.arrays, prints = list(templates), [hashed(text) for text in templates.values()], []
         self.words = [words.tolist() for words in self.arrays]
+        self.forward, self.backward = [places_of(w) for w in self.words], [places_of(w[::-1]) for w in self.words]
         self.variants = [self.variant(words) for words in self.words]
         for number, words in enumerate(self.arrays):
             prints += [(key, number, at) for at, key in zip(*(x.tolist() for x in winnowed(words)))]
@@ -183,34 +222,45 @@ class Index:
         """Like ``matches``, but only the places of one template are disjoint."""
         at, keys = winnowed(words)
         near = np.searchsorted(self.keys, keys)
-        done, tried = {}, set()
+        hits = []
         for k in np.flatnonzero(self.keys[np.minimum(near, len(self.keys) - 1)] == keys).tolist():
-            for i in range(int(near[k]), int(np.searchsorted(self.keys, keys[k], "right"))):
-                number, place = self.places[i]
-                begin, template = int(at[k]) - place, self.words[number]
-                low = max(done.get(number, 0), begin - BAND)
-                if at[k] < done.get(number, 0) or (number, begin, low) in tried:
-                    continue
-                tried.add((number, begin, low))
-                part, least = words[low:begin + len(template) + BAND], min_coverage * len(template)
-                # no alignment matches more words than the two have in common
-                if len(part) < least or np.isin(self.arrays[number], part).sum() < least:
-                    continue
-                matched, start, end = align(template, part.tolist(), begin - low)
-                if matched >= least and self.agrees(number, part[start:end].tolist()):
-                    yield number, low + start, low + end, matched
-                    done[number] = low + end
-
-
-def find_licenses(documents: DataFrame, templates: Mapping[str, str] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+            for number, place in self.places[int(near[k]):int(np.searchsorted(self.keys, keys[k], "right"))]:
+                begin = int(at[k]) - place
+                hits.append((int(at[k]), number, begin, begin // self.step(number)))
+        agreeing = Counter((number, about) for _, number, _, about in hits)
+        done, tried = {}, set()
+        for first, number, begin, about in hits:
+            size, after = len(self.words[number]), done.get(number, 0)
+            if first < after or agreeing[number, about] < size // PRINT_SHARE or (number, about, after) in tried:
+                continue
+            tried.add((number, about, after))
+            # places that lie less than a step apart are aligned once, in a band that is wider by a step
+            band = BAND + size // BAND_SHARE + self.step(number)
+            low, least = max(after, begin - band), min_coverage * size
+            part = words[low:max(0, begin + size + band)]
+            # no alignment matches more words than the two have in common
+            if len(part) < least or np.isin(self.arrays[number], part).sum() < least:
+                continue
+            matched, start, end = align(self.forward[number], self.backward[number], size, part.tolist(), begin - low, band)
+            if matched >= least and self.agrees(number, part[start:end].tolist()):
+                yield number, low + start, low + end, matched
+                done[number] = low + end
+
+    def step(self, number: int) -> int:
+        return 1 + len(self.words[number]) // BAND_SHARE
+
+
+def find_licenses(documents: DataFrame, templates: Mapping[str, str] | None = None, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Where documents hold a licence text.
 
     ``documents`` has doc_id and text; other columns are ignored. Returns (doc_id, license, start, end, matched_words,
     coverage), one row per place: its code points, end exclusive, and the share of the template's words that were
     aligned, at least ``min_coverage``. Case and punctuation don't matter. NULL, empty and other texts without a licence
-    have no row; repeated rows give repeated results. Templates of fewer than 3 words match nothing.
+    have no row; repeated rows give repeated results. Templates of fewer than 3 words match nothing. By default the
+    templates are TEMPLATES and the ``full_texts``.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(Index(templates))
+    known = {**TEMPLATES, **full_texts()} if templates is None else templates
+    shared = documents.sparkSession.sparkContext.broadcast(Index(known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
