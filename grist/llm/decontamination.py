@@ -2,12 +2,12 @@
 
 An item of m words may differ by k words inserted, removed or replaced. Cut into k + 1 pieces, at least one piece must
 then occur unchanged. Texts are scanned for the opening words of all pieces at once; at each hit the place where the
-item would lie is compared in full, by a bit-parallel edit distance over words. Items of fewer than 8 words have one
-piece, and must occur unchanged. Words are runs of letters and digits, so case, punctuation and line breaks don't
+item would lie is compared in full, by a bit-parallel edit distance over words. Items too short for a changed word have
+one piece, and must occur unchanged. Words are runs of letters and digits, so case, punctuation and line breaks don't
 matter; in scripts without spaces, such as Chinese and Thai, each character counts as a word.
 
 Items are a stated set that is held against every text. They are taken in blocks of a fixed number, and every task
-gets one block at a time, so their number has no limit.
+gets one block at a time, which is removed from the workers before the next one, so their number has no limit.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from grist.sources.tables import table_path
 
 #: share of an item's words that may differ
 TOLERANCE = 0.15
-#: words that open a piece; an item with fewer is its own opening
+#: words that open a piece; a piece with fewer is its own opening
 OPENING = 4
+#: items of fewer words are common phrases: they are reported, but not cut out of texts
+LEAST_CUT = 4
 ITEMS_PER_BLOCK = 20_000
 
 FOUND = "doc_id long, item_id long, start long, end long, distance int"
@@ -58,8 +60,8 @@ def closest_end(pattern: list[int], text: list[int]) -> tuple[int, int]:
 class Items:
     """A block of items, their allowed distances and the openings of their pieces."""
 
-    def __init__(self, ids: list[int], texts: list[str], tolerance: float):
-        self.ids, self.words, self.allowed, openings = [], [], [], []
+    def __init__(self, ids: list[int], texts: list[str], tolerance: float, least: int = 1):
+        self.ids, self.words, self.allowed, self.sizes, openings = [], [], [], set(), []
         batch = pa.record_batch({"text": pa.array(texts, pa.string())})
         at = 0
         for _, data, offsets in text_blocks(batch):
@@ -67,10 +69,12 @@ class Items:
             hashes, cuts = word_hashes(data, starts, ends, lower=True), np.searchsorted(starts, offsets)
             for a, b in zip(cuts[:-1], cuts[1:]):
                 m = int(b - a)
-                if m:
-                    k, size = max(0, min(int(tolerance * m), m // OPENING - 1)), min(m, OPENING)
+                if m >= least:
+                    k = min(int(tolerance * m), m - 1)
+                    size = min(m // (k + 1), OPENING)
                     edges = [i * m // (k + 1) for i in range(k + 1)]
                     openings += [(int(window_hashes(hashes[a + e:a + e + size], size)[0]), len(self.ids), e) for e in edges]
+                    self.sizes.add(size)
                     self.ids.append(ids[at])
                     self.words.append(hashes[a:b].tolist())
                     self.allowed.append(k)
@@ -79,7 +83,6 @@ class Items:
         self.keys = np.array([o[0] for o in openings], np.uint64)
         self.item = [o[1] for o in openings]
         self.offset = [o[2] for o in openings]
-        self.sizes = sorted({min(len(w), OPENING) for w in self.words})
 
     def matches(self, words: np.ndarray, hits: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(item number, first word, end, distance) in the text with these words, the places of one item disjoint."""
@@ -108,7 +111,7 @@ def _scan(items: Items):
                 words = word_hashes(data, starts, ends, lower=True)
                 cuts = np.searchsorted(starts, offsets)
                 found = []
-                for size in items.sizes:
+                for size in sorted(items.sizes):
                     openings = window_hashes(words, size)
                     near = np.searchsorted(items.keys, openings)
                     hits = np.flatnonzero(items.keys[np.minimum(near, len(items.keys) - 1)] == openings)
@@ -135,12 +138,12 @@ def _scan(items: Items):
     return run
 
 
-def find_items(documents: DataFrame, items: DataFrame, tolerance: float = TOLERANCE, block: int = ITEMS_PER_BLOCK) -> DataFrame:
+def find_items(documents: DataFrame, items: DataFrame, tolerance: float = TOLERANCE, block: int = ITEMS_PER_BLOCK, least_words: int = 1) -> DataFrame:
     """Where texts hold benchmark items.
 
     ``documents`` has doc_id and text, ``items`` item_id and text; other columns are ignored. Returns (doc_id, item_id,
     start, end, distance), one row per place: its code points, end exclusive, and the number of words that differ, at
-    most ``tolerance`` of the item's, and none in items of fewer than 8. Texts without an item have no row, and neither
+    most ``tolerance`` of the item's. Items of fewer than ``least_words`` are left out. Texts without an item have no row, and neither
     NULL nor empty texts nor items without a word match. Repeated rows, of texts or items, give repeated results.
     """
     spark = documents.sparkSession
@@ -150,20 +153,22 @@ def find_items(documents: DataFrame, items: DataFrame, tolerance: float = TOLERA
     found = spark.createDataFrame([], FOUND)
     for i in range(blocks):
         part = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()
-        held = Items([r[0] for r in part], [r[1] for r in part], tolerance)
+        held = Items([r[0] for r in part], [r[1] for r in part], tolerance, least_words)
         if held.ids:
             shared = spark.sparkContext.broadcast(held)
-            found = found.union(texts.mapInArrow(lambda batches, shared=shared: _scan(shared.value)(batches), FOUND))
+            places = written(texts.mapInArrow(lambda batches, shared=shared: _scan(shared.value)(batches), FOUND), "item-hits")
+            shared.destroy()
+            found = found.union(places)
     return found
 
 
-def without_items(documents: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``documents`` with every found item cut out of ``text`` and ``n_chars``, if there, counted anew.
+def without_items(documents: DataFrame, items: DataFrame, least_words: int = LEAST_CUT, **options) -> DataFrame:
+    """``documents`` with every found item of ``least_words`` or more cut out of ``text`` and ``n_chars``, if there, counted anew.
 
     A text that holds nothing else stays, empty. Rows of one doc_id lose the places found in any of them.
     """
     # written first, so that Spark knows how small the places are and need not shuffle the texts
-    places = written(find_items(documents, items, **options).groupBy("doc_id")
+    places = written(find_items(documents, items, least_words=least_words, **options).groupBy("doc_id")
                      .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("places")), "item-places")
     text = F.expr("""aggregate(places, struct('' as kept, 0L as at),
                      (s, p) -> struct(if(p.start > s.at, concat(s.kept, substring(text, cast(s.at + 1 as int), cast(p.start - s.at as int))), s.kept) as kept,

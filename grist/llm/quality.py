@@ -15,6 +15,7 @@ over all tasks, and only sums meet.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -109,8 +110,8 @@ def _estimates(batches: Iterator[pa.RecordBatch], consistency: float) -> Iterato
 def core_estimates(figures: DataFrame) -> DataFrame:
     """(group, centre, inverse, spread) of each group of any of the LEVELS with at least MIN_GROUP judged texts.
 
-    Starts from medians and the least spreads. A step never enlarges a group's spread, so the steps end; they stop
-    once the mean logarithm of the determinants no longer falls.
+    Starts from medians and the least spreads. A step never enlarges a group's spread, so the steps end: each group takes
+    part until the logarithm of its own determinant no longer falls, whatever the others do.
     """
     vector = [F.col(f"x{i}") for i in range(SIZE)]
     rows = figures.where(~base_failed()).select(F.explode(F.array(*map(_group_key, LEVELS))).alias("group"),
@@ -119,7 +120,8 @@ def core_estimates(figures: DataFrame) -> DataFrame:
     start = F.array(*(F.lit(1 / s ** 2 if i == j else 0.0) for i, s in enumerate(LEAST_SPREAD) for j in range(SIZE)))
     now = (rows.groupBy("group").agg(F.count("*").alias("n"), F.array(*(F.percentile_approx(x, 0.5, 1000) for x in vector)).alias("centre"))
            .where(F.col("n") >= MIN_GROUP).select("group", "centre", start.alias("inverse"), F.lit(float("inf")).alias("spread")))
-    now, before = written(now, "quality-core"), float("inf")
+    now = written(now, "quality-core")
+    ended = []
 
     def measured(now: DataFrame) -> DataFrame:
         return rows.join(now, "group").withColumn("d", distance(F.col("centre"), F.col("inverse"), vector))
@@ -134,12 +136,12 @@ def core_estimates(figures: DataFrame) -> DataFrame:
         # written first, so that Spark knows how small it is and need not bring each group into one task
         cut = written(far.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("cut")), "quality-cut")
         new = estimated(far.join(cut, "group").where("d <= cut"), CONSISTENCY)
-        spread = new.agg(F.avg("spread")).first()[0]
-        if spread is None:
-            return new
-        if spread >= before - 0.001:
-            return estimated(measured(now).where(F.col("d") <= NEAR), NEAR_CONSISTENCY)
-        now, before = new, spread
+        fell = new.join(now.select("group", F.col("spread").alias("before")), "group").where("spread < before - 0.001").select(now.columns)
+        fell = written(fell, "quality-core")
+        ended.append(now.join(fell, "group", "left_anti"))
+        if fell.isEmpty():
+            return estimated(measured(written(reduce(DataFrame.union, ended), "quality-core")).where(F.col("d") <= NEAR), NEAR_CONSISTENCY)
+        now = fell
 
 
 def judged(figures: DataFrame, estimates: DataFrame) -> DataFrame:

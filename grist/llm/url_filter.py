@@ -1,8 +1,8 @@
 """URL filter: host and path rules first, a learned verdict for the rest.
 
 The learned part is a gradient-boosted tree ensemble on lexical features of the URL: lengths, depth, digit share,
-character entropy, parameters, and how often URLs with the same last host label are blocked. It is trained on the
-URLs that the rules decide. Everything is DataFrame functions and Spark's own learner.
+character entropy, parameters, and how often URLs with the same last host label are blocked. It is trained on labelled
+URLs where there are any, else on those that the rules decide. Everything is DataFrame functions and Spark's own learner.
 """
 
 from __future__ import annotations
@@ -99,19 +99,41 @@ def learned_verdicts(urls: DataFrame, training_rows: int = TRAINING_ROWS, trees:
     return scored.withColumn("learned", F.when(vector_to_array("probability")[1] >= 0.5, "block").otherwise("allow"))
 
 
-def url_verdicts(pages: DataFrame, rules=RULES, **options) -> DataFrame:
+def with_site(urls: DataFrame) -> DataFrame:
+    """``urls`` (url) with the columns ``host`` and ``path``."""
+    return urls.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
+
+
+def held_out_verdicts(labelled: DataFrame, share: float = 0.2, **options) -> DataFrame:
+    """How the learned verdicts do on URLs kept out of training: (label, learned, urls), all as counts of rows.
+
+    ``labelled`` has url and label (1 blocked, 0 allowed); rows without either are left out. About ``share`` of the URLs,
+    by hash, are kept out, each with all its repeated rows.
+    """
+    rows = with_site(labelled.select("url", F.col("label").cast("double").alias("truth")).dropna())
+    unseen = F.pmod(F.xxhash64("url", F.lit("held out")), F.lit(10_000)) < int(share * 10_000)
+    rows = rows.withColumns({"unseen": unseen, "label": F.when(~unseen, F.col("truth"))})
+    return learned_verdicts(rows, **options).where("unseen").groupBy(F.col("truth").alias("label"), "learned").agg(F.count("*").alias("urls"))
+
+
+def url_verdicts(pages: DataFrame, rules=RULES, labelled: DataFrame | None = None, **options) -> DataFrame:
     """Allow or block for every page.
 
     ``pages`` has page_id and url; other columns are ignored. Returns (page_id, host, path, rule, verdict). Of the
     rules that fit, the longest decides; without one ``rule`` is NULL and the learned verdict holds. A URL that is NULL
-    or has no ``://`` has an empty host and path and fits no rule. Repeated rows give repeated results.
+    or has no ``://`` has an empty host and path and fits no rule. Repeated rows give repeated results. ``labelled`` (url,
+    label: 1 blocked, 0 allowed) trains the learned verdict in place of the rules' own; ``held_out_verdicts`` tells how well.
     """
-    rows = pages.select("page_id", F.col("url").cast("string").alias("url"))
-    rows = rows.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))}).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    rows = with_site(pages.select("page_id", F.col("url").cast("string").alias("url"))).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = [rule for verdict, rule in rules if verdict == "block"]
-    rows = rows.withColumn("label", F.when(F.col("rule").isNotNull(), F.col("rule").isin(blocked).cast("double")))
-    rows = learned_verdicts(rows, **options)
-    verdict = F.when(F.col("label") == 1, "block").when(F.col("label") == 0, "allow").otherwise(F.col("learned"))
+    rows = rows.withColumn("ruled", F.when(F.col("rule").isNotNull(), F.col("rule").isin(blocked).cast("double")))
+    if labelled is None:
+        rows = learned_verdicts(rows.withColumn("label", F.col("ruled")), **options)
+    else:
+        known = with_site(labelled.select(F.col("url").cast("string").alias("url"), F.col("label").cast("double").alias("label")).dropna())
+        both = rows.withColumn("is_page", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        rows = learned_verdicts(both, **options).where("is_page")
+    verdict = F.when(F.col("ruled") == 1, "block").when(F.col("ruled") == 0, "allow").otherwise(F.col("learned"))
     return rows.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
 
 

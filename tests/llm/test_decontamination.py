@@ -82,3 +82,28 @@ def test_short_items_and_scripts_without_spaces(spark):
     one_changed = find_items(documents(spark, ["请问水的化学方程式是什么呢"]), items(spark, ["水的化学式是什么"])).collect()
     assert one_changed == []
     assert [r.distance for r in find_items(documents(spark, ["请问水的化学公式是什么呢"]), items(spark, ["水的化学式是什么"])).collect()] == [1]
+
+
+def test_seven_words_may_differ_in_one(spark):
+    item = "which river flows through the old city"
+    texts = {1: f"x {item} y", 2: "which river flows past the old city", 3: "which river runs past the old city", 4: "river flows through the old city"}
+    rows = find_items(documents(spark, texts), items(spark, [item])).collect()
+    assert {(r.doc_id, r.distance) for r in rows} == {(1, 0), (2, 1), (4, 1)}
+
+
+def test_single_words_are_reported_but_stay(spark):
+    df = documents(spark, {1: "Paris in spring", 2: "who wrote the play hamlet"})
+    bench = items(spark, ["Paris", "Who wrote the play Hamlet?"])
+    assert {(r.doc_id, r.item_id) for r in find_items(df, bench).collect()} == {(1, 0), (2, 1)}
+    assert {r.doc_id: r.text for r in without_items(df, bench).collect()} == {1: "Paris in spring", 2: ""}
+
+
+def test_search_equals_comparing_every_item_with_every_text(spark):
+    """Made-up texts of few words, so that many places are nearly alike."""
+    rng = random.Random(12)
+    draw = lambda n: [rng.choice("abcdefgh") * 2 for _ in range(n)]
+    bench = [draw(rng.randint(5, 24)) for _ in range(25)]
+    texts = [draw(rng.randint(0, 30)) + changed(None, rng.choice(bench), rng.randint(0, 4), rng) + draw(rng.randint(0, 30)) for _ in range(80)]
+    rows = find_items(documents(spark, [" ".join(t) for t in texts]), items(spark, [" ".join(b) for b in bench])).collect()
+    wanted = {(i, j) for i, t in enumerate(texts) for j, b in enumerate(bench) if plain_closest(b, t)[0] <= int(0.15 * len(b))}
+    assert {(r.doc_id, r.item_id) for r in rows} == wanted

@@ -10,7 +10,7 @@ import pytest
 from llm_tables import documents
 from pyspark.sql import functions as F
 
-from grist.llm.quality import kept_documents, quality_verdicts
+from grist.llm.quality import core_estimates, kept_documents, quality_verdicts, with_figures
 
 
 def direct(text):
@@ -72,3 +72,15 @@ def test_small_sources_and_languages_are_judged(spark, words):
     texts = {i: made_up(words, rng, i % 5 == 0) for i in range(200)}
     df = documents(spark, texts).withColumns({"source": F.expr("concat('s', doc_id % 40)"), "lang": F.expr("if(doc_id < 190, 'en', concat('l', doc_id))")})
     assert {r.doc_id for r in quality_verdicts(df).collect() if r["kept"]} == {i for i in texts if i % 5}
+
+
+def test_a_group_is_estimated_alike_whatever_groups_there_are(spark, words):
+    rng = random.Random(10)
+    one = [(made_up(words, rng, i % 5 < 2), "en", "a") for i in range(200)]
+    others = [(made_up(words, rng, False), "xx", f"s{i % 10}") for i in range(300)]
+
+    def of_first(rows):
+        figures = with_figures(spark.createDataFrame(rows, "text string, lang string, source string").repartition(1), ["lang", "source"])
+        return {r.group: r.centre for r in core_estimates(figures).collect()}['{"lang":"en","source":"a"}']
+
+    assert of_first(one) == pytest.approx(of_first(one + others))

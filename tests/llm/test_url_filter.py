@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from grist.llm.url_filter import host, learned_verdicts, path, url_verdicts
+from grist.llm.url_filter import held_out_verdicts, host, learned_verdicts, path, url_verdicts
 
 PAGES = "page_id long, url string, html string, host string"
 
@@ -50,3 +50,18 @@ def test_a_rare_label_is_learned(spark):
     df = df.withColumn("label", F.when(F.col("page_id") < 1500, F.expr("double(page_id % 250 = 0)")))
     unseen = learned_verdicts(df, training_rows=20).where("label is null")
     assert {r.page_id for r in unseen.where("learned = 'block'").collect()} == {1500, 1750}
+
+
+def test_labelled_urls_train_the_verdict(spark):
+    """Made-up labels that contradict the rules: numbered pages are wanted, others are not."""
+    rng = random.Random(8)
+    name = lambda: "".join(rng.choice("abcdefghijk") for _ in range(rng.randint(4, 9)))
+    url = lambda i: f"https://{name()}.org/{rng.randrange(10 ** 8) if i % 2 else name()}"
+    labelled = spark.createDataFrame([(url(i), 1 - i % 2) for i in range(1500)] + [(None, 1), ("https://a.org/x", None)], "url string, label int")
+    counts = {(r.label, r.learned): r.urls for r in held_out_verdicts(labelled).collect()}
+    right = counts.get((1.0, "block"), 0) + counts.get((0.0, "allow"), 0)
+    assert 200 < sum(counts.values()) < 400 and right >= 0.95 * sum(counts.values())
+    new = [url(i) for i in range(100)] + ["https://b.com/abc", "https://b.net/es/12345678"]
+    verdicts = {r.page_id: r.verdict for r in url_verdicts(pages(spark, new), labelled=labelled).collect()}
+    assert len(verdicts) == 102 and (verdicts[100], verdicts[101]) == ("allow", "block")
+    assert sum(verdicts[i] == ("allow" if i % 2 else "block") for i in range(100)) >= 95
