@@ -8,14 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grist.session import scratch_path
 
+#: lets Spark remove a statement's shuffle files as soon as it ends, not when the driver's memory is next cleaned
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def written(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
-    """``df`` as a table read back from a fresh folder below ``spark.checkpoint.dir``."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path, compression=compression)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` as a table read back from a fresh folder below ``spark.checkpoint.dir``.
+
+    Nothing needs the shuffle files of ``df`` once the table is complete, so they go at once.
+    """
+    spark = df.sparkSession
+    path, before = scratch_path(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path, compression=compression)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
 
