@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grist.operators import features as feat
-from grist.operators import models
+from grist.operators import kmeans, models
 from grist.operators.kmeans import kmeans_assign
 from grist.operators.svm import fit_linear_svm, linear_svm_predict
 from grist.plans import embeddings
@@ -130,6 +130,19 @@ def test_kmeans_ends_without_moves_on_awkward_rows(spark):
     assert np.all(off[np.arange(len(points)), cluster] <= off.min(axis=1) * (1 + 1e-6) + 1e-12)
 
 
+def test_kmeans_of_a_large_table_takes_few_passes(spark, monkeypatch):
+    x = np.random.default_rng(8).normal(size=(6000, 8))
+    passes = []
+    plain = kmeans._next_centres
+    monkeypatch.setattr(kmeans, "_LARGE", 1000, raising=False)
+    monkeypatch.setattr(kmeans, "_next_centres", lambda *args: passes.append(1) or plain(*args))
+    got = kmeans_assign(spark.createDataFrame([(v.tolist(),) for v in x], "v array<double>"), "v", 10, 0).toPandas()
+    points, cluster = np.stack(got["v"]), got["cluster"].to_numpy()
+    off = np.linalg.norm(points[:, None] - np.array([points[cluster == c].mean(axis=0) for c in range(10)]), axis=2)
+    assert np.all(off[np.arange(len(points)), cluster] <= off.min(axis=1) * (1 + 1e-6))
+    assert len(passes) < 20
+
+
 def test_holdout_split_share_and_stability(spark, tables_small):
     users = spark.read.parquet(f"{tables_small.replace('sf0.01', 'sf0.1')}/search_users.parquet")
     split = holdout_split(users.select("uid"), "uid")
