@@ -169,6 +169,11 @@ def test_cluster_crosstab_counts_every_row(spark, tables_tiny):
             assert r[f"cluster_{c}"] == sum(1 for v, cl in clusters.items() if cl == c and labels[v] == r["label"])
 
 
+def test_cluster_crosstab_joins_nothing(spark, tables_tiny):
+    table = embeddings.cluster_crosstab(spark.read.parquet(f"{tables_tiny}/embeddings.parquet"))
+    assert "Join" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_unlabelled_rows_are_neighbours_but_do_not_vote(spark):
     from grist.plans.embeddings import forest_classify, knn_classify, knn_neighbours
     rows = [(4, [0.0] * 64, 1), (8, None, 2), (1, [0.1] * 64, None), (2, [0.2] * 64, 7), (3, [5.0] * 64, 3), (5, [6.0] * 64, 3)]
