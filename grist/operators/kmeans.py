@@ -124,8 +124,9 @@ def kmeans_assign(df: DataFrame, vec: str, k: int = 10, seed: int = 0) -> DataFr
     complete = df.where(F.col(vec).isNotNull())
     found = complete.select(F.col(vec).cast("array<double>").alias("x"))
     numbers = found.agg(F.sum(F.size("x"))).first()[0] or 0
-    # few files may hold many rows, and each step works on every row
-    rows = found.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-numbers // _PARTITION))).persist()
+    if numbers > _LARGE:  # few files may hold many rows, and each step works on every row
+        found = found.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-numbers // _PARTITION)))
+    rows = found.persist()
     try:
         first = KMeans(k=k, seed=seed, maxIter=20, featuresCol="v").fit(rows.select(array_to_vector("x").alias("v"))).clusterCenters()
         before = now = np.array(first + [first[0]] * (k - len(first)), float)
