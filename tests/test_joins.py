@@ -133,6 +133,18 @@ def test_knn_skips_far_blocks(spark, cells_met):
     assert sum(m for m, _ in cells_met) < 0.3 * cells_met[0][1]
 
 
+def test_knn_of_many_dimensions_copies_no_query_to_every_cell(spark, cells_met):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(1300, 24))
+    x[900:930] = x[0]  # more copies than neighbours asked for
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    got = knn_search(rows.where("id < 100"), rows.where("id >= 100"), "id", "id", "v", 15, train_block=40)
+    far = np.sqrt(((x[:100, None] - x[100:]) ** 2).sum(axis=2))
+    assert {(r.query_id, r["rank"]): r.neighbour_id for r in got.collect()} == {
+        (q, i + 1): t + 100 for q in range(100) for i, t in enumerate(np.lexsort((np.arange(1200), far[q]))[:15])}
+    assert sum(m for m, _ in cells_met) < 0.2 * cells_met[0][1]
+
+
 def test_far_points_meet_few_sites(spark, cells_met):
     rng = np.random.default_rng(9)
     # all sites lie in one country, and all points on other continents
