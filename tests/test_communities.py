@@ -55,3 +55,18 @@ def test_ranked_groups_of_equal_size_have_equal_intervals(spark):
 def test_ranking_without_a_comparison_has_no_interval(spark):
     for groups in ({"a": [1, 2]}, {"a": [1], "b": [2]}):
         assert all(r["lower"] is None and r["upper"] is None and r["indistinct"] is None for r in variant_ranking(_orders(spark, groups)).collect())
+
+
+def test_threads_write_only_open_comments_again(spark, monkeypatch):
+    rows = [(f"p{i}", "t3_a") for i in range(100)] + [("c0", "t3_a")] + [(f"c{i}", f"t1_c{i - 1}") for i in range(1, 6)]
+    comments, written = spark.createDataFrame(rows, "id string, parent_id string"), []
+    plain = type(comments).checkpoint
+
+    def counted(df, *args, **options):
+        out = plain(df, *args, **options)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(type(comments), "checkpoint", counted)
+    assert {r.id: r.depth for r in comment_threads(comments).collect()}["c5"] == 5
+    assert written[0] == 106 and max(written[1:]) == 5
