@@ -11,7 +11,7 @@ import pytest
 
 from grist.functions.geo import EARTH_RADIUS_KM
 from grist.operators import cells, neighbours
-from grist.operators.fuzzy import similarity_join
+from grist.operators.fuzzy import match_block, similarity_join
 from grist.operators.neighbours import knn_search, knn_vote, near_rows
 from grist.operators.spatial import nearest_site
 from grist.plans.movies import reconciled_ratings
@@ -166,6 +166,22 @@ def test_similar_strings_skip_blocks(spark, cells_met):
     assert cells_met[0][0] < 0.5 * cells_met[0][1]
 
 
+def test_random_strings_are_copied_to_few_cells(spark, cells_met):
+    rng = random.Random(8)
+    canonical = list({"".join(rng.choice("abcdefgh ") for _ in range(rng.randint(8, 20))) for _ in range(900)})
+    dirty = [s[3:] + "xy" for s in canonical[:60]]
+    got = similarity_join(spark.createDataFrame([(d,) for d in dirty], "t string"), "t", spark.createDataFrame([(c,) for c in canonical], "t string"), "t", 0.7)
+    assert {(r["a"], r["b"], r["score"]) for r in got.collect()} == brute_matches(dirty, canonical, 0.7)
+    assert cells_met[0][0] <= len(set(dirty))
+
+
+@pytest.mark.parametrize("alphabet, longest, cutoff", [("ab", 64, 0.6), ("abcdé \U0001f600", 90, 0.3), ("abc", 120, 0.8), ("ab", 9, 1.0)])
+def test_blocks_score_as_difflib(alphabet, longest, cutoff):
+    rng = random.Random(longest)
+    a, b = ([*{"".join(rng.choice(alphabet) for _ in range(rng.choice([rng.randint(0, 8), rng.randint(0, longest)]))) for _ in range(70)}] for _ in range(2))
+    assert set(match_block(a, b, cutoff).itertuples(index=False, name=None)) == brute_matches(a, b, cutoff)
+
+
 def test_searches_of_empty_tables(spark):
     none, some = spark.createDataFrame([], "id long, x array<double>"), spark.createDataFrame([(1, [1.0])], "id long, x array<double>")
     assert near_rows(some, none, 3).count() == near_rows(none, some, 3).count() == 0
