@@ -22,6 +22,7 @@ so neither a text nor a group of copies has to be in one place.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,9 @@ BOUND_PARTS = 32
 PAIRS_PER_ROW = 2
 MERGE_ROUNDS = 6
 
+#: the sets are ranked in so many parts, one after the other, so that only one part's n-grams lie in shuffle files at a time
+RANKED_PARTS = 4
+
 #: bytes of text, or of n-grams, that a task turns into arrays at a time
 AT_ONCE = 8 << 20
 
@@ -161,9 +165,16 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(np.concatenate(sets))], names=["doc_id", "ngram"])
 
 
-def leading_ngrams(classes: DataFrame, percent: int) -> DataFrame:
+def ngram_counts(classes: DataFrame) -> DataFrame:
+    """(ngram, df) of the n-grams in more than one set."""
+    return classes.mapInArrow(_unpacked, "doc_id long, ngram long").groupBy("ngram").agg(F.count("*").alias("df")).where("df > 1")
+
+
+def leading_ngrams(classes: DataFrame, often: DataFrame, percent: int) -> DataFrame:
     """(ngram, doc_id, n, place, parts) for the n-grams through which a set can meet a linked one.
 
+    ``often`` holds the ``ngram_counts`` of all sets, of which ``classes`` may be a part.
+
     Sets of n and m n-grams that link have at least ``percent`` % of n in common, so with the n-grams in one
     global order they share one of the first ``n - ceil(n * percent / 100) + 1``. The order is from rare to common,
     and ``place`` counts from 1.
@@ -171,7 +182,6 @@ def leading_ngrams(classes: DataFrame, percent: int) -> DataFrame:
     single = classes.mapInArrow(_unpacked, "doc_id long, ngram long")
     # joined once the n-grams lie with their texts, so that no n-gram carries the size of its set through the shuffles
     sizes = classes.select("doc_id", (F.octet_length("ngrams") / 8).cast("long").alias("n"))
-    often = single.groupBy("ngram").agg(F.count("*").alias("df")).where("df > 1")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("df", "ngram"))
     shared = F.count("*").over(Window.partitionBy("doc_id"))
     parts = F.array(*(F.count_if(F.pmod("ngram", F.lit(BOUND_PARTS)) == i).over(Window.partitionBy("doc_id")).cast("int") for i in range(BOUND_PARTS)))
@@ -229,7 +239,11 @@ def count_links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFram
 
 def _components_of_classes(classes: DataFrame, percent: int, cell_ngrams: int, rounds: int) -> DataFrame:
     """(node, root) of the classes that link with another class."""
-    lead = written(leading_ngrams(classes, percent), "ngram-lead")
+    often = written(ngram_counts(classes), "ngram-counts")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(RANKED_PARTS))
+    leads = [written(leading_ngrams(classes.where(part == i), often, percent), "ngram-lead") for i in range(RANKED_PARTS)]
+    discard(often)
+    lead = reduce(DataFrame.union, leads)
     star = (lead.join(lead.groupBy("ngram").agg(F.min("doc_id").alias("a")), "ngram")
             .where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct())
     star = written(star, "ngram-star")
@@ -283,7 +297,7 @@ def _components_of_classes(classes: DataFrame, percent: int, cell_ngrams: int, r
         discard(now)
         if last:
             components = connected_components(links)
-            discard(lead, star, segments, member, *found)
+            discard(*leads, star, segments, member, *found)
             return components
 
 
