@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import sys
 
+import pyarrow as pa
 from llm_tables import documents
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
-from corpus_pipeline import run
+from corpus_pipeline import BATCH_BYTES, keep_good_texts, run
 from grist.llm.byte_bpe import ByteBpe, read_ranks
 
 
@@ -45,3 +46,13 @@ def test_extra_columns_repeated_rows_and_empty_table(spark, tmp_path, words):
     assert sorted(r.doc_id for r in found) == sorted([*range(30), *range(5)])
     assert all(r[name] == f"{name} {r.doc_id}" for r in found for name in extra)
     assert run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark, words):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    docs = documents(spark, {i: " ".join(words(50)) for i in range(30)}).selectExpr("doc_id", "repeat(text, 3000) text", "lang", "source").coalesce(1)
+    keep_good_texts(spark, docs, "")
+    assert docs.mapInArrow(sizes, "size long").agg({"size": "max"}).first()[0] < 1.5 * BATCH_BYTES
