@@ -5,8 +5,10 @@ from __future__ import annotations
 import difflib
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from grist.functions.geo import EARTH_RADIUS_KM
@@ -133,6 +135,22 @@ def test_knn_skips_far_blocks(spark, cells_met):
     assert sum(m for m, _ in cells_met) < 0.3 * cells_met[0][1]
 
 
+def test_a_block_of_vectors_needs_little_memory_and_returns_no_row_beyond_reach():
+    rng = np.random.default_rng(3)
+    x, y = rng.standard_normal((2000, 64)), rng.standard_normal((9000, 64))
+    exact = np.sqrt(((x[:50, None] - y) ** 2).sum(axis=2))
+    reach = np.where(np.arange(2000) % 2, np.inf, 7.5)
+    left, right = (pa.table({"id": np.arange(len(v)), "x": pa.FixedSizeListArray.from_arrays(v.ravel(), 64).cast(pa.list_(pa.float64()))}) for v in (x, y))
+    tracemalloc.start()
+    got = neighbours._nearest_of_block(15, ())(left.append_column("reach", pa.array(reach)), right).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20 and neighbours._BLOCK * 8 <= 16 << 20
+    for i in range(50):
+        nearest = [j for j in exact[i].argsort()[:15] if exact[i, j] <= reach[i]]
+        assert list(got[got["query_id"] == i].sort_values("distance")["neighbour_id"]) == nearest
+
+
 def test_knn_of_many_dimensions_copies_no_query_to_every_cell(spark, cells_met):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(1300, 24))
