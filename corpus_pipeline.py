@@ -13,20 +13,16 @@ from grist.llm.decontamination import without_items
 from grist.llm.ngram_join import ngram_components
 from grist.llm.personal_data import mask_personal_data
 from grist.llm.quality import kept_documents
-from grist.llm.scratch import discard, written
+from grist.llm.scratch import BATCH_BYTES, BATCH_SIZE, discard, written
 from grist.sources.tables import table_path
 
 
-#: the most bytes that Spark hands to Python at once, as 10,000 long texts at a time would fill an executor's memory
-BATCH_BYTES = 8 << 20
-
-
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source.
 
     Being the first stage, it sets the size of batches for the session, and so for all later stages.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set(BATCH_SIZE, str(BATCH_BYTES))
     return kept_documents(docs)
 
 

@@ -51,7 +51,7 @@ MERGE_ROUNDS = 6
 RANKED_PARTS = 4
 
 #: bytes of text, or of n-grams, that a task turns into arrays at a time
-AT_ONCE = 8 << 20
+AT_ONCE = 4 << 20
 
 _POSTINGS = "fragment int, ngrams binary, ids binary, doc_id long, n_shingles long, own long"
 _FIGURES = "share int, ids binary, n binary, own binary, shared binary"
