@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,10 @@ def stretch_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     There is no cut behind a character that may be white space outside ASCII, as that belongs to the same run.
     """
+    bounds = np.zeros(len(data) + 1, bool)
+    bounds[offsets] = True
     if len(data) < 2:
-        return np.unique(offsets)
+        return np.flatnonzero(bounds)
     now, last = data[1:], data[:-1]
     white = ~IN_WORD[now] & IN_WORD[last]
     at = np.flatnonzero(white & ((last >= 128) | (last < 32))) + 1
@@ -49,7 +52,8 @@ def stretch_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     unsure = at[(data[at - 1] < 32) | (data[np.maximum(at - 2, 0)] == 0xC2) | (lead >= 0xE1) & (lead <= 0xE3)]
     cut = white | _MARK[now] & _LETTER[last]
     cut[unsure - 1] = False
-    return np.unique(np.r_[offsets, np.flatnonzero(cut) + 1])
+    bounds[1:-1] |= cut
+    return np.flatnonzero(bounds)
 
 
 class StretchEncoder:
@@ -67,12 +71,13 @@ class StretchEncoder:
         self.ids, self.size, self.start = np.array([self.end_id], "<u4"), np.ones(1, np.int64), np.zeros(1, np.int64)
 
     def _learn(self, stretches: list[bytes]) -> None:
-        new = [self.tokenizer.encode(s.decode(), add_special_tokens=False).ids for s in stretches]
+        # without the places of tokens in the text, which nothing here needs
+        new = [e.ids for e in self.tokenizer.encode_batch_fast([s.decode() for s in stretches], add_special_tokens=False)]
         self.entry.update(zip(stretches, range(len(self.size), len(self.size) + len(new))))
-        size = np.array([len(ids) for ids in new], np.int64)
+        size = np.fromiter(map(len, new), np.int64, len(new))
         self.start = np.r_[self.start, len(self.ids) + np.cumsum(size) - size]
         self.size = np.r_[self.size, size]
-        self.ids = np.concatenate([self.ids, *(np.array(ids, "<u4") for ids in new)])
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(new), "<u4", size.sum())]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts of a block, each followed by the end id, and how many each text has."""
@@ -80,13 +85,17 @@ class StretchEncoder:
         entries = np.zeros(0, np.int64)
         if len(bounds) > 1:
             stretches = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
-            distinct = stretches.dictionary.to_pylist()
+            _, ends, raw = stretches.dictionary.buffers()
+            ends, raw = np.frombuffer(ends, np.int64)[:len(stretches.dictionary) + 1].tolist(), raw.to_pybytes()
+            distinct = [raw[i:j] for i, j in pairwise(ends)]
             if len(self.entry) + len(distinct) > KEPT_STRETCHES:
                 self._forget()
-            unseen = [s for s in distinct if s not in self.entry]
-            if unseen:
-                self._learn(unseen)
-            entries = np.array([self.entry[s] for s in distinct], np.int64)[stretches.indices.to_numpy()]
+            found = np.fromiter(map(self.entry.get, distinct, repeat(-1)), np.int64, len(distinct))
+            unseen = np.flatnonzero(found < 0)
+            if len(unseen):
+                found[unseen] = len(self.size) + np.arange(len(unseen))
+                self._learn([distinct[i] for i in unseen])
+            entries = found[stretches.indices.to_numpy()]
         ends = np.searchsorted(bounds, offsets[1:])
         entries = np.insert(entries, ends, 0)
         size = self.size[entries]

@@ -10,7 +10,7 @@ from llm_tables import documents
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from grist.llm.packing import pack_documents, packed_digests_from, read_tokenizer, write_buckets
+from grist.llm.packing import StretchEncoder, pack_documents, packed_digests_from, read_tokenizer, write_buckets
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +67,22 @@ def test_checksums_of_all_documents(spark, tables_tiny, plain):
     for r in packed_digests_from(spark, tables_tiny).collect():
         ids = plain(texts[r.doc_id])[r.start:r.start + r.length] if r.start % 4096 == 0 else None
         assert ids is None or zlib.crc32(np.array(ids, "<u4").tobytes()) == r.ids_crc32
+
+
+def test_new_stretches_of_a_block_are_encoded_together(plain):
+    """One call for all new stretches of a block, and none for those seen before."""
+    encoder, calls = StretchEncoder(read_tokenizer(), 1), []
+
+    class Counted:
+        def __getattr__(self, name, tokenizer=encoder.tokenizer):
+            return lambda *args, **options: calls.append(name) or getattr(tokenizer, name)(*args, **options)
+
+    encoder.tokenizer = Counted()
+    texts = ["one two, three", "", "two (three) é one", "x"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    for _ in range(2):
+        ids, tokens = encoder.encode(data, offsets)
+        assert ids.tolist() == [i for t in texts for i in plain(t)]
+        assert tokens.tolist() == [len(plain(t)) for t in texts]
+    assert len(calls) == 1
