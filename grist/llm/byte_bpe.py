@@ -28,7 +28,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: longer pieces get a tree of their own
 SHORT = 64
-KEPT_PIECES = 700_000
+#: pieces and stretches that a task keeps; in texts with many rare words most are never seen again
+KEPT_PIECES = 200_000
+#: pieces merged at once, whose trees are a few hundred bytes each
+MERGED_AT_ONCE = 2_000
 NONE = 1 << 40
 OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]").search
 
@@ -173,8 +176,8 @@ class ByteBpe:
                 names.append(piece)
                 raws.append(raw)
         for names, raws in short.values():
-            for i in range(0, len(names), 20_000):
-                self.known.update(zip(names[i:i + 20_000], self._merge_rows(raws[i:i + 20_000])))
+            for i in range(0, len(names), MERGED_AT_ONCE):
+                self.known.update(zip(names[i:i + MERGED_AT_ONCE], self._merge_rows(raws[i:i + MERGED_AT_ONCE])))
 
     def _split(self, stretch: str) -> list[str]:
         """The pieces of a stretch; words of letters with at most one mark behind them need no pattern."""
@@ -234,7 +237,7 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
         return file.read()
 
 
-def runs_of_texts(texts: list[str], characters: int = 1 << 20) -> Iterator[list[str]]:
+def runs_of_texts(texts: list[str], characters: int = 1 << 18) -> Iterator[list[str]]:
     """Consecutive texts together, about so many characters at a time; a longer text alone."""
     run, size = [], 0
     for text in texts:

@@ -47,3 +47,12 @@ def test_result_rows(spark, public):
     rows = {r.doc_id: r.token_ids for r in encode_documents(documents(spark, some), read_ranks()).collect()}
     assert rows == {i: public.encode_ordinary(t or "") for i, t in enumerate(some)}
     assert token_digests(documents(spark, []), read_ranks()).count() == 0
+
+
+def test_few_pieces_are_merged_at_once(monkeypatch, public):
+    codec, rows = ByteBpe(read_ranks()), []
+    merge = codec._merge_rows
+    monkeypatch.setattr(codec, "_merge_rows", lambda pieces: rows.append(len(pieces)) or merge(pieces))
+    text = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}q" for i in range(9000))
+    assert codec.encode(text) == public.encode_ordinary(text)
+    assert sum(rows) >= 9000 and max(rows) <= 2000
