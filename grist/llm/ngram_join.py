@@ -149,10 +149,24 @@ def sift(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _packed_sets(size: int):
+    """The greatest set of each doc_id, from rows in order of doc_id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sets = [], []
+
+        def packed(count: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(ids[:count], pa.int64()), pa.array(sets[:count], pa.binary())], names=["doc_id", "ngrams"])
+
         for batch in (part for whole in batches for part in slices(whole, "text", AT_ONCE)):
-            sets = [s.tobytes() for s in shingle_sets(batch, "text", size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "ngrams"])
+            for doc_id, ngrams in zip(batch.column(0).to_pylist(), shingle_sets(batch, "text", size)):
+                if ids and ids[-1] == doc_id:
+                    sets[-1] = max(sets[-1], ngrams.tobytes(), key=lambda x: (len(x), x))
+                else:
+                    ids.append(doc_id)
+                    sets.append(ngrams.tobytes())
+            # the next batch may go on with the last doc_id
+            yield packed(max(len(ids) - 1, 0))
+            ids, sets = ids[-1:], sets[-1:]
+        yield packed(len(ids))
 
     return run
 
@@ -237,8 +251,11 @@ def count_links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFram
             .where(f"100 * common >= {percent} * (sizes - common)").select("a", "b"))
 
 
-def _components_of_classes(classes: DataFrame, percent: int, cell_ngrams: int, rounds: int) -> DataFrame:
-    """(node, root) of the classes that link with another class."""
+def _components_of_classes(classes: DataFrame, sets: DataFrame, percent: int, cell_ngrams: int, rounds: int) -> DataFrame:
+    """(node, root) of the classes that link with another class.
+
+    ``classes`` are read from the written table ``sets``, which goes once its n-grams lie in segments.
+    """
     often = written(ngram_counts(classes), "ngram-counts")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(RANKED_PARTS))
     leads = [written(leading_ngrams(classes.where(part == i), often, percent), "ngram-lead") for i in range(RANKED_PARTS)]
@@ -256,6 +273,7 @@ def _components_of_classes(classes: DataFrame, percent: int, cell_ngrams: int, r
         _segments, "family long, fragment int, doc_id long, n long, ngrams binary"), "ngram-segments")
     shared = lead.where("parts is not null").select("doc_id", F.col("parts").alias("s"))
     member = written(member.join(shared, "doc_id").select("doc_id", "family", "frags", F.col("n").cast("long").alias("n"), "s"), "ngram-members")
+    discard(sets)
     of_a = member.select(F.col("doc_id").alias("a"), "family", "frags")
     nearest = star.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     # two sets have no more in common than the lesser count of each part allows
@@ -316,17 +334,19 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75, cel
     texts = texts.where("doc_id is not null")
     figures = written(sift(texts, size, percent), "ngram-sift")
     near = figures.where("score >= 0 and n_shingles > 0").select("doc_id")
-    packed = texts.join(near, "doc_id", "left_semi").mapInArrow(_packed_sets(size), "doc_id long, ngrams binary")
-    packed = packed.groupBy("doc_id").agg(F.max_by("ngrams", F.struct(F.octet_length("ngrams"), "ngrams")).alias("ngrams"))
+    # counting the rows of each doc_id brings them together as texts, so that the sets, which are larger, are never shuffled
+    rows = F.count("*").over(Window.partitionBy("doc_id"))
+    packed = texts.join(near, "doc_id", "left_semi").withColumn("rows", rows).mapInArrow(_packed_sets(size), "doc_id long, ngrams binary")
     packed = written(packed.withColumn("digest", F.unhex(F.sha2("ngrams", 256))), "ngram-sets")
     classes = packed.groupBy("digest").agg(F.min("doc_id").alias("class"))
-    copies = packed.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class")
-    firsts = packed.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "ngrams")
-    root = _components_of_classes(firsts, percent, cell_ngrams, rounds)
+    copies = written(packed.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class"), "ngram-copies")
+    classes = copies.select("class").distinct()
+    firsts = packed.join(classes.withColumnRenamed("class", "doc_id"), "doc_id", "left_semi").select("doc_id", "ngrams")
+    root = _components_of_classes(firsts, packed, percent, cell_ngrams, rounds)
     member = (copies.join(root.withColumnRenamed("node", "class"), "class", "left")
               .select("doc_id", F.coalesce("root", "class").alias("component_id")))
     member = written(member, "ngram-components")
-    discard(packed)
+    discard(copies)
     return figures.join(member, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
