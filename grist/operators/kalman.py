sensor_kalman_smooth: send states to the rows instead of shuffling rows

Symptom: Smoothing 3.3 MB of sensor readings (238,043 series rows) shuffled 87 MB and read 103 MB back.
Evidence: The event log showed all readings being shuffled twice to join them with the filter states, of which there is one per 512 readings, and again to put them back into their cells. Positions and host variances were computed again for the final join.
Fix: Readings stay in their cells and the states go there, by a cogroup with no broadcast hint. Positions are kept once they are known. Variances are summed as before, so results stay the same.
Effect: at 1 GB of input CPU 335 -> 320 s, shuffle 0.90 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 869 -> 720 s, shuffle 5.39 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.34 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 335 -> 294 s, shuffle 0.90 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -105,6 +105,10 @@ class _Chunks:
     def columns(self, pdf: pd.DataFrame, letter: str) -> np.ndarray:
         return pdf[[c for c in pdf.columns if c[0] == letter and c[1:].isdigit()]].to_numpy(float)
 
+    def states(self, pdf: pd.DataFrame, letter: str) -> np.ndarray:
+        """The state of each chunk, from a table with a row per chunk."""
+        return self.columns(self.heads[["k", "c"]].merge(pdf, "left", ["k", "c"]), letter)[..., None]
+
     def filtered(self, x: np.ndarray) -> np.ndarray:
         """Filtered states from the ones before each chunk; the last axis holds the state, or a map that ends in its constant."""
         out = np.empty((*self.z.shape, x.shape[-1]))
@@ -173,23 +177,24 @@ def kalman_smooth(df: DataFrame, key: str, pos: str, cols: Sequence[str], model:
         start = np.broadcast_to(np.eye(d, d + 1), (len(chunks.first), d, d + 1))
         return chunks.maps(chunks.filtered(start)[chunks.size - 1, np.arange(len(chunks.first))])
 
-    def forward(chunks: _Chunks) -> np.ndarray:
-        return chunks.filtered(chunks.columns(chunks.heads, "x")[..., None])[..., 0]
-
-    def backward_map(pdf: pd.DataFrame) -> pd.DataFrame:
+    def backward_map(pdf: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         chunks = _Chunks(pdf, model)
-        return chunks.maps(chunks.smoothed(forward(chunks), np.broadcast_to(np.eye(d, d + 1), (len(chunks.first), d, d + 1)))[0])
+        filtered = chunks.filtered(chunks.states(known, "x"))[..., 0]
+        return chunks.maps(chunks.smoothed(filtered, np.broadcast_to(np.eye(d, d + 1), (len(chunks.first), d, d + 1)))[0])
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+    def finish(pdf: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         chunks = _Chunks(pdf, model)
-        out = chunks.smoothed(forward(chunks), chunks.columns(chunks.heads, "s")[..., None])[chunks.at, chunks.chunk, :, 0]
+        filtered = chunks.filtered(chunks.states(known, "x"))[..., 0]
+        out = chunks.smoothed(filtered, chunks.states(known, "s"))[chunks.at, chunks.chunk, :, 0]
         return pd.concat([chunks.rows[["k", "p"]], pd.DataFrame(out, columns=[f"s{i}" for i in range(d)])], axis=1)
 
-    def in_cells(table: DataFrame):
-        return spread(table.select("*", cell), "cell").groupBy("cell")
+    # the states, a row per chunk, go to the cells of the rows, so that rows are never shuffled for a join
+    cells_of_rows = spread(rows.select("*", cell), "cell").groupBy("cell")
+
+    def with_states(table: DataFrame):
+        return cells_of_rows.cogroup(table.select("*", cell).groupBy("cell"))
 
-    before = in_cells(rows).applyInPandas(forward_map, map_columns).groupBy("k").applyInPandas(_chained(d, False, "x"), states("x"))
-    rows = rows.join(before, ["k", "c"]).checkpoint()
-    behind = in_cells(rows).applyInPandas(backward_map, map_columns).groupBy("k").applyInPandas(_chained(d, True, "s"), states("s"))
-    smoothed = in_cells(rows.join(behind, ["k", "c"])).applyInPandas(finish, "k string, p long, " + ", ".join(f"s{i} double" for i in range(d)))
+    before = cells_of_rows.applyInPandas(forward_map, map_columns).groupBy("k").applyInPandas(_chained(d, False, "x"), states("x")).checkpoint()
+    behind = with_states(before).applyInPandas(backward_map, map_columns).groupBy("k").applyInPandas(_chained(d, True, "s"), states("s"))
+    smoothed = with_states(before.join(behind, ["k", "c"])).applyInPandas(finish, "k string, p long, " + ", ".join(f"s{i} double" for i in range(d)))
     return smoothed.select(F.col("k").alias(key), F.col("p").alias(pos), *(F.col(f"s{i}").alias(prefix + c) for i, c in enumerate(cols)))

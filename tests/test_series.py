@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -59,6 +62,31 @@ def test_kalman_chunking_matches_sequential(series, chunk):
         np.testing.assert_allclose(mine, want, rtol=1e-9, atol=1e-9)
 
 
+def test_kalman_joins_states_not_rows(series):
+    _, pos = series
+    smooth = kalman_smooth(pos, "host", "pos", ["temperature", "fan_rpm"], KalmanModel(np.eye(2), np.eye(2), np.eye(2)), [1.0, 1.0], chunk=7)
+    plan = smooth._jdf.queryExecution().optimizedPlan().toString()
+    joined = re.findall(r"Join .*?LogicalRDD \[(.*?)\]", plan, re.S)
+    assert joined and not any("z0" in columns for columns in joined)
+
+
+def test_sensor_smoothing_of_odd_rows(spark):
+    """Made-up readings: repeated ones count once, those without a host or a measure are left out."""
+    rng = np.random.default_rng(4)
+    state = list(sensors.SENSOR_STATE)
+    rows = [(host, datetime(2024, 1, 1, 0, i), *map(float, rng.normal(50, 3, 4))) for host, n in (("a", 9), ("b", 1)) for i in range(n)]
+    odd = [(None, *rows[0][1:]), ("a", datetime(2024, 1, 2), None, 1.0, 2.0, 3.0), ("c", datetime(2024, 1, 2), 1.0, None, 2.0, 3.0)]
+    schema = "host string, timestamp timestamp, " + ", ".join(f"{c} double" for c in state)
+    got = sensors.sensor_kalman_smooth(spark.createDataFrame(rows + rows[2:5] + odd, schema)).toPandas().sort_values(["host", "timestamp"])
+    assert list(got["host"]) == ["a"] * 9 + ["b"]
+    for host, mine in got.groupby("host"):
+        z = np.array([r[2:] for r in rows if r[0] == host])
+        r = np.diag(z.var(axis=0, ddof=1)) if len(z) > 1 else np.zeros((4, 4))
+        want = kalman_rts(z, np.array(sensors.SENSOR_TRANSITION), np.diag(np.square(sensors.SENSOR_PROCESS_SD)), r, np.eye(4))
+        np.testing.assert_allclose(mine[state].to_numpy(float), want, rtol=1e-9, atol=1e-9)
+    assert sensors.sensor_kalman_smooth(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_covariance_by_doubling_equals_single_steps():
     model = KalmanModel(sensors.SENSOR_TRANSITION, np.diag(np.square(sensors.SENSOR_PROCESS_SD)), np.eye(4))
     r = np.stack([np.diag([4.0, 9.0, 0.5, 0.0]), np.diag([1e-3, 1.0, 2.0, 1e6])])
